@@ -131,3 +131,122 @@ def roster_summary_by_team(roster: DataFrame) -> DataFrame:
     return scoped.groupBy("team").agg(*exit_counts(F.lit(True))).withColumn(
         "exits", F.col("voluntary") + F.col("dismissal")
     )
+
+
+# Stint history --------------------------------------------------------------
+
+
+def person() -> Column:
+    """A person is the roster name trimmed of ASCII spaces (case and accents
+    matter)."""
+    return F.trim(F.col("name"))
+
+
+def _months_between(first: Column, last: Column) -> Column:
+    """Months from ``first`` to ``last`` (first days), empty when reversed."""
+    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>")
+    )
+
+
+def covered_months(first_month: Column, last_month: Column, span_first: Column, span_last: Column) -> Column:
+    """Months of ``[first_month, last_month]`` clipped to the span."""
+    return _months_between(F.greatest(first_month, span_first), F.least(last_month, span_last))
+
+
+def monthly_headcount(roster: DataFrame, span_first, span_last) -> DataFrame:
+    """Distinct people per Operations team employed at each month end.
+
+    A stint covers month m when it starts on or before m's last day and has
+    not ended before that day. Each stint expands only into the months it
+    covers (at most the span), so there is no roster-by-calendar pairing."""
+    lo, hi = F.lit(span_first), F.lit(span_last)
+    end = F.col("end_date")
+    # Last covered month: the end month if the stint ends on its last day.
+    last_cov = F.when(end.isNull(), hi).when(end == F.last_day(end), F.trunc(end, "month")).otherwise(
+        F.add_months(F.trunc(end, "month"), -1)
+    )
+    stints = roster.where((F.col("department") == DEPARTMENT) & F.col("team").isNotNull() & F.col("start_date").isNotNull())
+    months = stints.select(
+        person().alias("person"),
+        "team",
+        F.explode(covered_months(F.trunc("start_date", "month"), last_cov, lo, hi)).alias("month"),
+    )
+    return months.groupBy("month", "team").agg(F.count_distinct("person").alias("headcount"))
+
+
+def monthly_attrition(roster: DataFrame, span_first, span_last) -> DataFrame:
+    """Exits (split into voluntary and dismissals) per team and month, with
+    the exit rate over the people employed when the month opened."""
+    lo, hi = F.lit(span_first), F.lit(span_last)
+    scoped = roster.where((F.col("department") == DEPARTMENT) & F.col("team").isNotNull())
+    status = F.col("status")
+    exits = (
+        scoped.where(F.col("end_date").isNotNull() & status.isNotNull() & (status != ACTIVE))
+        .select(
+            person().alias("person"),
+            "team",
+            F.trunc("end_date", "month").alias("month"),
+            status.ilike(VOLUNTARY_PATTERN).alias("vol"),
+            status.ilike(DISMISSAL_PATTERN).alias("dis"),
+        )
+        .where((F.col("month") >= lo) & (F.col("month") <= hi))
+        .groupBy("month", "team")
+        .agg(
+            F.count_distinct("person").alias("exits"),
+            F.count_distinct(F.when(F.col("vol"), F.col("person"))).alias("voluntary"),
+            F.count_distinct(F.when(F.col("dis"), F.col("person"))).alias("dismissal"),
+        )
+    )
+    end = F.col("end_date")
+    # Open at the first day of m: started before it, not ended before it.
+    first_open = F.add_months(F.trunc("start_date", "month"), 1)
+    last_open = F.when(end.isNull(), hi).otherwise(F.trunc(end, "month"))
+    opening = (
+        scoped.where(F.col("start_date").isNotNull())
+        .select(person().alias("person"), "team", F.explode(covered_months(first_open, last_open, lo, hi)).alias("month"))
+        .groupBy("month", "team")
+        .agg(F.count_distinct("person").alias("opening"))
+    )
+    both = opening.join(exits, ["month", "team"], "full_outer")
+    out = both.select(
+        "month",
+        "team",
+        F.coalesce("opening", F.lit(0)).alias("opening"),
+        F.coalesce("exits", F.lit(0)).alias("exits"),
+        F.coalesce("voluntary", F.lit(0)).alias("voluntary"),
+        F.coalesce("dismissal", F.lit(0)).alias("dismissal"),
+    )
+    return out.withColumn("exit_rate", F.when(F.col("opening") > 0, F.col("exits") / F.col("opening"))).where(
+        (F.col("opening") > 0) | (F.col("exits") > 0)
+    )
+
+
+def _days(c: str) -> Column:
+    return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
+
+
+def rehired_staff(roster: DataFrame) -> DataFrame:
+    """People with two or more distinct stint start dates, and their latest
+    stint's team and status."""
+    latest = F.coalesce(-_days("start_date"), F.lit(2**31))
+    per = roster.groupBy(person().alias("name")).agg(
+        F.count_distinct("start_date").alias("stints"),
+        F.min("start_date").alias("first_start"),
+        F.max("start_date").alias("last_start"),
+        F.min(F.struct(latest.alias("d"), F.col("team").isNull().alias("n"), F.col("team").alias("v"))).alias("t"),
+        F.min(F.struct(latest.alias("d"), F.col("status").isNull().alias("n"), F.col("status").alias("v"))).alias("s"),
+    )
+    return per.where(F.col("stints") >= 2).select(
+        "name", "stints", "first_start", "last_start", F.col("t.v").alias("last_team"), F.col("s.v").alias("last_status")
+    )
+
+
+def latest_team_by_person(roster: DataFrame) -> DataFrame:
+    """``person, team``: the team of each person's latest stint (greatest
+    start date, ties to the smallest team). One row per roster person, so
+    its size is bounded by the roster, not by task volume."""
+    latest = F.coalesce(-_days("start_date"), F.lit(2**31))
+    return roster.groupBy(person().alias("person")).agg(
+        F.min(F.struct(latest.alias("d"), F.col("team").isNull().alias("n"), F.col("team").alias("v"))).alias("t")
+    ).select("person", F.col("t.v").alias("team"))

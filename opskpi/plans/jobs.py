@@ -9,12 +9,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opskpi.functions import DEFAULT_AS_OF
+from opskpi.functions import DEFAULT_AS_OF, ts_literal
 from opskpi.operators import calendar as C
+from opskpi.operators import quality as Q
 from opskpi.operators import roster as R
+from opskpi.operators import snapshots as SN
+from opskpi.plans import analytics as A
 from opskpi.plans import scorecards as S
-from opskpi.sources.tables import WORKFLOW_TABLES, scan_table
+from opskpi.sources.tables import TASK_TABLES, WORKFLOW_TABLES, scan_table
 
 
 def _tasks(spark: SparkSession, tables_dir: str, workflow: str) -> DataFrame:
@@ -160,3 +164,167 @@ def product_launch_roster_summary_job(spark: SparkSession, tables_dir: str) -> D
 
 def roster_summary_by_team_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.roster_summary_by_team(_roster(spark, tables_dir))
+
+
+# Current-state analytics ----------------------------------------------------
+
+
+# Activity span of the monthly calendars: January 2024 to July 2026.
+SPAN_FIRST = dt.date(2024, 1, 1)
+SPAN_LAST = dt.date(2026, 7, 1)
+
+
+
+def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {t: scan_table(spark, tables_dir, t) for t in TASK_TABLES}
+
+
+def assignee_monthly_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.assignee_monthly_output(_all_tables(spark, tables_dir))
+
+
+def assignee_monthly_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.assignee_monthly_leaderboard(A.assignee_monthly_output(_all_tables(spark, tables_dir)))
+
+
+def cycle_time_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cycle_time_by_month(_all_tables(spark, tables_dir))
+
+
+def current_stage_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.current_stage_distribution(_all_tables(spark, tables_dir))
+
+
+def backlog_aging_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return A.backlog_aging(_all_tables(spark, tables_dir), as_of)
+
+
+def reason_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.reason_ranking(_all_tables(spark, tables_dir))
+
+
+def installs_by_country_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.installs_by_country_month(scan_table(spark, tables_dir, "installation_tasks"))
+
+
+def churn_by_reason_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.churn_by_reason_month(scan_table(spark, tables_dir, "churned_tasks"))
+
+
+def churned_fee_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.churned_fee_by_country(scan_table(spark, tables_dir, "churned_tasks"))
+
+
+def menu_type_mix_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.menu_type_mix_monthly(scan_table(spark, tables_dir, "fulfillment_tasks"))
+
+
+def denial_rate_by_country_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.denial_rate_by_country_month(scan_table(spark, tables_dir, "installation_tasks"))
+
+
+def qa_approval_rate_by_assignee_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.qa_approval_rate_by_assignee(scan_table(spark, tables_dir, "qa_tasks"))
+
+
+def deal_conversion_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.deal_conversion_by_month(scan_table(spark, tables_dir, "deal_tasks"))
+
+
+def assignee_open_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.assignee_open_workload(_all_tables(spark, tables_dir))
+
+
+def workflow_monthly_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.workflow_monthly_overview(_all_tables(spark, tables_dir), SPAN_FIRST, SPAN_LAST)
+
+
+def team_monthly_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.team_monthly_output(_all_tables(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def unrostered_assignees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unrostered_assignees(_all_tables(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def stage_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all(
+        [SN.stage_transitions(df).select(F.lit(t).alias("source_table"), "*") for t, df in _all_tables(spark, tables_dir).items()]
+    )
+
+
+def time_in_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all(
+        [SN.time_in_stage(df).select(F.lit(t).alias("source_table"), "*") for t, df in _all_tables(spark, tables_dir).items()]
+    )
+
+
+def installation_backlog_by_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.installation_backlog_by_stage(_tasks(spark, tables_dir, "installations"))
+
+
+def yearly_stage_totals_job(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2024, 2025, 2026)) -> DataFrame:
+    return S.yearly_stage_totals(_tasks(spark, tables_dir, "qa"), _tasks(spark, tables_dir, "deals"), years)
+
+
+# Roster history ----------------------------------------------------------------
+
+
+def monthly_headcount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.monthly_headcount(_roster(spark, tables_dir), SPAN_FIRST, SPAN_LAST)
+
+
+def monthly_attrition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.monthly_attrition(_roster(spark, tables_dir), SPAN_FIRST, SPAN_LAST)
+
+
+def rehired_staff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.rehired_staff(_roster(spark, tables_dir))
+
+
+# Data quality ---------------------------------------------------------------------
+
+
+def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = dict(_all_tables(spark, tables_dir), staff_roster=_roster(spark, tables_dir))
+    return A.union_all([Q.column_profile(df, t) for t, df in tables.items()])
+
+
+def exact_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = dict(_all_tables(spark, tables_dir), staff_roster=_roster(spark, tables_dir))
+    return A.union_all([Q.exact_duplicate_rows(df, t) for t, df in tables.items()])
+
+
+def snapshot_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all([Q.snapshot_conflicts(df, t) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+def late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all([Q.late_rows(df, t) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+def stage_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all(
+        [Q.stage_vocabulary(_tasks(spark, tables_dir, wf), WORKFLOW_TABLES[wf], S.recognized_stage(wf)) for wf in WORKFLOW_TABLES]
+    )
+
+
+def assignee_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = A.union_all([df.select("gid", "assigne_name") for df in _all_tables(spark, tables_dir).values()])
+    return Q.assignee_name_variants(rows)
+
+
+def completed_flag_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all([Q.completed_flag_mismatch(df, t) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+def timestamp_anomalies_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return A.union_all([Q.timestamp_anomalies(df, t, ts_literal(as_of)) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+def roster_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.roster_anomalies(_roster(spark, tables_dir))
+
+
+def load_volume_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.union_all([Q.load_volume_by_day(df, t) for t, df in _all_tables(spark, tables_dir).items()])

@@ -476,3 +476,64 @@ SCORECARDS = {
     "qa": qa_scorecard,
     "deals": deal_scorecard,
 }
+
+
+# ------------------------------------------------------------- breakdowns
+
+
+def installation_backlog_by_stage(tasks: DataFrame) -> DataFrame:
+    """The scorecard's installation backlog per open stage (as stored), with
+    rows, distinct tasks and the oldest creation time."""
+    return (
+        tasks.where(F.col("section_name").isin(INSTALLATION_BACKLOG_STAGES))
+        .groupBy(F.col("section_name").alias("stage"))
+        .agg(
+            F.count_distinct("gid").alias("tasks"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("created_at").alias("oldest_created_at"),
+        )
+    )
+
+
+_YEARLY_MEASURES = {
+    "qa": [("approved", "approved"), ("in_progress", "in_progress"), ("paused", "paused"), ("rejected", "rejected")],
+    "deals": [("done", "done"), ("in_progress", "in_progress"), ("paused", "paused")],
+}
+
+
+def yearly_stage_totals(qa: DataFrame, deals: DataFrame, years: tuple[int, ...]) -> DataFrame:
+    """QA and deal stage totals for several years, one scan per table: the
+    parts of every year are tallied together under year-tagged kinds."""
+    frames = []
+    for wf, df in ((QA, qa), (DEALS, deals)):
+        measures = _YEARLY_MEASURES[wf.name]
+        wanted = {k for k, _ in measures}
+        parts: list[Part] = []
+        prefilter = F.lit(False)
+        for y in years:
+            pre, ps = task_parts(wf, y, peaks=False, period=False)
+            prefilter = prefilter | pre
+            parts += [Part(f"y{y}_{p.kind}", p.when) for p in ps if p.kind in wanted]
+        summary = tally(df.where(prefilter), parts, "gid").agg(*[total_of(f"y{y}_{k}") for y in years for k, _ in measures])
+        rows = [
+            F.struct(F.lit(wf.name).alias("workflow"), F.lit(y).alias("year"), F.lit(m).alias("measure"), F.col(f"t_y{y}_{k}").alias("tasks"))
+            for y in years
+            for k, m in measures
+        ]
+        frames.append(summary.select(F.inline(F.array(*rows))))
+    return frames[0].unionByName(frames[1])
+
+
+def recognized_stage(workflow: str) -> Column:
+    """Whether a scorecard rule of the workflow matches the raw stage."""
+    raw = F.col("section_name")
+    trimmed = ascii_trim("section_name")
+    if workflow == "menus":
+        return raw == "Done"
+    if workflow == "installations":
+        return raw.isin(["Denied", *INSTALLATION_BACKLOG_STAGES]) | (trimmed == "Installed")
+    if workflow == "qa":
+        return trimmed.isin([v for _, v in QA_TOTAL_STAGES])
+    if workflow == "deals":
+        return raw.isin(["Done", *DEAL_IN_PROGRESS_STAGES, "Paused"])
+    raise ValueError(workflow)
