@@ -21,7 +21,6 @@ LOCAL_OFFSET_HOURS = -5
 # which is 31 Jul 2026 in local time.
 DEFAULT_AS_OF = dt.datetime(2026, 8, 1, 3, 0, 0)
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c: Column | str) -> Column:
@@ -101,10 +100,19 @@ def local_today(as_of: dt.datetime | None = None, offset: int = LOCAL_OFFSET_HOU
 def to_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, zone-free.
 
-    Used to build ordering keys (e.g. "latest modification wins") that can be
-    negated inside a single aggregate.
-    """
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(c))
+    Built from the date and the time-of-day fields, which Spark reads from a
+    ``timestamp_ntz`` without any time zone (a plain ``timestamp_diff`` would
+    go through the session zone). Used for exact durations and for ordering
+    keys that are negated inside one aggregate."""
+    ts = _col(c)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)  # decimal(8,6): seconds with micros
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

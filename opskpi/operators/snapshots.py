@@ -22,20 +22,38 @@ from opskpi.functions import hours_between, norm_key, to_micros
 _LAST = F.lit(2**62)
 
 
-def latest_first_key() -> Column:
-    """Ordering key whose minimum is the current snapshot."""
+# Common columns that settle ties between different versions of one
+# snapshot (same gid, modification, sync and stage). Clean loads only tie on
+# exact repeats; the fixed tie-break keeps a task's current row the same in
+# every report even when they do not.
+TIE_BREAK = ["completed_at", "created_at", "completed", "assigne_name", "task_name"]
+
+
+ORDER_COLUMNS = ["gid", "modified_at", "synced_at", "section_name"]
+
+
+def latest_first_key(extra: list[str] | None = None) -> Column:
+    """Ordering key whose minimum is the current snapshot; remaining ties
+    go to the smallest values of the tie-break columns, then of ``extra``
+    (NULLs first)."""
     return F.struct(
         F.coalesce(-to_micros("modified_at"), _LAST).alias("m"),
         F.coalesce(-to_micros("synced_at"), _LAST).alias("s"),
         F.col("section_name").isNull().alias("n"),
         F.col("section_name").alias("x"),
+        *[F.col(c).alias(f"t{i}") for i, c in enumerate(TIE_BREAK + (extra or []))],
     )
 
 
 def current_state(tasks: DataFrame, keys: tuple[str, ...] = ("gid",)) -> DataFrame:
-    """One row per task (per ``keys``): its latest snapshot, values unchanged."""
+    """One row per task (per ``keys``): its latest snapshot, values unchanged.
+
+    ``tasks`` must carry the ordering columns (``modified_at``,
+    ``synced_at``, ``section_name``) and the tie-break columns; its other
+    columns settle any tie left after those, in name order."""
     cols = [c for c in tasks.columns if c not in keys]
-    picked = tasks.groupBy(*keys).agg(F.min_by(F.struct(*cols), latest_first_key()).alias("_row"))
+    extra = sorted(c for c in cols if c not in ORDER_COLUMNS and c not in TIE_BREAK)
+    picked = tasks.groupBy(*keys).agg(F.min_by(F.struct(*cols), latest_first_key(extra)).alias("_row"))
     return picked.select(*keys, "_row.*")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.functions import ascii_trim, local_date, month_start, norm_key, to_micros
-from opskpi.operators.snapshots import current_state
+from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, current_state
 
 # Normalised stage that marks a task of each workflow as finished.
 FINISHED_STAGE = {
@@ -75,8 +75,19 @@ def finished_rows(current: DataFrame, workflow: str) -> DataFrame:
     )
 
 
+def snapshot_columns(*cols: str) -> list[str]:
+    """Columns to read for a current-state query: the ordering and
+    tie-break columns plus ``cols``."""
+    base = [*ORDER_COLUMNS, *TIE_BREAK]
+    return base + [c for c in cols if c not in base]
+
+
+def current_of(df: DataFrame, *cols: str) -> DataFrame:
+    return current_state(df.select(*snapshot_columns(*cols)))
+
+
 def _current(tables: dict[str, DataFrame], workflow: str, cols: list[str]) -> DataFrame:
-    return current_state(tables[TABLE_OF_WORKFLOW[workflow]].select("gid", "modified_at", "synced_at", "section_name", *cols))
+    return current_of(tables[TABLE_OF_WORKFLOW[workflow]], *cols)
 
 
 def assignee_monthly_output(tables: dict[str, DataFrame]) -> DataFrame:
@@ -143,7 +154,7 @@ def current_stage_distribution(tables: dict[str, DataFrame]) -> DataFrame:
     """Tasks per current normalised stage of every task table, with shares."""
     frames = []
     for table in WORKFLOW_OF_TABLE:
-        cur = current_state(tables[table].select("gid", "modified_at", "synced_at", "section_name"))
+        cur = current_of(tables[table])
         counts = cur.groupBy(stage().alias("stage")).agg(F.count("gid").alias("tasks"))
         frames.append(counts.select(F.lit(table).alias("source_table"), "stage", "tasks"))
     out = union_all(frames)
@@ -161,7 +172,7 @@ def backlog_aging(tables: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame
     for wf in SCORECARD_WORKFLOWS:
         cur = _current(tables, wf, ["created_at"])
         open_ = cur.where(~F.coalesce(stage().isin(CLOSED_STAGES[wf]), F.lit(False)))
-        days = F.floor(F.timestamp_diff("SECOND", F.col("created_at"), as_of_col) / F.lit(86400))
+        days = F.floor(F.timestamp_diff("MICROSECOND", F.col("created_at"), as_of_col) / F.lit(86_400_000_000))
         bucket = F.when(F.col("created_at").isNull(), "unknown")
         for limit, name in AGE_BUCKETS:
             bucket = bucket.when(days <= limit, name)
@@ -187,7 +198,7 @@ def reason_ranking(tables: dict[str, DataFrame]) -> DataFrame:
     """Every normalised reason of each kind with tasks, share and rank."""
     frames = []
     for kind, table, st, col in REASON_KINDS:
-        cur = current_state(tables[table].select("gid", "modified_at", "synced_at", "section_name", col))
+        cur = current_of(tables[table], col)
         rows = cur.where(stage() == st).select("gid", clean_lower(col).alias("reason")).where(F.col("reason").isNotNull())
         frames.append(rows.groupBy(F.lit(kind).alias("kind"), "reason").agg(F.count("gid").alias("tasks")))
     counts = union_all(frames)
@@ -202,14 +213,14 @@ def reason_ranking(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def installs_by_country_month(installations: DataFrame) -> DataFrame:
-    cur = current_state(installations.select("gid", "modified_at", "synced_at", "section_name", "country", "completed_at"))
+    cur = current_of(installations, "country", "completed_at")
     done = finished_rows(cur, "installations")
     counts = done.groupBy(clean_upper("country").alias("country"), "month").agg(F.count("gid").alias("installations"))
     return counts.withColumn("share_of_month", F.col("installations") / F.sum("installations").over(Window.partitionBy("month")))
 
 
 def churn_by_reason_month(churned: DataFrame) -> DataFrame:
-    cur = current_state(churned.select("gid", "modified_at", "synced_at", "section_name", "churn_reason", "monthly_fee", "completed_at"))
+    cur = current_of(churned, "churn_reason", "monthly_fee", "completed_at")
     done = finished_rows(cur, "churn")
     return done.groupBy("month", clean_lower("churn_reason").alias("reason")).agg(
         F.count("gid").alias("churned"), F.sum("monthly_fee").alias("lost_fee")
@@ -217,7 +228,7 @@ def churn_by_reason_month(churned: DataFrame) -> DataFrame:
 
 
 def churned_fee_by_country(churned: DataFrame) -> DataFrame:
-    cur = current_state(churned.select("gid", "modified_at", "synced_at", "section_name", "country", "monthly_fee"))
+    cur = current_of(churned, "country", "monthly_fee")
     done = cur.where(stage() == "churned")
     return done.groupBy(clean_upper("country").alias("country")).agg(
         F.count("gid").alias("churned"),
@@ -228,14 +239,14 @@ def churned_fee_by_country(churned: DataFrame) -> DataFrame:
 
 
 def menu_type_mix_monthly(fulfillment: DataFrame) -> DataFrame:
-    cur = current_state(fulfillment.select("gid", "modified_at", "synced_at", "section_name", "type_menu", "completed_at"))
+    cur = current_of(fulfillment, "type_menu", "completed_at")
     done = finished_rows(cur, "menus")
     counts = done.groupBy("month", clean_lower("type_menu").alias("menu_type")).agg(F.count("gid").alias("tasks"))
     return counts.withColumn("share", F.col("tasks") / F.sum("tasks").over(Window.partitionBy("month")))
 
 
 def denial_rate_by_country_month(installations: DataFrame) -> DataFrame:
-    cur = current_state(installations.select("gid", "modified_at", "synced_at", "section_name", "country", "created_at"))
+    cur = current_of(installations, "country", "created_at")
     rows = cur.where(F.col("created_at").isNotNull())
     counts = rows.groupBy(clean_upper("country").alias("country"), month_start(local_date("created_at")).alias("month")).agg(
         F.count("gid").alias("created"),
@@ -247,7 +258,7 @@ def denial_rate_by_country_month(installations: DataFrame) -> DataFrame:
 
 
 def qa_approval_rate_by_assignee(qa: DataFrame) -> DataFrame:
-    cur = current_state(qa.select("gid", "modified_at", "synced_at", "section_name", "assigne_name"))
+    cur = current_of(qa, "assigne_name")
     decided = cur.where(stage().isin("approved", "rejected"))
     counts = decided.groupBy(clean_name("assigne_name").alias("assignee")).agg(
         F.count_if(stage() == "approved").alias("approved"), F.count_if(stage() == "rejected").alias("rejected")
@@ -256,7 +267,7 @@ def qa_approval_rate_by_assignee(qa: DataFrame) -> DataFrame:
 
 
 def deal_conversion_by_month(deals: DataFrame) -> DataFrame:
-    cur = current_state(deals.select("gid", "modified_at", "synced_at", "section_name", "created_at"))
+    cur = current_of(deals, "created_at")
     rows = cur.where(F.col("created_at").isNotNull())
     counts = rows.groupBy(month_start(local_date("created_at")).alias("month")).agg(
         F.count("gid").alias("created"),
