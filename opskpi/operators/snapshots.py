@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from opskpi.functions import hours_between, norm_key, to_micros
 
-_LAST = F.lit(2**62)
+_LAST = 2**62
 
 
 # Common columns that settle ties between different versions of one
@@ -37,8 +37,8 @@ def latest_first_key(extra: list[str] | None = None) -> Column:
     go to the smallest values of the tie-break columns, then of ``extra``
     (NULLs first)."""
     return F.struct(
-        F.coalesce(-to_micros("modified_at"), _LAST).alias("m"),
-        F.coalesce(-to_micros("synced_at"), _LAST).alias("s"),
+        F.coalesce(-to_micros("modified_at"), F.lit(_LAST)).alias("m"),
+        F.coalesce(-to_micros("synced_at"), F.lit(_LAST)).alias("s"),
         F.col("section_name").isNull().alias("n"),
         F.col("section_name").alias("x"),
         *[F.col(c).alias(f"t{i}") for i, c in enumerate(TIE_BREAK + (extra or []))],
