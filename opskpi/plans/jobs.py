@@ -17,7 +17,12 @@ from opskpi.operators import quality as Q
 from opskpi.operators import roster as R
 from opskpi.operators import snapshots as SN
 from opskpi.plans import analytics as A
+from opskpi.plans import history as H
+from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
+from opskpi.sources import ingest as I
+from opskpi.sources import preview as P
+from opskpi.sources.storage import new_run_dir
 from opskpi.sources.tables import TASK_TABLES, WORKFLOW_TABLES, scan_table
 
 
@@ -328,3 +333,43 @@ def roster_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_volume_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.union_all([Q.load_volume_by_day(df, t) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+# Sources, sinks and scheduled runs --------------------------------------------
+
+
+def churned_preview_job(spark: SparkSession, tables_dir: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    return P.preview(scan_table(spark, tables_dir, "churned_tasks"), n, order_by)
+
+
+def scorecard_json_export_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "scorecard-json")
+    return H.export_scorecards(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir), out, year, as_of)
+
+
+def task_snapshot_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return I.ingest_task_snapshots(spark, tables_dir, out_dir or new_run_dir(spark, "snapshot-ingest"))
+
+
+def roster_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return I.ingest_roster(spark, tables_dir, out_dir or new_run_dir(spark, "roster-ingest"))
+
+
+def task_current_state_merge_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge every task table's load batches into its current-state table."""
+    base = state_dir or new_run_dir(spark, "current-state")
+    frames = []
+    for table, df in _all_tables(spark, tables_dir).items():
+        source = df.select(F.lit(table).alias("source_table"), *M.COMMON)
+        frames.append(M.merge_loads(spark, source, f"{base}/{table}"))
+    return A.union_all(frames)
+
+
+def scorecard_history_run_job(
+    spark: SparkSession, tables_dir: str, history_dir: str | None = None, year: int = 2025, rerun: bool = False
+) -> DataFrame:
+    dates = H.monthly_run_dates(dt.date(2025, 2, 1), dt.date(2026, 8, 1))
+    out = history_dir or new_run_dir(spark, "scorecard-history")
+    return H.run_scorecard_history(spark, _workflow_tables(spark, tables_dir), _roster(spark, tables_dir), out, dates, year, rerun)
