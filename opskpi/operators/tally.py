@@ -34,9 +34,13 @@ class Part:
     key: Column | None = None
 
 
-def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid") -> DataFrame:
+def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid", approx_rsd: float | None = None) -> DataFrame:
     """Count rows (``id_col=None``) or distinct ids per ``(kind, key)``.
 
+    With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with
+    that relative standard deviation: fixed-size sketches are merged instead
+    of shuffling ids, for dashboards over very large tables.
+
     Returns ``kind string, key string, total bigint`` with one row per group
     that has at least one qualifying row. NULL conditions drop the row (SQL
     three-valued logic); NULL ids are not counted but still create the group.
@@ -53,7 +57,12 @@ def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid") -> DataF
     if id_col is not None:
         cols.insert(0, F.col(id_col).alias("_id"))
     expanded = df.select(*cols).where(F.col("p.ok")).select("p.kind", "p.key", *(["_id"] if id_col else []))
-    measure = F.count_distinct("_id") if id_col is not None else F.count(F.lit(1))
+    if id_col is None:
+        measure = F.count(F.lit(1))
+    elif approx_rsd is not None:
+        measure = F.approx_count_distinct("_id", approx_rsd)
+    else:
+        measure = F.count_distinct("_id")
     return expanded.groupBy("kind", "key").agg(measure.alias("total"))
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opskpi.functions import DEFAULT_AS_OF, ts_literal
+from opskpi.operators import approx as AP
 from opskpi.operators import calendar as C
 from opskpi.operators import quality as Q
 from opskpi.operators import roster as R
 from opskpi.operators import snapshots as SN
 from opskpi.plans import analytics as A
+from opskpi.plans import forecast as FC
 from opskpi.plans import history as H
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
@@ -373,3 +375,22 @@ def scorecard_history_run_job(
     dates = H.monthly_run_dates(dt.date(2025, 2, 1), dt.date(2026, 8, 1))
     out = history_dir or new_run_dir(spark, "scorecard-history")
     return H.run_scorecard_history(spark, _workflow_tables(spark, tables_dir), _roster(spark, tables_dir), out, dates, year, rerun)
+
+
+# Approximate aggregates and forecasts ---------------------------------------------
+
+
+def approx_distinct_tasks_monthly_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    return AP.approx_distinct_tasks_monthly(_workflow_tables(spark, tables_dir), year)
+
+
+def approx_cycle_time_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_cycle_time_quantiles(_all_tables(spark, tables_dir))
+
+
+def approx_heavy_assignees_job(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:
+    return AP.heavy_assignees(_all_tables(spark, tables_dir), threshold)
+
+
+def throughput_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.throughput_forecast(_all_tables(spark, tables_dir))
