@@ -2,6 +2,7 @@
 JDBC extract, validated ingest, load merging and history runs."""
 
 import datetime as dt
+from collections import Counter
 import json
 import os
 import uuid
@@ -59,7 +60,7 @@ def test_jdbc_extract_round_trip(spark, tmp_path):
     driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     src.write.jdbc(url + ";create=true", "TASKS", properties=driver)
     out = extract_table(spark, url, "TASKS", str(tmp_path / "copy"), '"synced_at"', 3, options=driver)
-    assert sorted(out.collect()) == sorted(src.collect())
+    assert Counter(map(tuple, out.collect())) == Counter(map(tuple, src.collect()))
     assert out.schema == src.schema
 
 
@@ -91,7 +92,7 @@ def test_merging_loads_in_any_order_equals_whole_table(spark, data_dir, tmp_path
     M.merge_loads(spark, src, state, chunks=list(reversed(chunks)))
     merged = M.merge_loads(spark, src, state, chunks=[chunks[0]])
     whole = current_state(src, keys=("source_table", "gid"))
-    assert sorted(merged.collect()) == sorted(whole.select(*merged.columns).collect())
+    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, whole.select(*merged.columns).collect()))
     # A restarted run with nothing left to merge changes nothing.
     again = M.merge_loads(spark, src, state)
     assert again.count() == merged.count()

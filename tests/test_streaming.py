@@ -2,6 +2,7 @@
 reports end."""
 
 import datetime as dt
+from collections import Counter
 import os
 
 from opskpi.operators.snapshots import current_state
@@ -51,7 +52,7 @@ def test_stream_current_state_equals_batch_and_resumes(spark, tmp_path):
     write_batches(df.where(df.synced_at >= T(2025, 4, 1)), src)
     got = TS.keep_current_task_state(spark, stream(), str(tmp_path / "t"), str(tmp_path / "c"))
     want = current_state(df.selectExpr("'deal_tasks' AS source_table", "*"), keys=("source_table", "gid"))
-    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
 
 
 def test_stream_menu_counts_equal_batch(spark, tmp_path):
