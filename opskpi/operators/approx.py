@@ -32,7 +32,7 @@ def approx_distinct_tasks_monthly(tables: dict[str, DataFrame], year: int = 2025
         months = [p for p in parts if p.kind == "month"]
         est = tally(tables[wf.table].where(prefilter), months, "gid", approx_rsd=APPROX_RSD)
         frames.append(
-            est.select(F.lit(name).alias("workflow"), F.to_date("key").alias("month"), F.col("total").cast("double").alias("approx_tasks"))
+            est.select(F.lit(name).alias("workflow"), F.col("kd").alias("month"), F.col("total").cast("double").alias("approx_tasks"))
         )
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 

@@ -12,8 +12,8 @@ partial counts are merged.
 
 Winners are then chosen in one global aggregate: for each kind,
 ``min(struct(-total, key))`` gives the largest total, ties to the smallest key
-in binary order. Date keys are carried as ISO strings, whose binary order is
-chronological, so ties go to the earliest bucket.
+in binary order. Date keys keep their date type, so ties go to the
+earliest bucket.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -37,40 +38,56 @@ class Part:
 def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid", approx_rsd: float | None = None) -> DataFrame:
     """Count rows (``id_col=None``) or distinct ids per ``(kind, key)``.
 
+    Returns ``kind string, kd date, ks string, total bigint``: date keys
+    (calendar buckets) land in ``kd`` and every other key, as a string, in
+    ``ks``; keyless kinds have both NULL. One row per group with at least one
+    qualifying row. NULL conditions drop the row (SQL three-valued logic);
+    NULL ids are not counted but still create the group.
+
+    Every condition and key is projected once per input row before the
+    expansion, so expressions shared by several KPIs (the local date, the
+    trimmed stage) are computed once.
+
     With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with
     that relative standard deviation: fixed-size sketches are merged instead
     of shuffling ids, for dashboards over very large tables.
-
-    Returns ``kind string, key string, total bigint`` with one row per group
-    that has at least one qualifying row. NULL conditions drop the row (SQL
-    three-valued logic); NULL ids are not counted but still create the group.
     """
-    entries = [
-        F.struct(
-            F.lit(p.kind).alias("kind"),
-            (p.key.cast("string") if p.key is not None else F.lit("")).alias("key"),
-            p.when.alias("ok"),
-        )
-        for p in parts
-    ]
-    cols = [F.explode(F.array(*entries)).alias("p")]
-    if id_col is not None:
-        cols.insert(0, F.col(id_col).alias("_id"))
-    expanded = df.select(*cols).where(F.col("p.ok")).select("p.kind", "p.key", *(["_id"] if id_col else []))
+    cols = [F.col(id_col).alias("_id")] if id_col is not None else []
+    for i, p in enumerate(parts):
+        cols.append(p.when.alias(f"_c{i}"))
+        if p.key is not None:
+            cols.append(p.key.alias(f"_k{i}"))
+    projected = df.select(*cols)
+    types = dict((f.name, f.dataType) for f in projected.schema.fields)
+    null_date, null_str = F.lit(None).cast("date"), F.lit(None).cast("string")
+    entries = []
+    for i, p in enumerate(parts):
+        k = f"_k{i}"
+        if k not in types:
+            kd, ks = null_date, null_str
+        elif isinstance(types[k], T.DateType):
+            kd, ks = F.col(k), null_str
+        else:
+            kd, ks = null_date, F.col(k).cast("string")
+        entries.append(F.struct(F.lit(p.kind).alias("kind"), kd.alias("kd"), ks.alias("ks"), F.col(f"_c{i}").alias("ok")))
+    ids = ["_id"] if id_col is not None else []
+    expanded = projected.select(*ids, F.explode(F.array(*entries)).alias("p")).where(F.col("p.ok")).select(
+        "p.kind", "p.kd", "p.ks", *ids
+    )
     if id_col is None:
         measure = F.count(F.lit(1))
     elif approx_rsd is not None:
         measure = F.approx_count_distinct("_id", approx_rsd)
     else:
         measure = F.count_distinct("_id")
-    return expanded.groupBy("kind", "key").agg(measure.alias("total"))
+    return expanded.groupBy("kind", "kd", "ks").agg(measure.alias("total"))
 
 
 def winner(kind: str) -> Column:
     """Aggregate: ``struct(neg, key)`` of the group with the largest total of
     ``kind`` (ties to the smallest key); NULL when the kind has no group."""
     return F.min(
-        F.when(F.col("kind") == kind, F.struct((-F.col("total")).alias("neg"), F.col("key").alias("key")))
+        F.when(F.col("kind") == kind, F.struct((-F.col("total")).alias("neg"), F.col("kd").alias("kd"), F.col("ks").alias("ks")))
     ).alias(f"w_{kind}")
 
 
@@ -85,12 +102,18 @@ def groups_of(kind: str) -> Column:
 
 
 def min_key(kind: str) -> Column:
-    """Aggregate: the smallest key of ``kind`` (NULL when absent)."""
-    return F.min(F.when(F.col("kind") == kind, F.col("key"))).alias(f"m_{kind}")
+    """Aggregate: the smallest date key of ``kind`` (NULL when absent)."""
+    return F.min(F.when(F.col("kind") == kind, F.col("kd"))).alias(f"m_{kind}")
 
 
 def win_key(kind: str) -> Column:
-    return F.col(f"w_{kind}.key")
+    """Winning text key of ``kind``."""
+    return F.col(f"w_{kind}.ks")
+
+
+def win_date(kind: str) -> Column:
+    """Winning date key (bucket start) of ``kind``."""
+    return F.col(f"w_{kind}.kd")
 
 
 def win_total(kind: str) -> Column:

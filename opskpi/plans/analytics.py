@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.functions import ascii_trim, local_date, month_start, norm_key, to_micros
+from opskpi.operators.quantiles import exact_quantiles
 from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, current_state
 
 # Normalised stage that marks a task of each workflow as finished.
@@ -140,14 +141,19 @@ def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
 
 def cycle_time_by_month(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, mean, exact median and 90th percentile (value at rank
-    ceil(p*n)) and maximum of cycle hours per workflow and month."""
-    return cycle_hours(tables).groupBy("workflow", "month").agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.avg("hours").alias("mean_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours)").alias("p90_hours"),
-        F.max("hours").alias("max_hours"),
+    ceil(p*n)) and maximum of cycle hours per workflow and month.
+
+    The quantiles come from a distributed sort (see
+    :mod:`opskpi.operators.quantiles`), so a busy month is never gathered
+    into one task."""
+    q = exact_quantiles(
+        cycle_hours(tables),
+        ["workflow", "month"],
+        "hours",
+        {"median_hours": 0.5, "p90_hours": 0.9},
+        {"tasks": F.count, "mean_hours": F.avg, "max_hours": F.max},
     )
+    return q.select("workflow", "month", "tasks", "mean_hours", "median_hours", "p90_hours", "max_hours")
 
 
 def current_stage_distribution(tables: dict[str, DataFrame]) -> DataFrame:

@@ -45,6 +45,7 @@ from opskpi.operators.tally import (
     round2_ratio,
     tally,
     total_of,
+    win_date,
     win_key,
     win_total,
     winner,
@@ -224,7 +225,7 @@ WORKFLOWS = {wf.name: wf for wf in (MENUS, INSTALLATIONS, QA, DEALS)}
 
 
 def _date_key(kind: str) -> Column:
-    return F.to_date(win_key(kind))
+    return win_date(kind)
 
 
 def _peak_columns(wf: Workflow) -> list[Column]:
@@ -327,7 +328,7 @@ def deal_stage_totals(tasks: DataFrame, year: int = 2025) -> DataFrame:
 def _period(as_of: dt.datetime | None) -> Column:
     """``Jan 2025 - 31 Jul 2026``: first month of the base to local today;
     NULL on an empty base."""
-    first = F.to_date(F.col("m_period"))
+    first = F.col("m_period")
     return F.concat(month_label(first), F.lit(" - "), spaced_label(local_today(as_of))).alias("period")
 
 
@@ -353,7 +354,7 @@ def workflow_throughput(tables: dict[str, DataFrame], year: int = 2025) -> DataF
         ).select(
             F.lit(name).alias("workflow"),
             F.col("kind").alias("grain"),
-            F.to_date("key").alias("bucket_start"),
+            F.col("kd").alias("bucket_start"),
             F.col("total"),
         )
         out = one if out is None else out.unionByName(one)

@@ -34,3 +34,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set to :func:`shared_dir` when the
+    session names none (so ``DataFrame.checkpoint`` works)."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(base + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
