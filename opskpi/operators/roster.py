@@ -75,6 +75,20 @@ def roster_measures(roster: DataFrame, manager_team: str, staff_team: str, rule:
     )
 
 
+def roster_rows(roster: DataFrame, manager_team: str, staff_team: str, rule: str) -> DataFrame:
+    """The measures of :func:`roster_measures` as tally rows
+    (``kind, kd, ks, total``): ``manager`` carries the name in ``ks``, the
+    counts are keyless kinds. Lets a scorecard combine its task tally and
+    its roster side with a union and one aggregate instead of a join."""
+    one = roster_measures(roster, manager_team, staff_team, rule)
+    rows = [F.struct(F.lit("manager").alias("kind"), F.lit(None).cast("date").alias("kd"), F.col("manager").alias("ks"), F.lit(0).cast("long").alias("total"))]
+    rows += [
+        F.struct(F.lit(f"r_{m}").alias("kind"), F.lit(None).cast("date").alias("kd"), F.lit(None).cast("string").alias("ks"), F.col(m).cast("long").alias("total"))
+        for m in EXIT_MEASURES
+    ]
+    return one.select(F.inline(F.array(*rows)))
+
+
 def team_managers(roster: DataFrame) -> DataFrame:
     """Roster rows of Operations managers, whatever their status."""
     return roster.where((F.col("department") == DEPARTMENT) & is_manager()).select(

@@ -208,13 +208,23 @@ def reason_ranking(tables: dict[str, DataFrame]) -> DataFrame:
         rows = cur.where(stage() == st).select("gid", clean_lower(col).alias("reason")).where(F.col("reason").isNotNull())
         frames.append(rows.groupBy(F.lit(kind).alias("kind"), "reason").agg(F.count("gid").alias("tasks")))
     counts = union_all(frames)
-    w = Window.partitionBy("kind")
-    return counts.select(
-        "kind",
-        "reason",
-        "tasks",
-        (F.col("tasks") / F.sum("tasks").over(w)).alias("share"),
-        F.rank().over(w.orderBy(F.desc("tasks"))).alias("rank"),
+    return with_share_and_rank(counts, "kind", "tasks")
+
+
+def with_share_and_rank(counts: DataFrame, group: str, measure: str) -> DataFrame:
+    """Add ``share`` (of the group's total) and ``rank`` (1 + entries of the
+    group with a strictly larger measure) without a window over the entries:
+    a group may hold any number of free-text values. Totals come from a
+    per-group aggregate; ranks from how many entries share each measure
+    value, summed over larger values (one row per distinct measure value)."""
+    totals = counts.groupBy(group).agg(F.sum(measure).alias("_total"))
+    levels = counts.groupBy(group, measure).agg(F.count(F.lit(1)).alias("_k"))
+    above = Window.partitionBy(group).orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(group, measure, (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return (
+        counts.join(totals, group)
+        .join(ranks, [group, measure])
+        .select(*counts.columns, (F.col(measure) / F.col("_total")).alias("share"), "rank")
     )
 
 
@@ -337,20 +347,28 @@ def workflow_monthly_overview(tables: dict[str, DataFrame], first: dt.date, last
                 )
             ).alias("e")
         ).select("e.*").where(F.col("month").isNotNull())
-        monthly = events.groupBy("month").agg(
+        # Months before the span only feed the running count: their deltas
+        # move to the first month of the span, their counts are dropped.
+        lo, hi = F.lit(first), F.lit(last)
+        before = F.col("month") < lo
+        clipped = events.where(F.col("month") <= hi).select(
+            F.greatest(F.col("month"), lo).alias("month"),
+            F.when(before, 0).otherwise(F.col("created")).alias("created"),
+            F.when(before, 0).otherwise(F.col("finished")).alias("finished"),
+            "delta",
+        )
+        monthly = clipped.groupBy("month").agg(
             F.sum("created").alias("created"), F.sum("finished").alias("finished"), F.sum("delta").alias("delta")
         )
-        # Months before the span only feed the running sum.
-        before = monthly.where(F.col("month") < F.lit(first)).agg(F.coalesce(F.sum("delta"), F.lit(0)).alias("carry"))
-        in_span = months.join(monthly, "month", "left").crossJoin(before)
+        # The running sum spans the calendar of the report (one row per month).
         w = Window.partitionBy(F.lit(wf)).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         frames.append(
-            in_span.select(
+            months.join(monthly, "month", "left").select(
                 F.lit(wf).alias("workflow"),
                 "month",
                 F.coalesce("created", F.lit(0)).cast("long").alias("created"),
                 F.coalesce("finished", F.lit(0)).cast("long").alias("finished"),
-                (F.col("carry") + F.sum(F.coalesce("delta", F.lit(0))).over(w)).cast("long").alias("open_at_end"),
+                F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("long").alias("open_at_end"),
             )
         )
     return union_all(frames)

@@ -9,9 +9,9 @@ not); they are spelled out per workflow below rather than harmonised.
 
 Plan shape of a scorecard: one scan of the task table with the year filter on
 the raw timestamp columns (pushed into Parquet), one :func:`tally` pass that
-counts every KPI group, one global aggregate that picks every winner, and a
-one-row roster aggregate joined to it. Both joined sides are one row, so the
-join is a broadcast nested-loop join whose size is fixed, not data-dependent.
+counts every KPI group, a one-row roster aggregate turned into the same
+``(kind, key, total)`` rows, and one global aggregate over their union that
+picks every winner and total. There is no join.
 """
 
 from __future__ import annotations
@@ -364,26 +364,33 @@ def workflow_throughput(tables: dict[str, DataFrame], year: int = 2025) -> DataF
 # ------------------------------------------------------------- scorecards
 
 
-def _scorecard_summary(tasks: DataFrame, wf: Workflow, year: int) -> DataFrame:
+def _scorecard_summary(tasks: DataFrame, roster: DataFrame, wf: Workflow, year: int) -> DataFrame:
+    """One row with every winner and total of the task side and the roster
+    side. Both sides are reduced to ``(kind, kd, ks, total)`` rows, unioned
+    and picked in one global aggregate, so no join is needed."""
     prefilter, parts = task_parts(wf, year)
     kinds = {p.kind for p in parts}
     keyed = [k for k in ("month", "week", "day", "person", "country", "reason", "pause", "lost") if k in kinds]
     keyless = [k for k in ("all", "updates", "denied", "backlog", "done", "in_progress", "paused", "approved", "rejected") if k in kinds]
     tallied = tally(tasks.where(prefilter), parts, None if wf.count_rows else "gid")
-    return tallied.agg(*[winner(k) for k in keyed], *[total_of(k) for k in keyless], groups_of("month"), min_key("period"))
-
-
-def _assemble(summary: DataFrame, people: DataFrame) -> DataFrame:
-    # Both sides are exactly one row.
-    return summary.crossJoin(F.broadcast(people))
+    people = R.roster_rows(roster, wf.manager_team, wf.staff_team, wf.role_rule)
+    summary = tallied.unionByName(people).agg(
+        *[winner(k) for k in keyed],
+        *[total_of(k) for k in keyless],
+        groups_of("month"),
+        min_key("period"),
+        F.min(F.when(F.col("kind") == "manager", F.col("ks"))).alias("manager"),
+        *[total_of(f"r_{m}") for m in R.EXIT_MEASURES],
+    )
+    return summary.select("*", *[F.col(f"t_r_{m}").alias(m) for m in R.EXIT_MEASURES])
 
 
 def menu_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
     """One-row menu fulfillment scorecard; empty when no new menu was
     finished or nobody qualifies as top person."""
     wf = MENUS
-    joined = _assemble(_scorecard_summary(tasks, wf, year), R.roster_measures(roster, wf.manager_team, wf.staff_team, wf.role_rule))
-    return joined.where(F.col("w_month").isNotNull() & F.col("w_person").isNotNull()).select(
+    summary = _scorecard_summary(tasks, roster, wf, year)
+    return summary.where(F.col("w_month").isNotNull() & F.col("w_person").isNotNull()).select(
         _period(as_of),
         F.col("t_all").alias("total_new_menus"),
         F.col("t_updates").alias("total_updated_menus"),
@@ -403,9 +410,9 @@ def installation_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025
     """One-row installation scorecard; empty when any of its top-1 parts
     (peaks, denial reason, person, country) has no row."""
     wf = INSTALLATIONS
-    joined = _assemble(_scorecard_summary(tasks, wf, year), R.roster_measures(roster, wf.manager_team, wf.staff_team, wf.role_rule))
+    summary = _scorecard_summary(tasks, roster, wf, year)
     required = F.col("w_month").isNotNull() & F.col("w_reason").isNotNull() & F.col("w_person").isNotNull() & F.col("w_country").isNotNull()
-    return joined.where(required).select(
+    return summary.where(required).select(
         _period(as_of),
         F.col("t_all").alias("total_installed"),
         F.col("t_backlog").alias("total_in_progress"),
@@ -429,8 +436,8 @@ def installation_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025
 def qa_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
     """One-row QA scorecard, also on empty input (missing tops are NULL)."""
     wf = QA
-    joined = _assemble(_scorecard_summary(tasks, wf, year), R.roster_measures(roster, wf.manager_team, wf.staff_team, wf.role_rule))
-    return joined.select(
+    summary = _scorecard_summary(tasks, roster, wf, year)
+    return summary.select(
         _period(as_of),
         F.col("t_approved").alias("total_approved"),
         F.col("t_in_progress").alias("total_in_progress"),
@@ -454,8 +461,8 @@ def qa_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: d
 def deal_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
     """One-row deal creation scorecard, also on empty input."""
     wf = DEALS
-    joined = _assemble(_scorecard_summary(tasks, wf, year), R.roster_measures(roster, wf.manager_team, wf.staff_team, wf.role_rule))
-    return joined.select(
+    summary = _scorecard_summary(tasks, roster, wf, year)
+    return summary.select(
         _period(as_of),
         F.col("t_done").alias("total_done"),
         F.col("t_in_progress").alias("total_in_progress"),
