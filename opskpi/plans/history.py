@@ -2,8 +2,8 @@
 
 A run computes the four scorecards as of one instant and upserts them into a
 history table keyed by report and run instant. The table is partitioned by
-run date and written with dynamic partition overwrite, so rerunning a date
-replaces exactly that date's rows; a restarted schedule skips the dates
+run date and each run writes only its own partition folder, so rerunning a
+date replaces exactly that date's rows; a restarted schedule skips the dates
 already present.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,18 @@ def monthly_run_dates(first: dt.date, last: dt.date, hour: int = 3) -> list[dt.d
 
 
 def written_run_dates(spark: SparkSession, history_dir: str) -> set[str]:
+    """Run dates that already have a partition folder (a short list)."""
     if not path_exists(spark, history_dir):
         return set()
-    # One row per run date already written: a short list.
-    return {r[0] for r in spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).select("run_date").distinct().collect()}
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(history_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = set()
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("run_date=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.add(name.split("=", 1)[1])
+    return done
 
 
 def run_scorecard_history(
@@ -58,22 +67,27 @@ def run_scorecard_history(
     run_dates: list[dt.datetime],
     year: int = 2025,
     rerun: bool = False,
+    parallel: int = 4,
 ) -> DataFrame:
     """Compute and upsert the scorecards for each run instant.
 
     For each instant, task rows synced after it are left out (the tables as
-    they stood then); the roster is used whole. Dates already written are
-    skipped unless ``rerun``."""
+    they stood then); the roster is used whole. Each run date owns its
+    partition folder ``run_date=<date>``: writing it replaces that date's
+    rows and nothing else, so dates can run concurrently (``parallel``
+    Spark jobs at a time) and a restarted schedule skips the dates whose
+    folder is complete, unless ``rerun``."""
     done = set() if rerun else written_run_dates(spark, history_dir)
-    for as_of in run_dates:
-        key = as_of.strftime("%Y-%m-%d")
-        if key in done:
-            continue
+    pending = [d for d in run_dates if d.strftime("%Y-%m-%d") not in done]
+
+    def run(as_of: dt.datetime) -> None:
         cut = {t: df.where(F.col("synced_at") <= ts_literal(as_of)) for t, df in tables.items()}
         payloads = scorecard_payloads(cut, roster, year, as_of)
-        (payloads.select("report", ts_literal(as_of).alias("as_of"), "payload", F.lit(key).alias("run_date"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(history_dir))
+        folder = os.path.join(history_dir, f"run_date={as_of.strftime('%Y-%m-%d')}")
+        payloads.select("report", ts_literal(as_of).alias("as_of"), "payload").coalesce(1).write.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, pending))
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).select("report", "as_of", "payload")
 
 

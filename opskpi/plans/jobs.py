@@ -7,6 +7,7 @@ the caller passes in."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -360,12 +361,17 @@ def roster_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def task_current_state_merge_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge every task table's load batches into its current-state table."""
+    """Merge every task table's load batches into its current-state table.
+    The tables are independent, so their merges run as concurrent jobs."""
     base = state_dir or new_run_dir(spark, "current-state")
-    frames = []
-    for table, df in _all_tables(spark, tables_dir).items():
+
+    def merge(item):
+        table, df = item
         source = df.select(F.lit(table).alias("source_table"), *M.COMMON)
-        frames.append(M.merge_loads(spark, source, f"{base}/{table}"))
+        return M.merge_loads(spark, source, f"{base}/{table}")
+
+    with ThreadPoolExecutor(max_workers=len(TASK_TABLES)) as pool:
+        frames = list(pool.map(merge, _all_tables(spark, tables_dir).items()))
     return A.union_all(frames)
 
 

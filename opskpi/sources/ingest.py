@@ -49,17 +49,16 @@ def split_valid(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-QUARANTINE_SCHEMA = "source_table string, reason string, " + ", ".join(f"{c} string" for c in COMMON)
-
-
 def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Load the five task tables under their declared schemas.
 
     Writes valid rows to ``out_dir/<table>`` partitioned by local sync date,
     invalid rows with table and reason to ``out_dir/quarantine`` and a
-    per-table count report to ``out_dir/report``; returns the kept rows'
-    common columns with ``source_table``."""
-    kept_frames, bad_frames = [], []
+    per-table count report (rows read, kept, quarantined) to
+    ``out_dir/report``; returns the kept rows' common columns with
+    ``source_table`` (the rows just written, without listing the written
+    partitions again)."""
+    kept_frames, bad_frames, tallies = [], [], []
     for table in TASK_TABLES:
         df = scan_declared(spark, tables_dir, table)
         valid, bad = split_valid(df, task_reject_reason())
@@ -68,23 +67,19 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
         bad_frames.append(
             bad.select(F.lit(table).alias("source_table"), "reason", *[F.col(c).cast("string").alias(c) for c in COMMON])
         )
-        kept = spark.read.parquet(os.path.join(out_dir, table))
-        kept_frames.append(kept.select(F.lit(table).alias("source_table"), *COMMON))
-    qpath = os.path.join(out_dir, "quarantine")
-    reduce(lambda a, b: a.unionByName(b), bad_frames).write.mode("overwrite").parquet(qpath)
-    kept_all = reduce(lambda a, b: a.unionByName(b), kept_frames)
-    ingest_report(spark.read.schema(QUARANTINE_SCHEMA).parquet(qpath), kept_all).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "report")
-    )
-    return kept_all
-
-
-def ingest_report(quarantined: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows kept and quarantined per table, and their sum (rows read)."""
-    k = kept.groupBy("source_table").agg(F.count(F.lit(1)).alias("kept"))
-    q = quarantined.groupBy("source_table").agg(F.count(F.lit(1)).alias("quarantined"))
-    both = k.join(q, "source_table", "full_outer").fillna(0, ["kept", "quarantined"])
-    return both.withColumn("read", F.col("kept") + F.col("quarantined"))
+        kept_frames.append(valid.select(F.lit(table).alias("source_table"), *COMMON))
+        tallies.append(
+            df.select(F.lit(table).alias("source_table"), task_reject_reason().isNull().alias("_ok"))
+            .groupBy("source_table")
+            .agg(
+                F.count(F.lit(1)).alias("read"),
+                F.count_if(F.col("_ok")).alias("kept"),
+                F.count_if(~F.col("_ok")).alias("quarantined"),
+            )
+        )
+    reduce(lambda a, b: a.unionByName(b), bad_frames).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    reduce(lambda a, b: a.unionByName(b), tallies).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    return reduce(lambda a, b: a.unionByName(b), kept_frames)
 
 
 def ingest_roster(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
