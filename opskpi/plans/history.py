@@ -2,9 +2,10 @@
 
 A run computes the four scorecards as of one instant and upserts them into a
 history table keyed by report and run instant. The table is partitioned by
-run date and each run writes only its own partition folder, so rerunning a
-date replaces exactly that date's rows; a restarted schedule skips the dates
-already present.
+run date; each run adds an attempt folder for its date and readers take the
+newest complete attempt, so rerunning a date replaces exactly that date's
+rows without deleting anything; a restarted schedule skips the dates already
+present.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 from opskpi.functions import ts_literal
 from opskpi.plans.scorecards import SCORECARDS, WORKFLOWS
 from opskpi.sources.preview import json_records
-from opskpi.sources.storage import path_exists
+from opskpi.sources.storage import complete_children, path_exists, unique_name
 
-HISTORY_SCHEMA = "report string, as_of timestamp_ntz, payload string, run_date string"
 
 
 def scorecard_payloads(tables: dict[str, DataFrame], roster: DataFrame, year: int, as_of: dt.datetime) -> DataFrame:
@@ -44,19 +44,46 @@ def monthly_run_dates(first: dt.date, last: dt.date, hour: int = 3) -> list[dt.d
     return out
 
 
-def written_run_dates(spark: SparkSession, history_dir: str) -> set[str]:
-    """Run dates that already have a partition folder (a short list)."""
-    if not path_exists(spark, history_dir):
-        return set()
+def _run_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
+    """Newest complete attempt folder of each run date."""
+    latest = {}
+    for name in complete_children_deep(spark, history_dir):
+        date, attempt = name
+        latest[date] = os.path.join(history_dir, f"run_date={date}", attempt)
+    return latest
+
+
+def complete_children_deep(spark: SparkSession, history_dir: str) -> list[tuple[str, str]]:
+    out = []
+    for part in _dirs(spark, history_dir):
+        if part.startswith("run_date="):
+            date = part.split("=", 1)[1]
+            for attempt in complete_children(spark, os.path.join(history_dir, part)):
+                out.append((date, attempt))
+    return sorted(out)
+
+
+def _dirs(spark: SparkSession, parent: str) -> list[str]:
+    if not path_exists(spark, parent):
+        return []
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(history_dir)
+    path = jvm.org.apache.hadoop.fs.Path(parent)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("run_date=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.add(name.split("=", 1)[1])
-    return done
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+
+def written_run_dates(spark: SparkSession, history_dir: str) -> set[str]:
+    """Run dates with a complete attempt (a short list)."""
+    return set(_run_folders(spark, history_dir))
+
+
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The history table: for each run date, the rows of its newest complete
+    attempt. Older attempts stay on storage but are not part of the table."""
+    folders = _run_folders(spark, history_dir)
+    if not folders:
+        return spark.createDataFrame([], "report string, as_of timestamp_ntz, payload string")
+    return spark.read.schema("report string, as_of timestamp_ntz, payload string").parquet(*folders.values())
 
 
 def run_scorecard_history(
@@ -72,31 +99,32 @@ def run_scorecard_history(
     """Compute and upsert the scorecards for each run instant.
 
     For each instant, task rows synced after it are left out (the tables as
-    they stood then); the roster is used whole. Each run date owns its
-    partition folder ``run_date=<date>``: writing it replaces that date's
-    rows and nothing else, so dates can run concurrently (``parallel``
-    Spark jobs at a time) and a restarted schedule skips the dates whose
-    folder is complete, unless ``rerun``."""
+    they stood then); the roster is used whole. Each run writes a new
+    attempt folder under ``run_date=<date>``; the table shows only the
+    newest complete attempt of each date, so a rerun replaces that date's
+    rows and never duplicates them. Dates are independent and run as
+    concurrent Spark jobs (``parallel`` at a time); a restarted schedule
+    skips dates that already have a complete attempt, unless ``rerun``."""
     done = set() if rerun else written_run_dates(spark, history_dir)
     pending = [d for d in run_dates if d.strftime("%Y-%m-%d") not in done]
 
     def run(as_of: dt.datetime) -> None:
         cut = {t: df.where(F.col("synced_at") <= ts_literal(as_of)) for t, df in tables.items()}
         payloads = scorecard_payloads(cut, roster, year, as_of)
-        folder = os.path.join(history_dir, f"run_date={as_of.strftime('%Y-%m-%d')}")
-        payloads.select("report", ts_literal(as_of).alias("as_of"), "payload").coalesce(1).write.mode("overwrite").parquet(folder)
+        folder = os.path.join(history_dir, f"run_date={as_of.strftime('%Y-%m-%d')}", unique_name("attempt"))
+        payloads.select("report", ts_literal(as_of).alias("as_of"), "payload").coalesce(1).write.parquet(folder)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, pending))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).select("report", "as_of", "payload")
+    return read_history(spark, history_dir)
 
 
 def export_scorecards(tables: dict[str, DataFrame], roster: DataFrame, out_dir: str, year: int, as_of: dt.datetime) -> DataFrame:
     """Write the scorecards as JSON records (one object per scorecard row,
     NULLs kept) to ``out_dir`` and return ``report, payload``."""
     payloads = scorecard_payloads(tables, roster, year, as_of)
-    payloads.write.mode("overwrite").parquet(os.path.join(out_dir, "payloads"))
+    payloads.write.parquet(os.path.join(out_dir, "payloads"))
     written = payloads.sparkSession.read.parquet(os.path.join(out_dir, "payloads"))
     # The JSON files themselves: one object per line.
-    written.select(F.col("payload").alias("value")).write.mode("overwrite").text(os.path.join(out_dir, "json"))
+    written.select(F.col("payload").alias("value")).write.text(os.path.join(out_dir, "json"))
     return written

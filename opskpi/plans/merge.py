@@ -8,11 +8,12 @@ or more than once, and the result equals the current state of the whole
 table. Batches are merged in chunks (all batches of one sync period) so
 the number of Spark jobs stays small.
 
-Each merge writes a new state version (a Parquet folder) and then a small
-progress record naming the version and the chunks it contains. A run that
-stops between the two leaves an unreferenced folder that the next run
-overwrites; a restarted run resumes after the last recorded chunk. Reading
-each version back from storage also cuts the lineage between merges.
+Each merge writes a new, uniquely named state version (a Parquet folder) and
+then appends a small progress record naming the version, its folder and the
+chunk it added. A run that stops between the two leaves an unreferenced
+folder, never a damaged table; a restarted run resumes after the last
+recorded chunk. Reading each version back from storage also cuts the lineage
+between merges.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from opskpi.functions import local_date
 from opskpi.operators.snapshots import current_state
-from opskpi.sources.storage import path_exists
+from opskpi.sources.storage import path_exists, unique_name
 from opskpi.sources.tables import COMMON_TASK_COLUMNS
 
 COMMON = [n for n, _ in COMMON_TASK_COLUMNS]
-PROGRESS_SCHEMA = "version long, chunk string"
+PROGRESS_SCHEMA = "version long, chunk string, path string"
 
 
 def chunk_key(period: str = "quarter"):
@@ -36,11 +37,13 @@ def chunk_key(period: str = "quarter"):
     return F.date_format(F.trunc(local_date("synced_at"), period), "yyyy-MM-dd")
 
 
-def _progress(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
+def _progress(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str]]:
+    """Recorded merges ``(version, chunk, folder)``: one short row per
+    merged sync period."""
     path = os.path.join(state_dir, "_progress")
     if not path_exists(spark, path):
         return []
-    return [(r["version"], r["chunk"]) for r in spark.read.schema(PROGRESS_SCHEMA).json(path).collect()]
+    return [(r["version"], r["chunk"], r["path"]) for r in spark.read.schema(PROGRESS_SCHEMA).json(path).collect()]
 
 
 def merge_loads(
@@ -58,22 +61,23 @@ def merge_loads(
     """
     keyed = source.withColumn("_chunk", chunk_key(period))
     done = _progress(spark, state_dir)
-    merged = {c for _, c in done}
-    version = max((v for v, _ in done), default=0)
+    merged = {c for _, c, _ in done}
+    version, current = max(((v, p) for v, _, p in done), default=(0, None))
     if chunks is None:
         # The list of sync periods is small (one entry per quarter of loads).
         all_chunks = sorted(r[0] for r in keyed.select("_chunk").distinct().collect())
         chunks = [c for c in all_chunks if c not in merged]
     for chunk in chunks:
         batch = keyed.where(F.col("_chunk") == chunk).drop("_chunk")
-        if version > 0:
-            batch = batch.unionByName(spark.read.parquet(os.path.join(state_dir, f"v{version}")))
+        if current is not None:
+            batch = batch.unionByName(spark.read.parquet(current))
         state = current_state(batch, keys=("source_table", "gid")).select("source_table", *COMMON)
-        state.write.mode("overwrite").parquet(os.path.join(state_dir, f"v{version + 1}"))
-        version += 1
-        spark.createDataFrame([(version, chunk)], PROGRESS_SCHEMA).write.mode("append").json(
+        folder = os.path.join(state_dir, unique_name(f"v{version + 1:06d}"))
+        state.write.parquet(folder)
+        version, current = version + 1, folder
+        spark.createDataFrame([(version, chunk, folder)], PROGRESS_SCHEMA).write.mode("append").json(
             os.path.join(state_dir, "_progress")
         )
-    if version == 0:
+    if current is None:
         return current_state(source.limit(0), keys=("source_table", "gid")).select("source_table", *COMMON)
-    return spark.read.parquet(os.path.join(state_dir, f"v{version}"))
+    return spark.read.parquet(current)

@@ -3,7 +3,7 @@ send invalid rows, with their reason, to a quarantine table.
 
 Validation is a column expression evaluated on executors; kept and
 quarantined rows are written by two filtered writes of the same scan, so
-every row read lands in exactly one of them.
+every row read lands in exactly one of them. Output folders must be new.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
         df = scan_declared(spark, tables_dir, table)
         valid, bad = split_valid(df, task_reject_reason())
         (valid.withColumn("sync_date", local_date("synced_at"))
-         .write.mode("overwrite").partitionBy("sync_date").parquet(os.path.join(out_dir, table)))
+         .write.partitionBy("sync_date").parquet(os.path.join(out_dir, table)))
         bad_frames.append(
             bad.select(F.lit(table).alias("source_table"), "reason", *[F.col(c).cast("string").alias(c) for c in COMMON])
         )
@@ -77,8 +77,8 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
                 F.count_if(~F.col("_ok")).alias("quarantined"),
             )
         )
-    reduce(lambda a, b: a.unionByName(b), bad_frames).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    reduce(lambda a, b: a.unionByName(b), tallies).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    reduce(lambda a, b: a.unionByName(b), bad_frames).write.parquet(os.path.join(out_dir, "quarantine"))
+    reduce(lambda a, b: a.unionByName(b), tallies).write.parquet(os.path.join(out_dir, "report"))
     return reduce(lambda a, b: a.unionByName(b), kept_frames)
 
 
@@ -88,6 +88,6 @@ def ingest_roster(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     ``out_dir/quarantine``."""
     df = scan_declared(spark, tables_dir, "staff_roster")
     valid, bad = split_valid(df, roster_reject_reason())
-    valid.write.mode("overwrite").parquet(os.path.join(out_dir, "staff_roster"))
-    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    valid.write.parquet(os.path.join(out_dir, "staff_roster"))
+    bad.write.parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "staff_roster"))

@@ -30,4 +30,4 @@ def json_records(df: DataFrame, column: str = "json") -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, keeping NULL fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)

@@ -2,12 +2,16 @@
 
 The folder comes from the session (``spark.checkpoint.dir`` or the context's
 checkpoint directory, else the SQL warehouse). Library code never picks a
-machine-local temporary folder.
+machine-local temporary folder, and never overwrites or deletes a folder it
+did not create in the same run: new results go to new folders, and tables
+that change over runs are sequences of versions whose newest complete one
+is read.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,3 +49,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = shared_dir(spark)
     spark.sparkContext.setCheckpointDir(base + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def complete_children(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the sub-folders of ``parent`` whose write committed (they
+    hold a ``_SUCCESS`` marker), sorted; empty when ``parent`` is missing."""
+    if not path_exists(spark, parent):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return sorted(names)
+
+
+def unique_name(prefix: str) -> str:
+    """A folder name that sorts after earlier names with the same prefix
+    and never collides with another writer's."""
+    return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -27,7 +27,7 @@ from opskpi.operators.calendar import deal_event
 from opskpi.operators.quality import delay_micros, is_late
 from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, latest_first_key
 from opskpi.plans.scorecards import DEAL_IN_PROGRESS_STAGES, MENUS, task_parts
-from opskpi.sources.storage import path_exists
+from opskpi.sources.storage import complete_children, unique_name
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -55,16 +55,13 @@ def menu_monthly_counts(stream: DataFrame, year: int = 2025) -> DataFrame:
 def keep_menu_monthly_counts(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint: str, year: int = 2025) -> DataFrame:
     counts = menu_monthly_counts(read_stream(spark, source_dir, schema), year)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: each batch carries the whole (small) result.
-        batch.write.mode("overwrite").parquet(table_dir)
-
     run_until_caught_up(
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_versions(table_dir))
     )
-    if not path_exists(spark, table_dir):
+    latest = _latest_version(spark, table_dir)
+    if latest is None:
         return spark.createDataFrame([], "month date, total long")
-    return spark.read.parquet(table_dir)
+    return spark.read.parquet(latest)
 
 
 # Current task state ------------------------------------------------------------
@@ -79,39 +76,41 @@ def latest_per_task(stream: DataFrame, columns: list[str]) -> DataFrame:
     ).select("source_table", "gid", "_row.*")
 
 
+def publish_versions(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink for complete-mode results: every batch (the
+    whole, small result) becomes a new version folder of the table."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(os.path.join(table_dir, unique_name(f"v{batch_id:09d}")))
+
+    return publish
+
+
 def upsert_versions(table_dir: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that upserts each batch by ``keys`` into a
-    versioned Parquet table: version ``b`` is version ``b-1`` without the
-    batch's keys, plus the batch. Replaying a batch rewrites the same
-    version from the same inputs, so it is idempotent."""
+    versioned Parquet table: the version of batch ``b`` is the newest
+    version of an earlier batch without the batch's keys, plus the batch.
+    A replayed batch writes another version from the same inputs, so the
+    result is the same; nothing is overwritten."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = os.path.join(table_dir, f"v{batch_id:09d}")
         merged = batch
         prev = _latest_version(spark, table_dir, below=batch_id)
         if prev is not None:
             old = spark.read.parquet(prev)
             merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.parquet(os.path.join(table_dir, unique_name(f"v{batch_id:09d}")))
 
     return upsert
 
 
 def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
-    if not path_exists(spark, table_dir):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        int(s.getPath().getName()[1:])
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
+    """Newest complete version folder (of a batch before ``below``)."""
+    names = complete_children(spark, table_dir)
     if below is not None:
-        versions = [v for v in versions if v < below]
-    return os.path.join(table_dir, f"v{versions[-1]:09d}") if versions else None
+        names = [n for n in names if int(n[1:10]) < below]
+    return os.path.join(table_dir, names[-1]) if names else None
 
 
 def keep_current_task_state(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
@@ -172,13 +171,11 @@ def keep_deal_totals(spark: SparkSession, stream: DataFrame, table_dir: str, che
     seen = deal_measure_rows(stream, year).dropDuplicates(["measure", "gid"])
     counts = seen.groupBy("measure").agg(F.count(F.lit(1)).alias("tasks"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-
     run_until_caught_up(
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_versions(table_dir))
     )
-    per = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else spark.createDataFrame([], "measure string, tasks long")
+    latest = _latest_version(spark, table_dir)
+    per = spark.read.parquet(latest) if latest else spark.createDataFrame([], "measure string, tasks long")
     return per.agg(
         *[F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("tasks"))), F.lit(0)).cast("long").alias(m)
           for m in ("total_done", "total_in_progress", "total_paused")]
