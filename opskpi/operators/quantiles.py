@@ -1,32 +1,20 @@
 """Exact per-group quantiles without gathering a group in one task.
 
-The value at rank ``ceil(p * n)`` of each group is found from a global sort:
-
-1. ``orderBy(group, value)`` range-partitions and sorts all rows across the
-   cluster; ``monotonically_increasing_id`` then numbers rows in sorted order
-   inside each partition (partition id in the high bits).
-2. A small aggregate gives, per partition and group, how many rows the group
-   has there and its first row number; a running sum over partitions (one
-   row per partition and group) turns that into the group's rank offset at
-   the start of each partition.
-3. Each row's rank in its group is its offset plus its distance from the
-   group's first row in the partition; the rows whose rank is a requested
-   target are kept.
-
-Every step is a distributed sort, aggregate or join; no task ever holds more
-than its share of the sorted rows, however large one group is.
+Rows are numbered in ``(group, value)`` order by a distributed sort (see
+:mod:`opskpi.operators.ordering`). A group of ``n`` rows starting at
+position ``s`` has its value of rank ``r`` at position ``s + r - 1``, so each
+requested quantile is one equi-join on the position; per-group counts and
+other aggregates are ordinary aggregates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opskpi.sources.storage import ensure_checkpoint_dir
-
-_LOW_BITS = (1 << 33) - 1
+from opskpi.operators.ordering import number_sorted
 
 
 def exact_quantiles(
@@ -38,44 +26,17 @@ def exact_quantiles(
 ) -> DataFrame:
     """``keys..., aggs..., probs...`` per group: ``aggs`` are ordinary
     aggregates of the value (e.g. mean), ``probs`` the values at rank
-    ``ceil(p * n)`` (1-based, ascending). NULL values are ignored.
-
-    The sorted, numbered rows are checkpointed to the session's checkpoint
-    folder once: that fixes the row numbering (later plans must not
-    re-partition it differently) and cuts the input's lineage, so the input
-    is computed a single time."""
-    ensure_checkpoint_dir(df.sparkSession)
+    ``ceil(p * n)`` (1-based, ascending). NULL values are ignored."""
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (
-        rows.orderBy(*keys, "_v")
-        .select(
-            *keys,
-            "_v",
-            F.spark_partition_id().alias("_p"),
-            F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)).alias("_i"),
-        )
-        .checkpoint(eager=True)
-    )
-    stats = ordered.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[f(F.col("_v")).alias(name) for name, f in (aggs or {}).items()]
-    )
-    per_part = ordered.groupBy("_p", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_i").alias("_first"))
-    # One row per (partition, group): the window spans at most the number of
-    # partitions for each group.
-    w = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_p", *keys, "_first", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_before"))
-    ranked = ordered.join(offsets, ["_p", *keys]).select(
-        *keys, "_v", (F.col("_before") + F.col("_i") - F.col("_first") + 1).alias("_rank")
-    )
-    targets = stats.select(
-        *keys, *[F.ceil(F.lit(p) * F.col("_n")).cast("long").alias(f"_t_{name}") for name, p in probs.items()]
-    )
-    hits = ranked.join(targets, keys).select(
-        *keys, *[F.when(F.col("_rank") == F.col(f"_t_{name}"), F.col("_v")).alias(name) for name in probs]
+    numbered = number_sorted(rows, [*[F.col(k) for k in keys], F.col("_v")])
+    stats = numbered.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_pos").alias("_s"),
+        *[f(F.col("_v")).alias(name) for name, f in (aggs or {}).items()],
     )
-    hit_any = None
-    for name in probs:
-        cond = F.col(name).isNotNull()
-        hit_any = cond if hit_any is None else hit_any | cond
-    picked = hits.where(hit_any).groupBy(*keys).agg(*[F.max(name).alias(name) for name in probs])
-    return stats.join(picked, keys, "left").drop("_n")
+    out = stats
+    for name, p in probs.items():
+        target = stats.select(*keys, (F.col("_s") + F.ceil(F.lit(p) * F.col("_n")).cast("long") - 1).alias("_pos"))
+        picked = target.join(numbered.select("_pos", F.col("_v").alias(name)), "_pos").drop("_pos")
+        out = out.join(picked, keys, "left")
+    return out.drop("_n", "_s")

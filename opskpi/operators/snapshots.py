@@ -1,5 +1,5 @@
-"""Task snapshots: the current row of each task, exact-repeat removal, and
-per-task histories (stage transitions and time in stage).
+"""Task snapshots: the current row of each task and per-task histories
+(stage transitions and time in stage).
 
 A task table holds one row per synced snapshot; replayed load batches repeat
 whole rows. The current row of a task is its row with the greatest
@@ -14,10 +14,11 @@ memory, and the plan is a single hash aggregate keyed by ``gid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.functions import hours_between, norm_key, to_micros
+from opskpi.operators.ordering import next_rows, number_sorted
 
 _LAST = 2**62
 
@@ -57,31 +58,29 @@ def current_state(tasks: DataFrame, keys: tuple[str, ...] = ("gid",)) -> DataFra
     return picked.select(*keys, "_row.*")
 
 
-def ordered_history(tasks: DataFrame) -> tuple[DataFrame, Window]:
-    """Exact repeats collapsed, with the per-task window that orders a
-    task's snapshots by ``modified_at``, ``synced_at``, ``section_name``
-    (NULLs last). A task's history is its own snapshots, so each window
-    partition is as small as one task's snapshot count."""
-    distinct = tasks.dropDuplicates()
-    w = Window.partitionBy("gid").orderBy(
+def _history(tasks: DataFrame) -> DataFrame:
+    """Exact repeats collapsed, numbered in per-task snapshot order
+    (``modified_at``, ``synced_at``, ``section_name``, NULLs last), with
+    the normalised stage.
+
+    Positions come from a distributed sort, so a task with any number of
+    snapshots is spread over many tasks instead of one window partition."""
+    distinct = tasks.dropDuplicates().select("gid", "modified_at", "synced_at", "section_name")
+    order = [
+        F.col("gid").asc_nulls_last(),
         F.col("modified_at").asc_nulls_last(),
         F.col("synced_at").asc_nulls_last(),
         F.col("section_name").asc_nulls_last(),
-    )
-    return distinct.withColumn("stage", norm_key("section_name")), w
+    ]
+    return number_sorted(distinct.withColumn("stage", norm_key("section_name")), order)
 
 
 def stage_transitions(tasks: DataFrame) -> DataFrame:
     """Moves between consecutive distinct snapshots of a task whose
     normalised stages differ (NULL differs from any value)."""
-    hist, w = ordered_history(tasks)
-    pairs = hist.select(
-        "gid",
-        F.lag("stage").over(w).alias("from_stage"),
-        F.col("stage").alias("to_stage"),
-        (F.row_number().over(w) > 1).alias("has_prev"),
-    ).where(F.col("has_prev") & ~F.col("from_stage").eqNullSafe(F.col("to_stage")))
-    return pairs.groupBy("from_stage", "to_stage").agg(
+    pairs = next_rows(_history(tasks), "gid", ["stage"])
+    moves = pairs.where(~F.col("stage").eqNullSafe(F.col("next_stage")))
+    return moves.groupBy(F.col("stage").alias("from_stage"), F.col("next_stage").alias("to_stage")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("gid").alias("tasks")
     )
 
@@ -89,15 +88,9 @@ def stage_transitions(tasks: DataFrame) -> DataFrame:
 def time_in_stage(tasks: DataFrame) -> DataFrame:
     """Stays between consecutive snapshots: the stage of each snapshot that
     has a successor and the hours until that successor's modification."""
-    hist, w = ordered_history(tasks)
-    stays = hist.select(
-        "gid",
-        "stage",
-        F.lead("modified_at").over(w).alias("next_modified"),
-        F.lead(F.lit(1)).over(w).alias("has_next"),
-        "modified_at",
-    ).where(F.col("has_next").isNotNull())
-    stays = stays.withColumn("hours", hours_between("modified_at", "next_modified"))
+    stays = next_rows(_history(tasks), "gid", ["modified_at"]).withColumn(
+        "hours", hours_between("modified_at", "next_modified_at")
+    )
     return stays.groupBy("stage").agg(
         F.count(F.lit(1)).alias("stays"),
         F.count_distinct("gid").alias("tasks"),
