@@ -52,8 +52,10 @@ def menu_monthly_counts(stream: DataFrame, year: int = 2025) -> DataFrame:
     return rows.groupBy(month_start(local_date("completed_at")).alias("month")).agg(F.count(F.lit(1)).alias("total"))
 
 
-def keep_menu_monthly_counts(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint: str, year: int = 2025) -> DataFrame:
-    counts = menu_monthly_counts(read_stream(spark, source_dir, schema), year)
+def keep_menu_monthly_counts(
+    spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint: str, year: int = 2025, files_per_batch: int = 1
+) -> DataFrame:
+    counts = menu_monthly_counts(read_stream(spark, source_dir, schema, files_per_batch), year)
 
     run_until_caught_up(
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_versions(table_dir))
