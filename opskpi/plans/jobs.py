@@ -400,3 +400,7 @@ def approx_heavy_assignees_job(spark: SparkSession, tables_dir: str, threshold:
 
 def throughput_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.throughput_forecast(_all_tables(spark, tables_dir))
+
+
+def monthly_stage_totals_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    return S.monthly_stage_totals(_tasks(spark, tables_dir, "qa"), _tasks(spark, tables_dir, "deals"), year)

@@ -545,3 +545,22 @@ def recognized_stage(workflow: str) -> Column:
     if workflow == "deals":
         return raw.isin(["Done", *DEAL_IN_PROGRESS_STAGES, "Paused"])
     raise ValueError(workflow)
+
+
+def monthly_stage_totals(qa: DataFrame, deals: DataFrame, year: int = 2025) -> DataFrame:
+    """The QA and deal stage totals of the scorecards per local month of
+    each row's event date (creation, else completion, for QA; completion
+    for finished deals and creation for open ones): distinct tasks per
+    workflow, month and measure, months with members only. A task in two
+    months counts in each."""
+    frames = []
+    for wf, df in ((QA, qa), (DEALS, deals)):
+        wanted = {k for k, _ in _YEARLY_MEASURES[wf.name]}
+        f = wf.facts(year)
+        month = _buckets(f.event)[2]
+        parts = [Part(p.kind, p.when, month) for p in f.parts if p.kind in wanted]
+        counted = tally(df.where(f.prefilter), parts, "gid")
+        frames.append(
+            counted.select(F.lit(wf.name).alias("workflow"), F.col("kd").alias("month"), F.col("kind").alias("measure"), F.col("total").alias("tasks"))
+        )
+    return frames[0].unionByName(frames[1])

@@ -252,3 +252,14 @@ DEAL_SCORECARD_SQL = f"""SELECT p.period, t.total_done, t.total_in_progress, t.t
 FROM ({DEAL_STAGE_TOTALS_SQL}) t
   LEFT JOIN ({DEAL_PEAKS_SQL}) k ON true LEFT JOIN ({DEAL_TOP_ASSIGNEE_SQL}) h ON true
   LEFT JOIN ({_period('deals')}) p ON true, {_exits(_DEAL_STAFF)} r"""
+
+MONTHLY_STAGE_TOTALS_SQL = f"""SELECT 'qa' AS workflow, CAST(date_trunc('month', day) AS DATE) AS month, m.measure,
+  count(DISTINCT gid) AS tasks
+FROM ({QA_BASE}) b JOIN (VALUES ('approved', 'Approved'), ('in_progress', 'In Progress'), ('paused', 'Paused'),
+                                ('rejected', 'Rejected')) m(measure, stage) ON trim(b.section_name, ' ') = m.stage
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'deals', CAST(date_trunc('month', day) AS DATE), m.measure, count(DISTINCT gid)
+FROM ({DEAL_BASE}) b JOIN (VALUES ('done', 'Done'), ('in_progress', 'Unassigned'), ('in_progress', 'Loading Page'),
+                                  ('in_progress', 'In Progress'), ('paused', 'Paused')) m(measure, stage) ON b.section_name = m.stage
+GROUP BY 1, 2, 3"""
