@@ -3,6 +3,10 @@ history and data-quality reports, over tables registered under their own
 names. Written as plain window and group queries (the brute-force form) so
 the tests can check the distributed plans against them."""
 
+from pyspark.sql import types as T
+
+from opskpi.sources.tables import SCHEMAS
+
 _TABLES = {
     "menus": "fulfillment_tasks",
     "installations": "installation_tasks",
@@ -345,3 +349,39 @@ n AS (SELECT gid, assigne_name AS raw_value, lower(regexp_replace(trim(assigne_n
       FROM a WHERE assigne_name IS NOT NULL),
 g AS (SELECT normalized, raw_value, count(*) AS rows, count(DISTINCT gid) AS tasks FROM n WHERE normalized <> '' GROUP BY 1, 2)
 SELECT * FROM g WHERE normalized IN (SELECT normalized FROM g GROUP BY 1 HAVING count(*) >= 2)"""
+
+
+def _profile(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for col, text in columns:
+        c = f'"{col}"'
+        if text:
+            extra = (
+                f"count(*) FILTER (WHERE {c} = '') AS empty, "
+                f"count(*) FILTER (WHERE {c} <> '' AND trim({c}, ' ') = '') AS blank, "
+                f"count(*) FILTER (WHERE trim({c}, ' ') <> '' AND trim({c}, ' ') <> {c}) AS padded, "
+                f"CAST(min(length({c})) AS INTEGER) AS min_length, CAST(max(length({c})) AS INTEGER) AS max_length"
+            )
+        else:
+            extra = "CAST(NULL AS BIGINT) AS empty, CAST(NULL AS BIGINT) AS blank, CAST(NULL AS BIGINT) AS padded, CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"count(DISTINCT {c}) AS distinct_values, {extra} FROM {table}"
+        )
+    return _union(parts)
+
+
+def _columns(table: str) -> list[tuple[str, bool]]:
+    return [(f.name, isinstance(f.dataType, T.StringType)) for f in SCHEMAS[table].fields]
+
+
+COLUMN_PROFILE_SQL = _union([_profile(t, _columns(t)) for t in _ALL])
+
+SNAPSHOT_CONFLICTS_SQL = _union([
+    f"""SELECT '{t}' AS source_table, gid, modified_at,
+  count(DISTINCT row({", ".join(c for c, _ in _columns(t) if c != "synced_at")})) AS versions, count(*) AS rows,
+  min(synced_at) AS first_synced, max(synced_at) AS last_synced
+FROM {t} GROUP BY 2, 3
+HAVING count(DISTINCT row({", ".join(c for c, _ in _columns(t) if c != "synced_at")})) >= 2"""
+    for t in _TABLES.values()
+])

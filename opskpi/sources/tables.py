@@ -46,9 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("completed_at", _TS), ("modified_at", _TS), ("synced_at", _TS), ("notes", _S),
     ]),
     "qa_tasks": _schema([
-        ("gid", _S), ("task_name", _S), ("assigne_name", _S), ("section_name", _S),
-        ("completed", _B), ("reason_pause", _S), ("reason_lost", _S), ("created_at", _TS),
-        ("completed_at", _TS), ("modified_at", _TS), ("synced_at", _TS), ("notes", _S),
+        ("gid", _S), ("task_name", _S), ("assigne_name", _S), ("reason_pause", _S), ("reason_lost", _S),
+        ("section_name", _S), ("completed", _B), ("created_at", _TS), ("completed_at", _TS),
+        ("modified_at", _TS), ("synced_at", _TS),
     ]),
     "deal_tasks": _schema([
         ("gid", _S), ("task_name", _S), ("assigne_name", _S), ("section_name", _S),
