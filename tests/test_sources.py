@@ -2,10 +2,11 @@
 JDBC extract, validated ingest, load merging and history runs."""
 
 import datetime as dt
-from collections import Counter
 import json
 import os
 import uuid
+from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from opskpi.operators.snapshots import current_state
 from opskpi.plans import history as H
 from opskpi.plans import jobs as J
 from opskpi.plans import merge as M
+from opskpi.plans import scorecards as S
 from opskpi.sources.jdbc import extract_table, range_predicates
 from opskpi.sources.preview import json_records, preview
 from opskpi.sources.tables import SCHEMAS, scan_table
@@ -108,3 +110,44 @@ def test_history_rerun_replaces_rows(spark, data_dir, tmp_path):
     rerun = H.run_scorecard_history(spark, tables, roster, out, dates[:1], rerun=True).collect()
     assert sorted(first) == sorted(rerun)
     assert len({(r.report, r.as_of) for r in first}) == len(first) == 8
+
+
+def _as_json_value(v):
+    if isinstance(v, Decimal):
+        return float(v)
+    return v
+
+
+def test_json_export_round_trips_the_scorecards(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    out = J.scorecard_json_export_job(spark, folder, str(tmp_path / "export"))
+    payloads = {r.report: json.loads(r.payload) for r in out.collect()}
+    cards = {
+        "menus": J.menu_scorecard_job(spark, folder),
+        "installations": J.installation_scorecard_job(spark, folder),
+        "qa": J.qa_scorecard_job(spark, folder),
+        "deals": J.deal_scorecard_job(spark, folder),
+    }
+    for report, df in cards.items():
+        rows = df.collect()
+        if not rows:
+            assert report not in payloads
+            continue
+        want = {k: _as_json_value(v) for k, v in rows[0].asDict().items()}
+        assert list(payloads[report]) == df.columns
+        assert payloads[report] == want
+    lines = spark.read.text(str(tmp_path / "export" / "json")).count()
+    assert lines == len(payloads)
+
+
+def test_history_payload_equals_scorecard_as_of_that_date(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    as_of = T(2025, 9, 1, 3)
+    tables = {t: scan_table(spark, folder, t) for t in ("fulfillment_tasks", "installation_tasks", "qa_tasks", "deal_tasks")}
+    roster = scan_table(spark, folder, "staff_roster")
+    hist = H.run_scorecard_history(spark, tables, roster, str(tmp_path / "h"), [as_of]).collect()
+    got = {r.report: json.loads(r.payload) for r in hist}
+    cut = {t: df.where(F.col("synced_at") <= F.lit("2025-09-01 03:00:00").cast("timestamp_ntz")) for t, df in tables.items()}
+    qa = S.qa_scorecard(cut["qa_tasks"], roster, 2025, as_of).first().asDict()
+    assert got["qa"] == {k: _as_json_value(v) for k, v in qa.items()}
+    assert all(r.as_of == as_of for r in hist)
