@@ -404,3 +404,11 @@ def throughput_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_stage_totals_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     return S.monthly_stage_totals(_tasks(spark, tables_dir, "qa"), _tasks(spark, tables_dir, "deals"), year)
+
+
+def rolling_28_day_throughput_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    return S.rolling_28_day_throughput(_workflow_tables(spark, tables_dir), year)
+
+
+def week_over_week_change_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    return S.week_over_week_change(_workflow_tables(spark, tables_dir), year)

@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.functions import (
@@ -564,3 +564,42 @@ def monthly_stage_totals(qa: DataFrame, deals: DataFrame, year: int = 2025) -> D
             counted.select(F.lit(wf.name).alias("workflow"), F.col("kd").alias("month"), F.col("kind").alias("measure"), F.col("total").alias("tasks"))
         )
     return frames[0].unionByName(frames[1])
+
+
+def rolling_28_day_throughput(tables: dict[str, DataFrame], year: int = 2025) -> DataFrame:
+    """Daily finished work of each workflow (counted as its scorecard counts
+    it) and the sum over that day and the 27 days before, for every calendar
+    day from the workflow's first to its last day with work (idle days 0).
+
+    The calendar of each workflow comes from expanding its first-to-last
+    day range; the window runs over that calendar, one row per day."""
+    daily = workflow_throughput(tables, year).where(F.col("grain") == "day").select(
+        "workflow", F.col("bucket_start").alias("day"), "total"
+    )
+    spans = daily.groupBy("workflow").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = spans.select("workflow", F.explode(F.sequence("lo", "hi")).alias("day"))
+    filled = calendar.join(daily, ["workflow", "day"], "left").select(
+        "workflow", "day", F.coalesce("total", F.lit(0)).cast("long").alias("daily_total")
+    )
+    day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("workflow").orderBy(day_number).rangeBetween(-27, 0)
+    return filled.withColumn("rolling_28", F.sum("daily_total").over(w).cast("long"))
+
+
+def week_over_week_change(tables: dict[str, DataFrame], year: int = 2025) -> DataFrame:
+    """Weekly finished work of each workflow against the week before
+    (0 when that week had none); ``pct_change`` is NULL when it had none."""
+    weekly = workflow_throughput(tables, year).where(F.col("grain") == "week").select(
+        "workflow", F.col("bucket_start").alias("week"), "total"
+    )
+    prev = weekly.select("workflow", F.date_add("week", 7).alias("week"), F.col("total").alias("prev_total"))
+    both = weekly.join(prev, ["workflow", "week"], "left").withColumn("prev_total", F.coalesce("prev_total", F.lit(0)).cast("long"))
+    change = F.col("total") - F.col("prev_total")
+    return both.select(
+        "workflow",
+        "week",
+        "total",
+        "prev_total",
+        change.alias("change"),
+        F.when(F.col("prev_total") != 0, change / F.col("prev_total")).alias("pct_change"),
+    )

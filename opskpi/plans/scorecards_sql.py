@@ -263,3 +263,16 @@ SELECT 'deals', CAST(date_trunc('month', day) AS DATE), m.measure, count(DISTINC
 FROM ({DEAL_BASE}) b JOIN (VALUES ('done', 'Done'), ('in_progress', 'Unassigned'), ('in_progress', 'Loading Page'),
                                   ('in_progress', 'In Progress'), ('paused', 'Paused')) m(measure, stage) ON b.section_name = m.stage
 GROUP BY 1, 2, 3"""
+
+ROLLING_28_DAY_THROUGHPUT_SQL = f"""WITH d AS (SELECT workflow, bucket_start AS day, total FROM ({WORKFLOW_THROUGHPUT_SQL}) WHERE grain = 'day'),
+s AS (SELECT workflow, min(day) AS lo, max(day) AS hi FROM d GROUP BY 1),
+c AS (SELECT s.workflow, CAST(g.day AS DATE) AS day FROM s, LATERAL generate_series(s.lo, s.hi, INTERVAL 1 DAY) g(day))
+SELECT c.workflow, c.day, COALESCE(d.total, 0) AS daily_total,
+  (SELECT COALESCE(sum(d2.total), 0) FROM d d2 WHERE d2.workflow = c.workflow
+     AND d2.day BETWEEN c.day - INTERVAL 27 DAY AND c.day) AS rolling_28
+FROM c LEFT JOIN d ON d.workflow = c.workflow AND d.day = c.day"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = f"""WITH w AS (SELECT workflow, bucket_start AS week, total FROM ({WORKFLOW_THROUGHPUT_SQL}) WHERE grain = 'week')
+SELECT a.workflow, a.week, a.total, COALESCE(b.total, 0) AS prev_total, a.total - COALESCE(b.total, 0) AS change,
+  CASE WHEN COALESCE(b.total, 0) <> 0 THEN (a.total - b.total) / b.total END AS pct_change
+FROM w a LEFT JOIN w b ON b.workflow = a.workflow AND b.week = a.week - INTERVAL 7 DAY"""
