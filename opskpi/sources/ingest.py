@@ -9,6 +9,7 @@ every row read lands in exactly one of them. Output folders must be new.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,17 +59,16 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
     ``out_dir/report``; returns the kept rows' common columns with
     ``source_table`` (the rows just written, without listing the written
     partitions again)."""
-    kept_frames, bad_frames, tallies = [], [], []
-    for table in TASK_TABLES:
+    def load(table: str):
         df = scan_declared(spark, tables_dir, table)
         valid, bad = split_valid(df, task_reject_reason())
         (valid.withColumn("sync_date", local_date("synced_at"))
          .write.partitionBy("sync_date").parquet(os.path.join(out_dir, table)))
-        bad_frames.append(
-            bad.select(F.lit(table).alias("source_table"), "reason", *[F.col(c).cast("string").alias(c) for c in COMMON])
+        quarantined = bad.select(
+            F.lit(table).alias("source_table"), "reason", *[F.col(c).cast("string").alias(c) for c in COMMON]
         )
-        kept_frames.append(valid.select(F.lit(table).alias("source_table"), *COMMON))
-        tallies.append(
+        kept = valid.select(F.lit(table).alias("source_table"), *COMMON)
+        tally = (
             df.select(F.lit(table).alias("source_table"), task_reject_reason().isNull().alias("_ok"))
             .groupBy("source_table")
             .agg(
@@ -77,6 +77,14 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
                 F.count_if(~F.col("_ok")).alias("quarantined"),
             )
         )
+        return kept, quarantined, tally
+
+    # The tables are independent: their writes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(TASK_TABLES)) as pool:
+        loaded = list(pool.map(load, TASK_TABLES))
+    kept_frames = [k for k, _, _ in loaded]
+    bad_frames = [b for _, b, _ in loaded]
+    tallies = [t for _, _, t in loaded]
     reduce(lambda a, b: a.unionByName(b), bad_frames).write.parquet(os.path.join(out_dir, "quarantine"))
     reduce(lambda a, b: a.unionByName(b), tallies).write.parquet(os.path.join(out_dir, "report"))
     return reduce(lambda a, b: a.unionByName(b), kept_frames)
