@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opskpi.functions import hours_between, norm_key, to_micros
+from opskpi.functions import hours_between, norm_key
 from opskpi.operators.ordering import next_rows, number_sorted
 
-_LAST = 2**62
 
 
 # Common columns that settle ties between different versions of one
@@ -33,13 +32,21 @@ TIE_BREAK = ["completed_at", "created_at", "completed", "assigne_name", "task_na
 ORDER_COLUMNS = ["gid", "modified_at", "synced_at", "section_name"]
 
 
+def _latest_first(col: str) -> list[Column]:
+    """Ordering fields under which later values of a ``timestamp_ntz``
+    column come first and NULLs last: the distance to a far-future instant
+    is a zone-free, orderable day-time interval."""
+    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    return [F.col(col).isNull().alias(f"{col}_null"), (far - F.col(col)).alias(f"{col}_back")]
+
+
 def latest_first_key(extra: list[str] | None = None) -> Column:
     """Ordering key whose minimum is the current snapshot; remaining ties
     go to the smallest values of the tie-break columns, then of ``extra``
     (NULLs first)."""
     return F.struct(
-        F.coalesce(-to_micros("modified_at"), F.lit(_LAST)).alias("m"),
-        F.coalesce(-to_micros("synced_at"), F.lit(_LAST)).alias("s"),
+        *_latest_first("modified_at"),
+        *_latest_first("synced_at"),
         F.col("section_name").isNull().alias("n"),
         F.col("section_name").alias("x"),
         *[F.col(c).alias(f"t{i}") for i, c in enumerate(TIE_BREAK + (extra or []))],
