@@ -34,9 +34,18 @@ def exact_quantiles(
         F.min("_pos").alias("_s"),
         *[f(F.col("_v")).alias(name) for name, f in (aggs or {}).items()],
     )
-    out = stats
-    for name, p in probs.items():
-        target = stats.select(*keys, (F.col("_s") + F.ceil(F.lit(p) * F.col("_n")).cast("long") - 1).alias("_pos"))
-        picked = target.join(numbered.select("_pos", F.col("_v").alias(name)), "_pos").drop("_pos")
-        out = out.join(picked, keys, "left")
-    return out.drop("_n", "_s")
+    # Every requested rank of every group is one target position; a single
+    # equi-join on the position picks them all.
+    targets = stats.select(
+        *keys,
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(name).alias("q"), (F.col("_s") + F.ceil(F.lit(p) * F.col("_n")).cast("long") - 1).alias("_pos"))
+                for name, p in probs.items()
+            ])
+        ).alias("t"),
+    ).select(*keys, "t.q", "t._pos")
+    picked = targets.join(numbered.select("_pos", "_v"), "_pos").groupBy(*keys).agg(
+        *[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in probs]
+    )
+    return stats.join(picked, keys, "left").drop("_n", "_s")
