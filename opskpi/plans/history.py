@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from opskpi.functions import ts_literal
 from opskpi.plans.scorecards import SCORECARDS, WORKFLOWS
 from opskpi.sources.preview import json_records
-from opskpi.sources.storage import complete_children, path_exists, unique_name
+from opskpi.sources.storage import child_dirs, complete_children, unique_name
 
 
 
@@ -44,32 +44,18 @@ def monthly_run_dates(first: dt.date, last: dt.date, hour: int = 3) -> list[dt.d
     return out
 
 
-def _run_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
-    """Newest complete attempt folder of each run date."""
-    latest = {}
-    for name in complete_children_deep(spark, history_dir):
-        date, attempt = name
-        latest[date] = os.path.join(history_dir, f"run_date={date}", attempt)
-    return latest
+HISTORY_COLUMNS = "report string, as_of timestamp_ntz, payload string"
 
 
-def complete_children_deep(spark: SparkSession, history_dir: str) -> list[tuple[str, str]]:
-    out = []
-    for part in _dirs(spark, history_dir):
+def _run_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
+    """Newest complete attempt folder of each run date (a short list)."""
+    latest = {}
+    for part in child_dirs(spark, history_dir):
         if part.startswith("run_date="):
-            date = part.split("=", 1)[1]
-            for attempt in complete_children(spark, os.path.join(history_dir, part)):
-                out.append((date, attempt))
-    return sorted(out)
-
-
-def _dirs(spark: SparkSession, parent: str) -> list[str]:
-    if not path_exists(spark, parent):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(parent)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+            attempts = complete_children(spark, os.path.join(history_dir, part))
+            if attempts:
+                latest[part.split("=", 1)[1]] = os.path.join(history_dir, part, attempts[-1])
+    return latest
 
 
 def written_run_dates(spark: SparkSession, history_dir: str) -> set[str]:
@@ -82,8 +68,8 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     attempt. Older attempts stay on storage but are not part of the table."""
     folders = _run_folders(spark, history_dir)
     if not folders:
-        return spark.createDataFrame([], "report string, as_of timestamp_ntz, payload string")
-    return spark.read.schema("report string, as_of timestamp_ntz, payload string").parquet(*folders.values())
+        return spark.createDataFrame([], HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_COLUMNS).parquet(*folders.values())
 
 
 def run_scorecard_history(

@@ -51,6 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def child_dirs(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the sub-folders of ``parent``, sorted; empty when missing."""
+    if not path_exists(spark, parent):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+
 def complete_children(spark: SparkSession, parent: str) -> list[str]:
     """Names of the sub-folders of ``parent`` whose write committed (they
     hold a ``_SUCCESS`` marker), sorted; empty when ``parent`` is missing."""
