@@ -76,3 +76,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables):
         assert cards(tables) == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_current_state_reports_do_not_depend_on_session_time_zone(spark, data_dir):
+    from opskpi.plans import jobs as J
+
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ("assignee_monthly_output", "cycle_time_by_month", "backlog_aging", "time_in_stage")
+    base = {n: sorted(map(tuple, getattr(J, n + "_job")(spark, folder).collect()), key=repr) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert sorted(map(tuple, getattr(J, n + "_job")(spark, folder).collect()), key=repr) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -204,3 +204,19 @@ def test_event_time_per_workflow(spark):
 def test_old_backlog_counts(spark):
     i = installs(spark, [{"section_name": "Pending", "created_at": T(2019, 5, 1), "completed": False}])
     assert one(S.installation_backlog(i)).total_in_progress == 1
+
+
+def test_name_ties_go_to_the_smallest_name(spark):
+    m = menu(spark, [{"completed_at": T(2025, 3, 1, 12), "assigne_name": n} for n in ("bea", "Ana", "ana")])
+    assert tuple(one(S.top_assignee(m, S.MENUS))) == ("Ana", 1)
+    q = qa(spark, [
+        {"created_at": T(2025, 3, 1), "section_name": "Paused", "reason_pause": r, "gid": str(5000000000000000 + k)}
+        for k, r in enumerate(["Waiting", " Photos", "Photos "])
+    ])
+    assert tuple(one(S.top_pause_reason(q))) == ("Photos", 2)
+
+
+def test_period_with_the_live_clock(spark):
+    q = qa(spark, [{"created_at": T(2025, 2, 1, 12)}])
+    period = one(S.qa_scorecard(q, empty(spark, "staff_roster"), as_of=None)).period
+    assert period.startswith("Feb 2025 - ") and len(period) == len("Feb 2025 - 01 Jan 2027")
