@@ -48,4 +48,7 @@ def exact_quantiles(
     picked = targets.join(numbered.select("_pos", "_v"), "_pos").groupBy(*keys).agg(
         *[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in probs]
     )
-    return stats.join(picked, keys, "left").drop("_n", "_s")
+    # Group keys may be NULL (a group of its own): join them null-safely.
+    s, p = stats.alias("s"), picked.alias("p")
+    on = [F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
+    return s.join(p, on, "left").select("s.*", *[F.col(f"p.{name}") for name in probs]).drop("_n", "_s")

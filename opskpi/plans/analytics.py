@@ -123,8 +123,8 @@ def assignee_monthly_leaderboard(output: DataFrame, k: int = 3) -> DataFrame:
 
 
 def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
-    """``workflow, month, hours`` of every finished task with a valid
-    creation time (creation to completion, fractional hours)."""
+    """``workflow, month, assignee, hours`` of every finished task with a
+    valid creation time (creation to completion, fractional hours)."""
     frames = []
     for wf in SCORECARD_WORKFLOWS:
         done = finished_rows(_current(tables, wf, ["created_at", "completed_at"]), wf)
@@ -133,6 +133,7 @@ def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
             valid.select(
                 F.lit(wf).alias("workflow"),
                 "month",
+                clean_name("assigne_name").alias("assignee"),
                 ((to_micros("completed_at") - to_micros("created_at")) / F.lit(3_600_000_000.0)).alias("hours"),
             )
         )
@@ -156,6 +157,20 @@ def cycle_time_by_month(tables: dict[str, DataFrame]) -> DataFrame:
     return q.select("workflow", "month", "tasks", "mean_hours", "median_hours", "p90_hours", "max_hours")
 
 
+def assignee_cycle_time(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per workflow and assignee (trimmed; NULL or empty is a group of its
+    own): finished tasks, mean, exact median and 90th percentile (value at
+    rank ceil(p*n)) of creation-to-completion hours, all months together."""
+    q = exact_quantiles(
+        cycle_hours(tables),
+        ["workflow", "assignee"],
+        "hours",
+        {"median_hours": 0.5, "p90_hours": 0.9},
+        {"tasks": F.count, "mean_hours": F.avg},
+    )
+    return q.select("workflow", "assignee", "tasks", "mean_hours", "median_hours", "p90_hours")
+
+
 def current_stage_distribution(tables: dict[str, DataFrame]) -> DataFrame:
     """Tasks per current normalised stage of every task table, with shares."""
     frames = []

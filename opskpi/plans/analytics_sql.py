@@ -65,7 +65,8 @@ SELECT * FROM (
   FROM o) WHERE rank <= 3"""
 
 _CYCLE = _union([
-    f"""SELECT '{w}' AS workflow, {_month('completed_at')} AS month, {_HOURS} AS hours FROM {_cur(_TABLES[w])}
+    f"""SELECT '{w}' AS workflow, {_month('completed_at')} AS month, NULLIF(trim(assigne_name, ' '), '') AS assignee,
+  {_HOURS} AS hours FROM {_cur(_TABLES[w])}
 WHERE {_STAGE} = '{_FINISHED[w]}' AND completed_at IS NOT NULL AND created_at IS NOT NULL AND completed_at >= created_at"""
     for w in _SCORECARD
 ])
@@ -78,6 +79,14 @@ SELECT workflow, month, count(*) AS tasks, avg(hours) AS mean_hours,
   max(hours) AS max_hours
 FROM r GROUP BY 1, 2"""
 
+ASSIGNEE_CYCLE_TIME_SQL = f"""WITH h AS ({_CYCLE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY workflow, assignee ORDER BY hours) AS rn,
+             count(*) OVER (PARTITION BY workflow, assignee) AS n FROM h)
+SELECT workflow, assignee, count(*) AS tasks, avg(hours) AS mean_hours,
+  max(hours) FILTER (WHERE rn = CAST(ceil(0.5 * n) AS BIGINT)) AS median_hours,
+  max(hours) FILTER (WHERE rn = CAST(ceil(0.9 * n) AS BIGINT)) AS p90_hours
+FROM r GROUP BY 1, 2"""
+
 CURRENT_STAGE_DISTRIBUTION_SQL = _union([
     f"""SELECT '{t}' AS source_table, {_STAGE} AS stage, count(DISTINCT gid) AS tasks,
   count(DISTINCT gid) / (SELECT count(DISTINCT gid) FROM {t}) AS share FROM {_cur(t)} GROUP BY 2"""

@@ -412,3 +412,7 @@ def rolling_28_day_throughput_job(spark: SparkSession, tables_dir: str, year: in
 
 def week_over_week_change_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     return S.week_over_week_change(_workflow_tables(spark, tables_dir), year)
+
+
+def assignee_cycle_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.assignee_cycle_time(_all_tables(spark, tables_dir))

@@ -13,14 +13,14 @@ from opskpi.operators.quantiles import exact_quantiles
 def test_quantiles_of_a_dominant_group(spark):
     rng = random.Random(7)
     rows = [("hot", rng.random() * 100) for _ in range(5000)] + [("cold", float(v)) for v in (3, 1, 2)]
-    rows += [("hot", None)]
+    rows += [("hot", None), (None, 5.0), (None, 7.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(13)
     spark.conf.set("spark.sql.shuffle.partitions", "11")
     try:
         got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, {"n": F.count}).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    for g in ("hot", "cold"):
+    for g in ("hot", "cold", None):
         values = sorted(v for k, v in rows if k == g and v is not None)
         n = len(values)
         assert got[g].n == n
