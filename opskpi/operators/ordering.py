@@ -49,4 +49,4 @@ def next_rows(numbered: DataFrame, key: str, cols: list[str]) -> DataFrame:
     succ = numbered.select(
         (F.col("_pos") - 1).alias("_pos"), F.col(key).alias("_next_key"), *[F.col(c).alias(f"next_{c}") for c in cols]
     )
-    return numbered.join(succ, "_pos").where(F.col(key) == F.col("_next_key")).drop("_next_key")
+    return numbered.join(succ, "_pos").where(F.col(key).eqNullSafe(F.col("_next_key"))).drop("_next_key")
