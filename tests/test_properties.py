@@ -90,3 +90,17 @@ def test_current_state_reports_do_not_depend_on_session_time_zone(spark, data_di
             assert sorted(map(tuple, getattr(J, n + "_job")(spark, folder).collect()), key=repr) == base[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_single_scan_deal_timeline_equals_two_branch_union(tables):
+    from collections import Counter
+
+    from opskpi.functions import ascii_trim, in_year
+    from opskpi.operators.calendar import DEAL_OPEN_STAGES, deal_timeline, with_buckets
+
+    deals = tables["deal_tasks"]
+    done = deals.where((F.col("section_name") == "Done") & F.col("completed_at").isNotNull() & in_year("completed_at", 2025))
+    open_ = deals.where(F.col("section_name").isin(DEAL_OPEN_STAGES) & F.col("created_at").isNotNull() & in_year("created_at", 2025))
+    cols = [F.col("gid"), ascii_trim("assigne_name").alias("assigne_name"), ascii_trim("section_name").alias("section_name"), "completed", "day", "week", "month"]
+    branches = with_buckets(done, F.col("completed_at")).select(*cols).unionByName(with_buckets(open_, F.col("created_at")).select(*cols))
+    assert Counter(map(tuple, deal_timeline(deals).collect())) == Counter(map(tuple, branches.collect()))
