@@ -105,21 +105,12 @@ def assignee_monthly_output(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def assignee_monthly_leaderboard(output: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` assignees per workflow and month with ties kept.
-
-    The window runs over the already aggregated per-assignee counts, so each
-    partition holds one month's assignees, not its tasks."""
+    """Top ``k`` assignees per workflow and month with ties kept: rank is
+    1 + the assignees of that month with strictly more finished tasks, share
+    is of the month's finished tasks with a named assignee."""
     named = output.where(F.col("assignee").isNotNull())
-    w = Window.partitionBy("workflow", "month")
-    ranked = named.select(
-        "workflow",
-        "month",
-        "assignee",
-        F.rank().over(w.orderBy(F.desc("finished_tasks"))).alias("rank"),
-        "finished_tasks",
-        (F.col("finished_tasks") / F.sum("finished_tasks").over(w)).alias("share"),
-    )
-    return ranked.where(F.col("rank") <= k)
+    ranked = with_share_and_rank(named, ["workflow", "month"], "finished_tasks")
+    return ranked.where(F.col("rank") <= k).select("workflow", "month", "assignee", "rank", "finished_tasks", "share")
 
 
 def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
@@ -226,19 +217,20 @@ def reason_ranking(tables: dict[str, DataFrame]) -> DataFrame:
     return with_share_and_rank(counts, "kind", "tasks")
 
 
-def with_share_and_rank(counts: DataFrame, group: str, measure: str) -> DataFrame:
+def with_share_and_rank(counts: DataFrame, group: str | list[str], measure: str) -> DataFrame:
     """Add ``share`` (of the group's total) and ``rank`` (1 + entries of the
     group with a strictly larger measure) without a window over the entries:
     a group may hold any number of free-text values. Totals come from a
     per-group aggregate; ranks from how many entries share each measure
     value, summed over larger values (one row per distinct measure value)."""
-    totals = counts.groupBy(group).agg(F.sum(measure).alias("_total"))
-    levels = counts.groupBy(group, measure).agg(F.count(F.lit(1)).alias("_k"))
-    above = Window.partitionBy(group).orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = levels.select(group, measure, (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    keys = [group] if isinstance(group, str) else list(group)
+    totals = counts.groupBy(*keys).agg(F.sum(measure).alias("_total"))
+    levels = counts.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_k"))
+    above = Window.partitionBy(*keys).orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(*keys, measure, (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
     return (
-        counts.join(totals, group)
-        .join(ranks, [group, measure])
+        counts.join(totals, keys)
+        .join(ranks, [*keys, measure])
         .select(*counts.columns, (F.col(measure) / F.col("_total")).alias("share"), "rank")
     )
 
