@@ -11,11 +11,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.plans import scorecards as S
-from opskpi.plans.analytics import assignee_monthly_output, cycle_hours
+from opskpi.plans.analytics import assignee_monthly_output, cycle_hours, with_share
 from opskpi.operators.tally import tally
 
 APPROX_RSD = 0.01
@@ -55,6 +55,5 @@ def heavy_assignees(tables: dict[str, DataFrame], threshold: float = 0.05) -> Da
         .groupBy("workflow", "assignee")
         .agg(F.sum("finished_tasks").cast("long").alias("approx_tasks"))
     )
-    # The window runs over one row per assignee, not over tasks.
-    shared = per.withColumn("_total", F.sum("approx_tasks").over(Window.partitionBy("workflow")))
-    return shared.where(F.col("approx_tasks") >= F.lit(threshold) * F.col("_total")).select("workflow", "assignee", "approx_tasks")
+    shared = with_share(per, "workflow", "approx_tasks", "_share")
+    return shared.where(F.col("_share") >= F.lit(threshold)).select("workflow", "assignee", "approx_tasks")

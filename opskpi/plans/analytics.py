@@ -169,9 +169,7 @@ def current_stage_distribution(tables: dict[str, DataFrame]) -> DataFrame:
         cur = current_of(tables[table])
         counts = cur.groupBy(stage().alias("stage")).agg(F.count("gid").alias("tasks"))
         frames.append(counts.select(F.lit(table).alias("source_table"), "stage", "tasks"))
-    out = union_all(frames)
-    # Shares over the small per-stage summary.
-    return out.withColumn("share", F.col("tasks") / F.sum("tasks").over(Window.partitionBy("source_table")))
+    return with_share(union_all(frames), "source_table", "tasks")
 
 
 AGE_BUCKETS = [(7, "0-7"), (30, "8-30"), (90, "31-90"), (365, "91-365")]
@@ -217,6 +215,14 @@ def reason_ranking(tables: dict[str, DataFrame]) -> DataFrame:
     return with_share_and_rank(counts, "kind", "tasks")
 
 
+def with_share(counts: DataFrame, group: str | list[str], measure: str, name: str = "share") -> DataFrame:
+    """Add ``measure`` divided by its group's total, the total coming from a
+    per-group aggregate joined back (no window over the entries)."""
+    keys = [group] if isinstance(group, str) else list(group)
+    totals = counts.groupBy(*keys).agg(F.sum(measure).alias("_total"))
+    return counts.join(totals, keys).select(*counts.columns, (F.col(measure) / F.col("_total")).alias(name))
+
+
 def with_share_and_rank(counts: DataFrame, group: str | list[str], measure: str) -> DataFrame:
     """Add ``share`` (of the group's total) and ``rank`` (1 + entries of the
     group with a strictly larger measure) without a window over the entries:
@@ -239,7 +245,7 @@ def installs_by_country_month(installations: DataFrame) -> DataFrame:
     cur = current_of(installations, "country", "completed_at")
     done = finished_rows(cur, "installations")
     counts = done.groupBy(clean_upper("country").alias("country"), "month").agg(F.count("gid").alias("installations"))
-    return counts.withColumn("share_of_month", F.col("installations") / F.sum("installations").over(Window.partitionBy("month")))
+    return with_share(counts, "month", "installations", "share_of_month")
 
 
 def churn_by_reason_month(churned: DataFrame) -> DataFrame:
@@ -265,7 +271,7 @@ def menu_type_mix_monthly(fulfillment: DataFrame) -> DataFrame:
     cur = current_of(fulfillment, "type_menu", "completed_at")
     done = finished_rows(cur, "menus")
     counts = done.groupBy("month", clean_lower("type_menu").alias("menu_type")).agg(F.count("gid").alias("tasks"))
-    return counts.withColumn("share", F.col("tasks") / F.sum("tasks").over(Window.partitionBy("month")))
+    return with_share(counts, "month", "tasks")
 
 
 def denial_rate_by_country_month(installations: DataFrame) -> DataFrame:
