@@ -1,2 +1,3 @@
 """DataFrame operators: single-pass KPI tallies, calendars, roster measures,
-current task state, data-quality profiles and approximate aggregates."""
+current task state, global row positions and exact quantiles, and
+data-quality profiles."""

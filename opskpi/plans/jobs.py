@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opskpi.functions import DEFAULT_AS_OF, ts_literal
-from opskpi.operators import approx as AP
 from opskpi.operators import calendar as C
 from opskpi.operators import quality as Q
 from opskpi.operators import roster as R
 from opskpi.operators import snapshots as SN
 from opskpi.plans import analytics as A
+from opskpi.plans import approx as AP
 from opskpi.plans import forecast as FC
 from opskpi.plans import history as H
 from opskpi.plans import merge as M

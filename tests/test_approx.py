@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from opskpi.operators import approx as AP
 from opskpi.plans import analytics as A
+from opskpi.plans import approx as AP
 from opskpi.plans import forecast as FC
 from opskpi.plans import scorecards as S
 from opskpi.sources.tables import TASK_TABLES, scan_table
