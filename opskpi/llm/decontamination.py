@@ -13,11 +13,10 @@ All work is done by built-in SQL functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opskpi.llm.spans import bound
 from opskpi.llm.storage import broadcast_if_small, without, written
 
 SPAN = 13
@@ -34,12 +33,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row: a lambda's argument
-    is never inlined into the places that read it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def grams(word_list: Column, size: int, salt: int = 0) -> Column:
     """Hashes of all runs of ``size`` consecutive words, by position."""
     last = F.size(word_list) - size + 1

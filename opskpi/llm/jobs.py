@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opskpi.llm import decontamination, exact_duplicates, near_duplicates, packing, toxicity
+from opskpi.llm import (
+    boilerplate,
+    decontamination,
+    exact_duplicates,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from opskpi.sources.tables import scan_table
 
 
@@ -64,3 +74,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """``docs`` without the toxic ones."""
     found = toxicity.scored(docs, _toxicity_model(spark, docs, tables_dir))
     return found.where("toxicity < 0.5").select(docs.columns)
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.report(personal_data.personal_data(scan_table(spark, tables_dir, "documents")))
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.report(secret_scan.secrets(scan_table(spark, tables_dir, "documents")))
+
+
+def boilerplate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten sources or more repeat."""
+    return boilerplate.without_boilerplate(scan_table(spark, tables_dir, "documents"))
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document; the model learns from the documents
+    labelled as good that are not held out."""
+    good = scan_table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~held_out())
+    return quality.quality(scan_table(spark, tables_dir, "documents"), good)

@@ -8,8 +8,8 @@ groups are joined on prefix shingles:
 
 1. A fixed-size table of counters over all texts says which shingles are
    common. It only shapes the order, so its collisions cost speed, not results.
-2. Every text is reduced to its size, prefix, group and a 256-bit parity
-   sketch; equal sets become one class.
+2. Every text is reduced to its size, prefix, group and a parity
+   sketch of 1024 bits; equal sets become one class.
 3. Of the groups that share a prefix shingle each is paired with the first
    and last one, which is linear in the rows, and the pairs are verified on
    the whole sets.
@@ -40,6 +40,10 @@ COUNTERS = 1 << 20
 SLICES = 64
 #: Counters are added up in two steps, of at most this many partial tables in the first.
 FAN_IN = 64
+#: Longs of a parity sketch.
+SKETCH = 16
+#: More 32-bit hashes than this don't collide within two texts.
+COLLISIONS = 4
 
 
 def _counted(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -105,17 +109,20 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks, s
             prefix = s[order[: n - -(-percent * n // 100) + 1]] if n else s
             a, b = int(mix(s).sum()), int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum())
             group = int(mix(mix(prefix) + np.uint64(n)).sum())
-            bits = np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            bits = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
             sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
-            rows.append((n, *np.array([a, b, group], dtype=np.uint64).view(np.int64), *sketch, prefix.view(np.int64)))
+            rows.append((n, *np.array([a, b, group], dtype=np.uint64).view(np.int64), sketch, prefix.view(np.int64)))
         columns = [batch.column(0), *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))]
         if rows:
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def _hashed(batches: Iterator[pa.RecordBatch], size: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Whole shingle sets, as the numbers that fit the schema."""
+    short = pa.types.is_int32(schema[1].type.value_type)
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(1).to_pylist(), size)]
+        sets = shingle_sets(batch.column(1).to_pylist(), size)
+        sets = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) if short else s.view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, schema[1].type)], schema=schema)
 
 
@@ -141,9 +148,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ranks = spark.sparkContext.broadcast(shingle_ranks(texts.select("text"), size))
     schema = T.StructType([texts.schema["id"]]).add("n", "long").add("h1", "long").add("h2", "long").add("grp", "long")
-    for i in range(4):
-        schema = schema.add(f"s{i}", "long")
-    schema = schema.add("prefix", T.ArrayType(T.LongType()))
+    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("prefix", T.ArrayType(T.LongType()))
     arrow = to_arrow_schema(schema)
     signed = written(
         texts.mapInArrow(lambda b: _signed(b, size, percent, ranks, arrow), schema), "shingle-prefixes"
@@ -151,8 +156,8 @@ def near_duplicates(
 
     sets = written(
         signed.where("n > 0 and id is not null")
-        .groupBy("h1", "h2", "n", "grp", "s0", "s1", "s2", "s3")
-        .agg(F.min("id").alias("cls")),
+        .groupBy("h1", "h2", "n", "grp")
+        .agg(F.min("id").alias("cls"), F.any_value("sketch").alias("sketch")),
         "shingle-classes",
     )
     classes = sets.drop("h1", "h2")
@@ -162,10 +167,11 @@ def near_duplicates(
     mixed = classes.groupBy("grp").agg(F.min("cls").alias("lead"), F.max("cls").alias("end"))
     posts = written(posts.join(shared.where("low < high"), "token").distinct(), "shared-shingles")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose sets reach the threshold."""
+    def compared(pairs: DataFrame, number: T.DataType) -> DataFrame:
+        """Pairs ``(a, b)`` with ``margin``, by which they reach the
+        threshold (negative if they don't); sets are sent as ``number``."""
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-members")
-        hashed = T.StructType([texts.schema["id"]]).add("tokens", T.ArrayType(T.LongType()))
+        hashed = T.StructType([texts.schema["id"]]).add("tokens", T.ArrayType(number))
         arrow_hashed = to_arrow_schema(hashed)
         tokens = texts.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(
             lambda b: _hashed(b, size, arrow_hashed), hashed
@@ -173,15 +179,25 @@ def near_duplicates(
         both = pairs.join(tokens.withColumnsRenamed({"id": "a", "tokens": "x"}), "a").join(
             tokens.withColumnsRenamed({"id": "b", "tokens": "y"}), "b"
         )
-        common = F.size(F.array_intersect("x", "y"))
-        union = F.size("x") + F.size("y") - common
-        return both.where((common > 0) & (100 * common >= percent * union)).select("a", "b")
+        both = both.withColumn("common", F.size(F.array_intersect("x", "y"))).where("common > 0")
+        common = F.col("common")
+        return both.select("a", "b", ((100 + percent) * common - percent * (F.size("x") + F.size("y"))).alias("margin"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets reach the threshold. Hashes of 32 bits settle
+        all but the close cases, at half the traffic; a few may collide, so
+        close cases are counted again with 64 bits."""
+        rough = written(compared(pairs, T.IntegerType()), "compared-pairs")
+        close = F.abs("margin") <= COLLISIONS * (100 + percent)
+        exact = compared(rough.where(close).select("a", "b"), T.LongType())
+        return rough.where(~close).unionAll(exact).where("margin >= 0").select("a", "b").distinct()
 
     def possible(a: str, b: str) -> Column:
         """False only if sizes or sketches show that a pair is too different.
         The sets may differ in ``(100 - p) / (100 + p)`` of both sizes."""
         differ = F.abs(F.col(f"{a}.n") - F.col(f"{b}.n"))
-        odd = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)), F.lit(0))
+        x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+        odd = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH)), F.lit(0))
         return (100 + percent) * F.greatest(differ, odd) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     first = mixed.select("grp", "lead")
