@@ -10,9 +10,9 @@ groups are joined on prefix shingles:
    common. It only shapes the order, so its collisions cost speed, not results.
 2. Every text is reduced to its size, prefix, group and a parity
    sketch of 1024 bits; equal sets become one class.
-3. Of the groups that share a prefix shingle each is paired with the first
-   and last one, which is linear in the rows, and the pairs are verified on
-   the whole sets.
+3. Of the groups that share a prefix shingle each is paired with the most
+   central one, which is linear in the rows, and the pairs are verified on the
+   whole sets.
 4. Where classes with a common prefix shingle are still in different
    components, all of their pairs are considered, members of one group
    included. Pairs that sizes, positions or sketches rule out are dropped in
@@ -42,6 +42,8 @@ SLICES = 64
 FAN_IN = 64
 #: Longs of a parity sketch.
 SKETCH = 16
+#: Group numbers leave room for a position in a long. Groups that collide are treated as one with several classes.
+GROUPS = 1 << 44
 #: More 32-bit hashes than this don't collide within two texts.
 COLLISIONS = 4
 
@@ -108,7 +110,7 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks, s
             order = np.argsort(ranks[(s >> np.uint64(44)).astype(np.int64)], kind="stable")
             prefix = s[order[: n - -(-percent * n // 100) + 1]] if n else s
             a, b = int(mix(s).sum()), int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum())
-            group = int(mix(mix(prefix) + np.uint64(n)).sum())
+            group = int(mix(mix(prefix) + np.uint64(n)).sum()) % GROUPS
             bits = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
             sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
             rows.append((n, *np.array([a, b, group], dtype=np.uint64).view(np.int64), sketch, prefix.view(np.int64)))
@@ -162,10 +164,13 @@ def near_duplicates(
     )
     classes = sets.drop("h1", "h2")
     posts = signed.where("id is not null").select("grp", F.posexplode("prefix").alias("pos", "token"))
-    shared = posts.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    # The text with the fewest rare shingles before a common one is the closest to what its copies share.
+    place = F.col("pos").cast("long") * GROUPS + F.col("grp")
+    shared = posts.groupBy("token").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    shared = shared.select("token", (F.col("first") % GROUPS).alias("centre"))
     # A group of several classes meets itself on any of its shingles.
     mixed = classes.groupBy("grp").agg(F.min("cls").alias("lead"), F.max("cls").alias("end"))
-    posts = written(posts.join(shared.where("low < high"), "token").distinct(), "shared-shingles")
+    posts = written(posts.join(shared, "token").distinct(), "shared-shingles")
 
     def compared(pairs: DataFrame, number: T.DataType) -> DataFrame:
         """Pairs ``(a, b)`` with ``margin``, by which they reach the
@@ -201,7 +206,7 @@ def near_duplicates(
         return (100 + percent) * F.greatest(differ, odd) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     first = mixed.select("grp", "lead")
-    ends = posts.select("grp", F.explode(F.array("low", "high")).alias("other")).where("grp <> other").distinct()
+    ends = posts.select("grp", F.col("centre").alias("other")).where("grp <> other").distinct()
     stars = (
         ends.join(first, "grp")
         .join(first.withColumnsRenamed({"grp": "other", "lead": "to"}), "other")
