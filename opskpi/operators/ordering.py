@@ -38,8 +38,9 @@ def number_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     sizes = ordered.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
     # One row per partition: a running sum over a few hundred rows at most.
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # Its size is bounded by the number of partitions, so it is safe to broadcast.
     starts = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"))
-    return ordered.join(starts, "_p").withColumn("_pos", F.col("_start") + F.col("_i")).drop("_p", "_i", "_start")
+    return ordered.join(F.broadcast(starts), "_p").withColumn("_pos", F.col("_start") + F.col("_i")).drop("_p", "_i", "_start")
 
 
 def next_rows(numbered: DataFrame, key: str, cols: list[str]) -> DataFrame:

@@ -27,8 +27,10 @@ def exact_quantiles(
     """``keys..., aggs..., probs...`` per group: ``aggs`` are ordinary
     aggregates of the value (e.g. mean), ``probs`` the values at rank
     ``ceil(p * n)`` (1-based, ascending). NULL values are ignored."""
-    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    numbered = number_sorted(rows, [*[F.col(k) for k in keys], F.col("_v")])
+    # The task id breaks ties, so that many equal values don't share one partition.
+    ties = [F.col(c).alias("_tie") for c in ("gid",) if c in df.columns]
+    rows = df.select(*keys, F.col(value).alias("_v"), *ties).where(F.col("_v").isNotNull())
+    numbered = number_sorted(rows, [*[F.col(k) for k in keys], F.col("_v"), *[F.col("_tie") for _ in ties]])
     stats = numbered.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_pos").alias("_s"),

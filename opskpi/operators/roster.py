@@ -42,7 +42,9 @@ def is_manager() -> Column:
 EXIT_MEASURES = ("active", "non_active", "voluntary", "dismissal")
 
 
-def exit_measures(scope: Column) -> dict[str, Column]:
+def exit_measures(
+    scope: Column, voluntary: str = VOLUNTARY_PATTERN, dismissal: str = DISMISSAL_PATTERN
+) -> dict[str, Column]:
     """Unaliased ``active, non_active, voluntary, dismissal`` counts within
     ``scope``. NULL statuses count in none; a status naming both exit words
     counts in both."""
@@ -51,8 +53,8 @@ def exit_measures(scope: Column) -> dict[str, Column]:
     return {
         "active": F.count_if(scope & (status == ACTIVE)),
         "non_active": F.count_if(exited),
-        "voluntary": F.count_if(exited & status.ilike(VOLUNTARY_PATTERN)),
-        "dismissal": F.count_if(exited & status.ilike(DISMISSAL_PATTERN)),
+        "voluntary": F.count_if(exited & status.ilike(voluntary)),
+        "dismissal": F.count_if(exited & status.ilike(dismissal)),
     }
 
 

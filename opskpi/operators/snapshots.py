@@ -6,15 +6,14 @@ whole rows. The current row of a task is its row with the greatest
 ``modified_at``; ties go to the greatest ``synced_at``, then the smallest
 ``section_name`` with NULLs last, and what is still tied is an exact repeat.
 
-The current row is chosen with one ``min_by`` aggregate per task over an
-ordering key, not with a window: the aggregate combines map-side, so a task
-with an unusually large number of snapshots never lands whole in one task's
-memory, and the plan is a single hash aggregate keyed by ``gid``.
+The current row is the first in a window over the task's snapshots. Spark
+applies such a limit before the shuffle too, so every scan task sends at most
+one row of a task, however many snapshots it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.functions import hours_between, norm_key
@@ -61,8 +60,14 @@ def current_state(tasks: DataFrame, keys: tuple[str, ...] = ("gid",)) -> DataFra
     columns settle any tie left after those, in name order."""
     cols = [c for c in tasks.columns if c not in keys]
     extra = sorted(c for c in cols if c not in ORDER_COLUMNS and c not in TIE_BREAK)
-    picked = tasks.groupBy(*keys).agg(F.min_by(F.struct(*cols), latest_first_key(extra)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    order = [
+        F.col("modified_at").desc_nulls_last(),
+        F.col("synced_at").desc_nulls_last(),
+        F.col("section_name").asc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in TIE_BREAK + extra],
+    ]
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return tasks.select("*", nth.alias("_nth")).where("_nth = 1").select(*keys, *cols)
 
 
 def _history(tasks: DataFrame) -> DataFrame:

@@ -48,23 +48,28 @@ HISTORY_COLUMNS = "report string, as_of timestamp_ntz, payload string"
 
 
 def _run_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
-    """Newest complete attempt folder of each run date (a short list)."""
+    """Newest complete attempt folder of each run instant (a short list)."""
     latest = {}
     for part in child_dirs(spark, history_dir):
-        if part.startswith("run_date="):
+        if part.startswith("as_of="):
             attempts = complete_children(spark, os.path.join(history_dir, part))
             if attempts:
                 latest[part.split("=", 1)[1]] = os.path.join(history_dir, part, attempts[-1])
     return latest
 
 
-def written_run_dates(spark: SparkSession, history_dir: str) -> set[str]:
-    """Run dates with a complete attempt (a short list)."""
+def instant_key(as_of: dt.datetime) -> str:
+    """Folder key of a run instant, to the microsecond."""
+    return as_of.strftime("%Y%m%dT%H%M%S%f")
+
+
+def written_instants(spark: SparkSession, history_dir: str) -> set[str]:
+    """Keys of the run instants with a complete attempt (a short list)."""
     return set(_run_folders(spark, history_dir))
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The history table: for each run date, the rows of its newest complete
+    """The history table: for each run instant, the rows of its newest complete
     attempt. Older attempts stay on storage but are not part of the table."""
     folders = _run_folders(spark, history_dir)
     if not folders:
@@ -86,18 +91,18 @@ def run_scorecard_history(
 
     For each instant, task rows synced after it are left out (the tables as
     they stood then); the roster is used whole. Each run writes a new
-    attempt folder under ``run_date=<date>``; the table shows only the
-    newest complete attempt of each date, so a rerun replaces that date's
-    rows and never duplicates them. Dates are independent and run as
+    attempt folder under ``as_of=<instant>``; the table shows only the
+    newest complete attempt of each instant, so a rerun replaces that instant's
+    rows and never duplicates them. Instants are independent and run as
     concurrent Spark jobs (``parallel`` at a time); a restarted schedule
-    skips dates that already have a complete attempt, unless ``rerun``."""
-    done = set() if rerun else written_run_dates(spark, history_dir)
-    pending = [d for d in run_dates if d.strftime("%Y-%m-%d") not in done]
+    skips instants that already have a complete attempt, unless ``rerun``."""
+    done = set() if rerun else written_instants(spark, history_dir)
+    pending = [d for d in run_dates if instant_key(d) not in done]
 
     def run(as_of: dt.datetime) -> None:
         cut = {t: df.where(F.col("synced_at") <= ts_literal(as_of)) for t, df in tables.items()}
         payloads = scorecard_payloads(cut, roster, year, as_of)
-        folder = os.path.join(history_dir, f"run_date={as_of.strftime('%Y-%m-%d')}", unique_name("attempt"))
+        folder = os.path.join(history_dir, f"as_of={instant_key(as_of)}", unique_name("attempt"))
         payloads.select("report", ts_literal(as_of).alias("as_of"), "payload").coalesce(1).write.parquet(folder)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

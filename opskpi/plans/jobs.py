@@ -341,8 +341,12 @@ def load_volume_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sources, sinks and scheduled runs --------------------------------------------
 
 
-def churned_preview_job(spark: SparkSession, tables_dir: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
-    return P.preview(scan_table(spark, tables_dir, "churned_tasks"), n, order_by)
+def churned_preview_job(
+    spark: SparkSession, tables_dir: str, n: int = 10, order_by: list[str] | None = None, as_json: bool = False
+) -> DataFrame:
+    """Up to ``n`` churned tasks, as typed columns or as one JSON object each."""
+    rows = P.preview(scan_table(spark, tables_dir, "churned_tasks"), n, order_by)
+    return P.json_records(rows) if as_json else rows
 
 
 def scorecard_json_export_job(
@@ -398,8 +402,8 @@ def approx_heavy_assignees_job(spark: SparkSession, tables_dir: str, threshold:
     return AP.heavy_assignees(_all_tables(spark, tables_dir), threshold)
 
 
-def throughput_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.throughput_forecast(_all_tables(spark, tables_dir))
+def throughput_forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return FC.throughput_forecast(_all_tables(spark, tables_dir), as_of)
 
 
 def monthly_stage_totals_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:

@@ -26,7 +26,7 @@ def task_reject_reason() -> Column:
     gid = F.col("gid")
     return (
         F.when(gid.isNull(), "gid_null")
-        .when(~gid.rlike("^[0-9]{16}$"), "gid_malformed")
+        .when(~gid.rlike(r"^[0-9]{16}\z"), "gid_malformed")
         .when(F.col("modified_at").isNull(), "modified_at_null")
         .when(F.col("synced_at").isNull(), "synced_at_null")
         .when(F.col("completed_at") < F.col("created_at"), "completed_before_created")
@@ -62,7 +62,8 @@ def ingest_task_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) ->
     def load(table: str):
         df = scan_declared(spark, tables_dir, table)
         valid, bad = split_valid(df, task_reject_reason())
-        (valid.withColumn("sync_date", local_date("synced_at"))
+        # Rows of a date are brought together first: a few files per date, large dates split.
+        (valid.withColumn("sync_date", local_date("synced_at")).hint("rebalance", "sync_date")
          .write.partitionBy("sync_date").parquet(os.path.join(out_dir, table)))
         quarantined = bad.select(
             F.lit(table).alias("source_table"), "reason", *[F.col(c).cast("string").alias(c) for c in COMMON]

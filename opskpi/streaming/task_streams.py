@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 from opskpi.functions import local_date, month_start
 from opskpi.operators.calendar import deal_event
 from opskpi.operators.quality import delay_micros, is_late
-from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, latest_first_key
+from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, current_state, latest_first_key
 from opskpi.plans.scorecards import DEAL_IN_PROGRESS_STAGES, MENUS, task_parts
-from opskpi.sources.storage import complete_children, unique_name
+from opskpi.sources.storage import complete_children, path_exists, unique_name
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -88,25 +88,6 @@ def publish_versions(table_dir: str) -> Callable[[DataFrame, int], None]:
     return publish
 
 
-def upsert_versions(table_dir: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that upserts each batch by ``keys`` into a
-    versioned Parquet table: the version of batch ``b`` is the newest
-    version of an earlier batch without the batch's keys, plus the batch.
-    A replayed batch writes another version from the same inputs, so the
-    result is the same; nothing is overwritten."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = batch
-        prev = _latest_version(spark, table_dir, below=batch_id)
-        if prev is not None:
-            old = spark.read.parquet(prev)
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.write.parquet(os.path.join(table_dir, unique_name(f"v{batch_id:09d}")))
-
-    return upsert
-
-
 def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
     """Newest complete version folder (of a batch before ``below``)."""
     names = complete_children(spark, table_dir)
@@ -116,16 +97,18 @@ def _latest_version(spark: SparkSession, table_dir: str, below: int | None = Non
 
 
 def keep_current_task_state(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+    """Every batch writes only the tasks it changed; the table is the latest
+    row of each task over all batches, so a replayed batch changes nothing."""
     state = latest_per_task(stream, stream.columns)
     run_until_caught_up(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_versions(table_dir, ["source_table", "gid"]))
+        .foreachBatch(publish_versions(table_dir))
     )
-    latest = _latest_version(spark, table_dir)
-    if latest is None:
-        return state.sparkSession.createDataFrame([], stream.schema)
-    return spark.read.parquet(latest)
+    folders = [os.path.join(table_dir, name) for name in complete_children(spark, table_dir)]
+    if not folders:
+        return spark.createDataFrame([], stream.schema)
+    return current_state(spark.read.parquet(*folders), keys=("source_table", "gid"))
 
 
 # Late-row quarantine -------------------------------------------------------------
@@ -151,7 +134,8 @@ def split_late_rows(spark: SparkSession, stream: DataFrame, clean_dir: str, quar
     q2 = w2.trigger(availableNow=True).start()
     q1.awaitTermination()
     q2.awaitTermination()
-    return spark.read.parquet(quarantine_dir)
+    columns = quarantined.schema
+    return spark.read.schema(columns).parquet(quarantine_dir) if path_exists(spark, quarantine_dir) else spark.createDataFrame([], columns)
 
 
 # Deal stage totals ------------------------------------------------------------------

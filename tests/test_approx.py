@@ -2,6 +2,7 @@
 check of the throughput forecast."""
 
 import math
+import datetime as dt
 import os
 from collections import Counter
 
@@ -71,9 +72,23 @@ def test_forecast_on_held_out_months(spark, data_dir):
     for cut in ("2026-04-01", "2026-05-01", "2026-06-01", "2026-07-01"):
         before = F.lit(cut + " 05:00:00").cast("timestamp_ntz")
         seen = {t: df.where(F.col("completed_at").isNull() | (F.col("completed_at") < before)) for t, df in tables.items()}
-        for r in FC.throughput_forecast(seen).collect():
+        for r in FC.throughput_forecast(seen, dt.datetime.fromisoformat(cut + " 05:00:00")).collect():
+            assert str(r.month) == cut
             truth = actual[(r.workflow, r.month)]
             assert r.forecast >= 0 and r.trend_forecast >= 0 and r.history_months >= 3
             errors.append(abs(r.forecast - truth) / truth)
     assert len(errors) == 16
     assert sum(errors) / len(errors) <= 0.15
+
+
+def test_forecast_uses_complete_months_only(spark, data_dir):
+    """A cut within a month, and one task with a date far ahead, change
+    nothing; a month without finished tasks counts as zero."""
+    tables = {t: scan_table(spark, os.path.join(data_dir, "sf0.001"), t) for t in TASK_TABLES}
+    start = {tuple(r) for r in FC.throughput_forecast(tables, dt.datetime(2026, 7, 1, 5)).collect()}
+    ahead = F.when(F.col("completed_at") >= F.lit("2026-07-05").cast("timestamp_ntz"), F.lit("2030-02-01").cast("timestamp_ntz"))
+    moved = {t: df.withColumn("completed_at", F.coalesce(ahead, "completed_at")) for t, df in tables.items()}
+    assert {tuple(r) for r in FC.throughput_forecast(moved, dt.datetime(2026, 7, 5)).collect()} == start
+    idle = F.month("completed_at") == 6
+    fewer = {t: df.where(~F.coalesce(idle, F.lit(False))) for t, df in tables.items()}
+    assert all(r.last_total == 0 for r in FC.throughput_forecast(fewer, dt.datetime(2026, 7, 5)).collect())

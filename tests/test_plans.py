@@ -37,7 +37,6 @@ def test_no_python_in_batch_plans(spark, folder):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_current_state_is_an_aggregate_not_a_window(spark, folder):
+def test_current_state_is_limited_before_the_shuffle(spark, folder):
     plan = plan_text(J.current_stage_distribution_job(spark, folder))
-    assert "min_by" in plan
-    assert "Window [row_number" not in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan

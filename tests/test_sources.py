@@ -15,9 +15,10 @@ from opskpi.plans import history as H
 from opskpi.plans import jobs as J
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
+from opskpi.sources import ingest as I
 from opskpi.sources.jdbc import extract_table, range_predicates
 from opskpi.sources.preview import json_records, preview
-from opskpi.sources.tables import SCHEMAS, scan_table
+from opskpi.sources.tables import COMMON_TASK_COLUMNS, SCHEMAS, scan_table
 from tests.rows import table
 
 T = dt.datetime
@@ -66,16 +67,27 @@ def test_jdbc_extract_round_trip(spark, tmp_path):
     assert out.schema == src.schema
 
 
-def test_snapshot_ingest_keeps_plus_quarantines_all_rows(spark, data_dir, tmp_path):
-    folder = os.path.join(data_dir, "odd")
-    kept = J.task_snapshot_ingest_job(spark, folder, str(tmp_path / "ingest"))
-    report = {r.source_table: r for r in spark.read.parquet(str(tmp_path / "ingest" / "report")).collect()}
+def test_snapshot_ingest_stores_every_row_once(spark, data_dir, tmp_path):
+    folder, out = os.path.join(data_dir, "odd"), tmp_path / "ingest"
+    J.task_snapshot_ingest_job(spark, folder, str(out))
+    report = {r.source_table: r for r in spark.read.parquet(str(out / "report")).collect()}
+    bad = spark.read.parquet(str(out / "quarantine"))
     for t in SCHEMAS:
         if t == "staff_roster":
             continue
-        assert report[t].read == scan_table(spark, folder, t).count()
-        assert report[t].kept == kept.where(F.col("source_table") == t).count()
-    assert kept.where(~F.col("gid").rlike("^[0-9]{16}$")).count() == 0
+        source, kept = scan_table(spark, folder, t), spark.read.parquet(str(out / t))
+        rejected = bad.where(F.col("source_table") == t)
+        texts = lambda df: Counter(tuple(r) for r in df.select([F.col(c).cast("string") for c in I.COMMON]).collect())
+        assert texts(kept) + texts(rejected) == texts(source)
+        assert (report[t].kept, report[t].quarantined) == (kept.count(), rejected.count())
+        assert all(len(r.gid) == 16 and r.gid.isdigit() for r in kept.select("gid").distinct().collect())
+        dates = kept.select("sync_date").distinct().count()
+        assert len(list((out / t).rglob("*.parquet"))) <= dates + 8
+
+
+def test_task_id_with_a_line_break_is_malformed(spark):
+    row = "select '1234567890123456\\n' gid, now() modified_at, now() synced_at, now() completed_at, now() created_at"
+    assert spark.sql(row).select(I.task_reject_reason()).first()[0] == "gid_malformed"
 
 
 def test_roster_ingest(spark, data_dir, tmp_path):
@@ -85,19 +97,51 @@ def test_roster_ingest(spark, data_dir, tmp_path):
     assert kept.count() + bad.count() == scan_table(spark, folder, "staff_roster").count()
 
 
-def test_merging_loads_in_any_order_equals_whole_table(spark, data_dir, tmp_path):
+def test_loads_may_arrive_late_again_and_in_any_order(spark, data_dir, tmp_path):
     df = scan_table(spark, os.path.join(data_dir, "sf0.001"), "deal_tasks")
     src = df.select(F.lit("deal_tasks").alias("source_table"), *M.COMMON)
-    chunks = sorted(r[0] for r in src.select(M.chunk_key()).distinct().collect())
     state = str(tmp_path / "state")
-    # Newest loads first, then one load replayed.
-    M.merge_loads(spark, src, state, chunks=list(reversed(chunks)))
-    merged = M.merge_loads(spark, src, state, chunks=[chunks[0]])
-    whole = current_state(src, keys=("source_table", "gid"))
-    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, whole.select(*merged.columns).collect()))
-    # A restarted run with nothing left to merge changes nothing.
-    again = M.merge_loads(spark, src, state)
-    assert again.count() == merged.count()
+    part = F.xxhash64("synced_at") % 3
+    want = Counter(map(tuple, current_state(src, keys=M.KEYS).select("source_table", *M.COMMON).collect()))
+    # Each call sees more of the loads, among them old ones of months merged before.
+    M.merge_loads(spark, src.where(part == 0), state)
+    M.merge_loads(spark, src.where(part >= 0), state)
+    M.compact_state(spark, state)
+    assert Counter(map(tuple, M.merge_loads(spark, src, state).collect())) == want
+    # A stop before the batches were recorded: the same rows are merged again.
+    again = src.withColumn("synced_at", F.col("synced_at") + F.expr("interval 0 second"))
+    assert Counter(map(tuple, M.merge_loads(spark, again, str(tmp_path / "other")).collect())) == want
+    folders = len(M._state_folders(spark, state))
+    assert Counter(map(tuple, M.merge_loads(spark, src, state).collect())) == want
+    assert len(M._state_folders(spark, state)) == folders
+
+
+def test_a_second_load_in_a_merged_month_counts(spark, tmp_path):
+    def load(gid, stage, at):
+        values = [f"'{gid}'", "'t'", "'a'", f"'{stage}'", "false", "null", "null", f"'{at}'", f"'{at}'"]
+        return spark.sql("select 'deal_tasks' source_table, " + ", ".join(
+            f"cast({v} as {t.simpleString()}) {n}" for v, (n, t) in zip(values, COMMON_TASK_COLUMNS)
+        ))
+
+    state, first = str(tmp_path / "state"), load("1", "Paused", "2026-07-01 10:00:00")
+    M.merge_loads(spark, first, state)
+    both = first.unionAll(load("1", "Done", "2026-07-02 10:00:00")).unionAll(load("2", "Paused", "2026-07-02 10:00:00"))
+    merged = M.merge_loads(spark, both, state).collect()
+    assert {(r.gid, r.section_name) for r in merged} == {("1", "Done"), ("2", "Paused")}
+
+
+def test_decimal_slices_are_plain_numbers():
+    slices = range_predicates("k", Decimal("0"), Decimal("100"), 3)
+    assert len(slices) == 3 and not any("Decimal" in s for s in slices)
+
+
+def test_two_runs_on_one_day_are_both_kept(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = {t: scan_table(spark, folder, t) for t in ("fulfillment_tasks", "installation_tasks", "qa_tasks", "deal_tasks")}
+    roster, out = scan_table(spark, folder, "staff_roster"), str(tmp_path / "history")
+    H.run_scorecard_history(spark, tables, roster, out, [T(2025, 9, 1, 3)])
+    rows = H.run_scorecard_history(spark, tables, roster, out, [T(2025, 9, 1, 15)]).collect()
+    assert {r.as_of for r in rows} == {T(2025, 9, 1, 3), T(2025, 9, 1, 15)}
 
 
 def test_history_rerun_replaces_rows(spark, data_dir, tmp_path):
