@@ -23,6 +23,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -156,9 +157,15 @@ class WordTokenizer:
         return found
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; what it remembers serves later tasks too."""
+    return WordTokenizer(path)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, schema: pa.Schema):
     """Pieces of every text, numbered by length within the scan task."""
-    tokenizer, part, seen = WordTokenizer(path), TaskContext.get().partitionId(), defaultdict(int)
+    tokenizer, part, seen = _tokenizer(path), TaskContext.get().partitionId(), defaultdict(int)
     end = np.zeros(1, dtype="<u4")
     for batch in batches:
         keys = batch.column(0).to_pylist()

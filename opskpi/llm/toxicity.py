@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ QUOTED_WORTH = 0.3
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
 QUOTES = frozenset("\"“”„«»")
 REPORTING = frozenset("said says called wrote quoted quote reported dijo dice dit disait sagte schrieb nannte".split())
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 @dataclass
@@ -112,6 +113,12 @@ class Weights(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _weights(lexicon: tuple[tuple[str, float], ...]) -> Weights:
+    """The weights of this Python worker; words seen by one task serve the next."""
+    return Weights(dict(lexicon))
+
+
 def _quoted(tokens: list[str], at: int) -> bool:
     before, after = tokens[max(0, at - CONTEXT) : at], tokens[at + 1 : at + 1 + CONTEXT]
     return not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after) or not REPORTING.isdisjoint(before[-3:])
@@ -235,7 +242,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text", eviden
     at = docs.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = Weights(shared.value.lexicon)
+        weights = _weights(tuple(shared.value.lexicon.items()))
         for batch in batches:
             rows = [features(text, weights) for text in batch.column(at).to_pylist()]
             new = pa.array(rows, pa.list_(pa.float64())) if evidence else shared.value.probability(rows)
