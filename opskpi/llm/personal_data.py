@@ -32,6 +32,7 @@ LOOSE = {"address": r"[^\s@]{1,64}@[^\s@]{1,255}", "number": r"\+?[0-9(][0-9().\
 KINDS = [*BASE, *LOOSE]
 CONTEXT = 16
 HINT = r"(?i)(mail|contact|call|phone|tel|mobile|fax|card|visa|account|address|reach)"
+FEATURES = 8
 #: Share of candidates above the threshold that must be validated ones.
 PRECISION = 0.9
 
@@ -107,7 +108,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     # At most 2 * 21 * 5 * 5 * 2 * 2 * 2 * 4 combinations.
     rows = cases.groupBy("c.x").agg(F.count_if("c.yes").alias("yes"), F.count_if(~F.col("c.yes")).alias("no")).collect()
-    x = np.array([list(r["x"]) for r in rows], dtype=float).reshape(len(rows), -1)
+    x = np.array([list(r["x"]) for r in rows], dtype=float).reshape(-1, FEATURES)
     yes, no = (np.array([r[c] for r in rows], dtype=float) for c in ("yes", "no"))
     model = boosting.fit(x, yes, no)
     least = threshold(model.predict(x), yes, no)
