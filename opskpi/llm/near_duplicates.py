@@ -9,7 +9,7 @@ groups are joined on prefix shingles:
 1. A fixed-size table of counters over all texts says which shingles are
    common. It only shapes the order, so its collisions cost speed, not results.
 2. Every text is reduced to its size, prefix, group and a parity
-   sketch of 1024 bits; equal sets become one class.
+   sketch; equal sets become one class.
 3. Of the groups that share a prefix shingle each is paired with the most
    central one, which is linear in the rows, and the pairs are verified on the
    whole sets.
@@ -33,15 +33,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opskpi.llm.components import components
-from opskpi.llm.storage import broadcast_if_small, without, written
+from opskpi.llm.storage import broadcast_if_small, sliced, without, written
 from opskpi.llm.wordhash import mix, shingle_sets
 
 COUNTERS = 1 << 20
 SLICES = 64
 #: Counters are added up in two steps, of at most this many partial tables in the first.
 FAN_IN = 64
-#: Longs of a parity sketch.
-SKETCH = 16
+#: Longs of a parity sketch: the one that travels with every shingle, and the one that settles most pairs.
+SKETCH, WIDE = 8, 64
 #: Group numbers leave room for a position in a long. Groups that collide are treated as one with several classes.
 GROUPS = 1 << 44
 #: More 32-bit hashes than this don't collide within two texts.
@@ -51,7 +51,7 @@ COLLISIONS = 4
 def _counted(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Counters of all shingles of a scan task, in slices."""
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    for batch in batches:
+    for batch in sliced(batches):
         for group in _chunks(shingle_sets(batch.column(0).to_pylist(), size)):
             counts += np.bincount((group >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
     part = int.from_bytes(np.random.default_rng().bytes(4), "little")
@@ -103,7 +103,7 @@ def shingle_ranks(texts: DataFrame, size: int) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks, schema: pa.Schema):
     """Size, set and group hashes, parity sketch and prefix of every text."""
     ranks = ranks.value
-    for batch in batches:
+    for batch in sliced(batches):
         rows = []
         for s in shingle_sets(batch.column(1).to_pylist(), size):
             n = len(s)
@@ -111,9 +111,11 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks, s
             prefix = s[order[: n - -(-percent * n // 100) + 1]] if n else s
             a, b = int(mix(s).sum()), int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum())
             group = int(mix(mix(prefix) + np.uint64(n)).sum()) % GROUPS
-            bits = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
-            sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
-            rows.append((n, *np.array([a, b, group], dtype=np.uint64).view(np.int64), sketch, prefix.view(np.int64)))
+            bits = np.bincount((s & np.uint64(64 * WIDE - 1)).astype(np.int64), minlength=64 * WIDE) & 1
+            wide = np.packbits(bits.astype(np.uint8)).view(np.int64)
+            sketch = np.bitwise_xor.reduce(wide.reshape(-1, SKETCH))
+            hashes = np.array([a, b, group], dtype=np.uint64).view(np.int64)
+            rows.append((n, *hashes, sketch, wide, prefix.view(np.int64)))
         columns = [batch.column(0), *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))]
         if rows:
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -122,7 +124,7 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks, s
 def _hashed(batches: Iterator[pa.RecordBatch], size: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Whole shingle sets, as the numbers that fit the schema."""
     short = pa.types.is_int32(schema[1].type.value_type)
-    for batch in batches:
+    for batch in sliced(batches):
         sets = shingle_sets(batch.column(1).to_pylist(), size)
         sets = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) if short else s.view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, schema[1].type)], schema=schema)
@@ -150,7 +152,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ranks = spark.sparkContext.broadcast(shingle_ranks(texts.select("text"), size))
     schema = T.StructType([texts.schema["id"]]).add("n", "long").add("h1", "long").add("h2", "long").add("grp", "long")
-    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("prefix", T.ArrayType(T.LongType()))
+    schema = schema.add("sketch", T.ArrayType(T.LongType())).add("wide", T.ArrayType(T.LongType())).add("prefix", T.ArrayType(T.LongType()))
     arrow = to_arrow_schema(schema)
     signed = written(
         texts.mapInArrow(lambda b: _signed(b, size, percent, ranks, arrow), schema), "shingle-prefixes"
@@ -159,10 +161,10 @@ def near_duplicates(
     sets = written(
         signed.where("n > 0 and id is not null")
         .groupBy("h1", "h2", "n", "grp")
-        .agg(F.min("id").alias("cls"), F.any_value("sketch").alias("sketch")),
+        .agg(F.min("id").alias("cls"), F.any_value("sketch").alias("sketch"), F.any_value("wide").alias("wide")),
         "shingle-classes",
     )
-    classes = sets.drop("h1", "h2")
+    classes = sets.drop("h1", "h2", "wide")
     posts = signed.where("id is not null").select("grp", F.posexplode("prefix").alias("pos", "token"))
     # The text with the fewest rare shingles before a common one is the closest to what its copies share.
     place = F.col("pos").cast("long") * GROUPS + F.col("grp")
@@ -197,6 +199,16 @@ def near_duplicates(
         exact = compared(rough.where(close).select("a", "b"), T.LongType())
         return rough.where(~close).unionAll(exact).where("margin >= 0").select("a", "b").distinct()
 
+    def plausible(pairs: DataFrame) -> DataFrame:
+        """The pairs that their wide sketches allow, stored."""
+        for side in ("a", "b"):
+            own = sets.select(F.col("cls").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"w_{side}"))
+            pairs = pairs.join(own, side)
+        differ = F.zip_with("w_a", "w_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        odd = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+        fits = (100 + percent) * odd <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+        return written(pairs.where(fits).select("a", "b").distinct(), "plausible-pairs")
+
     def possible(a: str, b: str) -> Column:
         """False only if sizes or sketches show that a pair is too different.
         The sets may differ in ``(100 - p) / (100 + p)`` of both sizes."""
@@ -222,7 +234,7 @@ def near_duplicates(
         .select("a", "b")
         .distinct()
     )
-    links = written(verified(written(stars, "star-pairs")), "star-links")
+    links = written(verified(plausible(stars)), "star-links")
     joined = written(components(links), "star-components")
 
     placed = classes.join(joined.withColumnsRenamed({"node": "cls"}), "cls", "left").withColumn(
@@ -251,7 +263,7 @@ def near_duplicates(
         .select(F.col("l.cls").alias("a"), F.col("r.cls").alias("b"))
         .distinct()
     )
-    more = verified(written(across, "open-pairs"))
+    more = verified(plausible(across))
     found = components(links.unionAll(more))
 
     members = signed.select("id", "n", "h1", "h2").join(

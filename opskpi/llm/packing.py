@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opskpi.llm.storage import written
+from opskpi.llm.storage import sliced, written
 from opskpi.llm.wordhash import GROUP_BYTES, run_hashes
 
 #: Words whose ids a Python worker remembers (about 50 bytes each).
@@ -167,7 +167,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, schema:
     """Pieces of every text, numbered by length within the scan task."""
     tokenizer, part, seen = _tokenizer(path), TaskContext.get().partitionId(), defaultdict(int)
     end = np.zeros(1, dtype="<u4")
-    for batch in batches:
+    for batch in sliced(batches):
         keys = batch.column(0).to_pylist()
         rows = []
         for key, ids in zip(keys, tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])):

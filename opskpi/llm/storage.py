@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,14 @@ from opskpi.sources.storage import new_run_dir
 BROADCAST_ROWS = 1_000_000
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that what a Python
+    worker makes of whole texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as Parquet in a fresh shared folder and read back.
 

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opskpi.llm.storage import sliced
+
 #: Labelled texts that a model is fitted on, at most.
 SAMPLE = 20_000
 TERMS = 300
@@ -159,7 +161,7 @@ def _terms(text: str | None) -> set[str]:
 
 def _term_counts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Texts with each term, toxic and clean ones, combined per batch."""
-    for batch in batches:
+    for batch in sliced(batches):
         counts = [Counter(), Counter()]
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts[toxic].update(_terms(text))
@@ -243,7 +245,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text", eviden
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _weights(tuple(shared.value.lexicon.items()))
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [features(text, weights) for text in batch.column(at).to_pylist()]
             new = pa.array(rows, pa.list_(pa.float64())) if evidence else shared.value.probability(rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new)], names=[*batch.schema.names, name])
