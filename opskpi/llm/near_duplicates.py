@@ -241,9 +241,11 @@ def near_duplicates(
         "component", F.coalesce("component", "cls")
     )
     inside = mixed.where("lead < end").select(
-        "grp", F.lit(0).alias("pos"), F.xxhash64("grp").alias("token")
+        "grp", F.lit(0).alias("pos"), F.xxhash64("grp").alias("token"), F.lit(None).cast("long").alias("before")
     )
-    open_posts = posts.select("grp", "pos", "token").unionAll(inside).join(placed, "grp")
+    before = posts.select("grp", (F.col("pos") + 1).alias("pos"), F.col("token").alias("before"))
+    open_posts = posts.select("grp", "pos", "token").join(before, ["grp", "pos"], "left")
+    open_posts = open_posts.select("grp", "pos", "token", "before").unionAll(inside).join(placed, "grp")
     open_tokens = open_posts.groupBy("token").agg(F.min("component").alias("c0"), F.max("component").alias("c1"))
     rest = written(open_posts.join(open_tokens.where("c0 < c1").select("token"), "token"), "open-shingles")
     # Before the first common shingle nothing is shared, so positions add up.
@@ -257,6 +259,8 @@ def near_duplicates(
             (F.col("l.token") == F.col("r.token"))
             & (F.col("l.cls") < F.col("r.cls"))
             & (F.col("l.component") != F.col("r.component"))
+            # Of common shingles in a row, the first one is enough to find the pair.
+            & F.coalesce(F.col("l.before") != F.col("r.before"), F.lit(True))
             & ((100 + percent) * apart <= (100 - percent) * (F.col("l.n") + F.col("r.n")))
             & possible("l", "r"),
         )
