@@ -1,108 +1,200 @@
 """Text quality as perplexity under a language model of trusted texts.
 
-The model predicts each character from the three before it, with interpolated
-modified Kneser-Ney smoothing. Characters fall into 48 classes, so the counts
-of all four-character runs are a table of bounded size: every task counts its
-trusted texts, the counts are summed by run across the cluster, and the smoothed
-table is sent back to score whole texts where they are. A text is kept when its
-perplexity lies between two quantiles of the trusted texts in its language.
+The model predicts each word from the two before it, with interpolated modified
+Kneser-Ney smoothing. Runs of one to three words are counted across the cluster,
+however many there are. Every run has a weight such that the weights of all runs
+of a text add up to its log probability: a longer run corrects what the shorter
+ones inside it say. Scoring is therefore one join by hash and one sum, done for
+a share of the hashes at a time to bound what is dealt out at once. A text is
+kept when its perplexity lies between two quantiles of the trusted texts in its
+language.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from opskpi.llm.storage import broadcast_if_small, written
+from opskpi.llm.storage import broadcast_if_small, sliced, written
+from opskpi.llm.wordhash import mix, run_hashes
 
-CLASSES, ORDER = 48, 4
-#: Characters with a class of their own; then capitals, digits, other signs.
-OWN = "abcdefghijklmnopqrstuvwxyz \n.,!|%$äöüßéèêçñíó"
-CAPITAL, DIGIT, SIGN, START = len(OWN), len(OWN) + 1, len(OWN) + 2, CLASSES - 1
+#: From here on (Chinese, Japanese and Korean signs, emoji) each character is a word.
+SINGLE = 0x2E80
+#: Scripts below that which write words without spaces: Thai to Tibetan, Myanmar, Khmer.
+UNSPACED = [(0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800)]
+SPACE, INSIDE, ALONE = 0, 1, 2
+START, END = np.uint64(1), np.uint64(2)
+_FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)]
 GROUP = 1 << 20
+#: Shares of the hashes that are joined one after the other.
+SHARES = 8
 
 
-def _classes() -> np.ndarray:
-    table = np.full(0x250, SIGN, dtype=np.int64)
-    for i in range(0x250):
+@lru_cache(maxsize=1)
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its part in words and its value; letter case and
+    which digit it is make no difference."""
+    part = np.full(0x110000, ALONE, dtype=np.uint8)
+    same = np.arange(0x110000, dtype=np.uint64)
+    for i in range(SINGLE):
         letter = chr(i)
-        if letter.isdigit():
-            table[i] = DIGIT
-        elif letter.isupper():
-            table[i] = CAPITAL
-        elif letter in OWN:
-            table[i] = OWN.index(letter)
-    return table
+        if letter.isspace():
+            part[i] = SPACE
+        elif unicodedata.category(letter)[0] in "LMN" and not any(a <= i < b for a, b in UNSPACED):
+            part[i] = INSIDE
+        same[i] = ord("0") if letter.isdigit() else ord(letter.lower()[0])
+    return part, mix(same + _FACTORS[0]) | np.uint64(1)
+
+
+def word_runs(texts: list[str | None]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """For groups of texts: the first one's position, hashes of the runs of
+    one, two and three words that start at each place, and the text of each
+    place. Every text has a mark before and after its words; a run that would
+    leave its text is 0."""
+    part, value = _characters()
+    at = 0
+    while at < len(texts):
+        group, size = [], 0
+        while at + len(group) < len(texts) and (not group or size < GROUP):
+            group.append(texts[at + len(group)] or "")
+            size += len(group[-1]) + 1
+        codes = np.frombuffer("\n".join([*group, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        parts = part[codes]
+        inside = parts == INSIDE
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
+        alone = parts == ALONE
+        starts, ends = np.flatnonzero(first | alone), np.flatnonzero(last | alone) + 1
+        words = run_hashes(value[codes], starts, ends)
+        many = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in group)])))
+        stops = np.cumsum(many + 2)
+        line = np.zeros(stops[-1], dtype=np.uint64)
+        line[np.arange(len(words)) + 2 * np.repeat(np.arange(len(group)), many) + 1] = words
+        line[stops - many - 2], line[stops - 1] = START, END
+        owner = np.repeat(np.arange(len(group)), many + 2)
+        runs, total = [], np.zeros(len(line), dtype=np.uint64)
+        for k, factor in enumerate(_FACTORS):
+            total[: len(line) - k] += line[k:] * factor
+            fits = np.zeros(len(line), dtype=bool)
+            fits[: len(line) - k] = owner[k:] == owner[: len(line) - k]
+            runs.append(np.where(fits, mix(total + np.uint64(k)), np.uint64(0)))
+        yield at, runs, owner
+        at += len(group)
 
 
-_CLASS = _classes()
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of two and three words with those without their last and first word."""
+    for batch in sliced(batches):
+        for _, runs, _ in word_runs(batch.column(0).to_pylist()):
+            for k in (1, 2):
+                there = np.flatnonzero(runs[k])
+                found, example, times = np.unique(runs[k][there], return_index=True, return_counts=True)
+                place = there[example]
+                columns = [found, runs[k - 1][place], runs[k - 1][place + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), k + 1, dtype=np.int32)), *[pa.array(c.view(np.int64)) for c in columns], pa.array(times)],
+                    names=["words", "run", "context", "rest", "n"],
+                )
+
+
+def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Smoothed probability ``p`` and ``weight`` of each of ``runs(run,
+    context, rest, n)``, given ``shorter(run, p)``, and the weights of contexts."""
+    off = _discount(runs)
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("left"))
+    contexts = written(contexts, "run-contexts")
+    known = runs.join(contexts, "context").join(shorter.select(F.col("run").alias("rest"), F.col("p").alias("low")), "rest")
+    known = known.withColumn("p", (F.col("n") - off) / F.col("total") + F.col("left") * F.col("low"))
+    weight = F.log("p") - F.log("left") - F.log("low")
+    return known.select("run", "p", weight.alias("weight")), contexts.select(
+        F.col("context").alias("run"), F.log("left").alias("weight")
+    )
 
 
-def runs(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """Each text's runs of four characters as numbers below ``48 ** 4``."""
-    for text in texts:
-        codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        c = np.concatenate([np.full(ORDER - 1, START), _CLASS[np.minimum(codes, 0x24F)]])
-        total = np.zeros(len(codes), dtype=np.int64)
-        for k in range(ORDER):
-            total = total * CLASSES + c[k : k + len(codes)]
-        yield total
+def _discount(runs: DataFrame) -> Column:
+    """What is taken from counts of one, two and more for unseen runs."""
+    n = runs.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
+    y = n[0] / max(n[0] + 2 * n[1], 1)
+    one, two, more = (min(max(k + 1 - (k + 2) * y * n[k + 1] / max(n[k], 1), 0.1), k + 0.9) for k in range(3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES**ORDER, dtype=np.int64)
-    for batch in batches:
-        for found in runs(batch.column(0).to_pylist()):
-            np.add.at(counts, found, 1)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"run": pa.array(seen), "n": pa.array(counts[seen])})
-
-
-def smoothed(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each run's last character given those before it."""
-    levels = [counts.astype(np.float64).reshape(-1, CLASSES)]
-    for order in range(ORDER - 1, 0, -1):
-        # A shorter run counts once for each different character before it.
-        levels.append((levels[-1].reshape(CLASSES, -1) > 0).sum(axis=0).astype(np.float64).reshape(-1, CLASSES))
-    p = np.full(CLASSES, 1 / CLASSES)
-    for c in reversed(levels):
-        n = [(c == k).sum() for k in range(1, 5)]
-        y = n[0] / max(n[0] + 2 * n[1], 1)
-        off = [min(max(k + 1 - (k + 2) * y * n[k + 1] / max(n[k], 1), 0.1), k + 0.9) for k in range(3)]
-        cut = np.where(c >= 3, off[2], np.where(c >= 2, off[1], np.where(c >= 1, off[0], 0.0)))
-        total = c.sum(axis=1, keepdims=True)
-        lower = np.tile(p.reshape(-1, CLASSES), (len(c) // max(p.size // CLASSES, 1), 1))
-        p = np.where(total > 0, (c - cut + cut.sum(axis=1, keepdims=True) * lower) / np.maximum(total, 1), lower)
-    return np.log(p.ravel())
-
-
-def perplexities(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``perplexity`` under a model of ``trusted`` texts. An
-    empty or NULL text has perplexity 1. All columns stay; one named like the
-    new one is replaced. Without trusted texts all characters are equally likely."""
-    counts = np.zeros(CLASSES**ORDER)
-    counted = trusted.select(text_col).mapInArrow(_counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    for row in counted.toLocalIterator():
-        counts[row["run"]] = row["n"]
-    model = docs.sparkSession.sparkContext.broadcast(smoothed(counts).astype(np.float32))
-    docs = docs.drop("perplexity")
-    at = docs.columns.index(text_col)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = model.value
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            new = [float(np.exp(-logs[r].mean(dtype=np.float64))) if len(r) else 1.0 for r in runs(texts)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(new, pa.float64())], names=[*batch.schema.names, "perplexity"]
-            )
-
-    return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField("perplexity", T.DoubleType())]))
+def run_weights(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """``(run, weight)`` learned from a column of texts, and the log
+    probability of an unknown word."""
+    counted = trusted.mapInArrow(_counted, "words int, run long, context long, rest long, n long")
+    counted = written(
+        counted.groupBy("words", "run").agg(F.min("context").alias("context"), F.min("rest").alias("rest"), F.sum("n").alias("n")),
+        "word-runs",
+    )
+    three, two = (counted.where(F.col("words") == k).drop("words") for k in (3, 2))
+    # A shorter run counts once for each different word before it; at the start of a text there is none.
+    before = three.groupBy(F.col("rest").alias("run")).agg(F.count("*").alias("before"))
+    pairs = two.join(before, "run", "left").select("run", "context", "rest", F.coalesce("before", "n").alias("n"))
+    pairs = written(pairs, "word-pairs")
+    single = written(two.groupBy(F.col("rest").alias("run")).agg(F.count("*").alias("n")), "single-words")
+    off = _discount(single)
+    total, cut, many = single.agg(F.sum("n"), F.sum(off), F.count("*")).first()
+    unknown = cut / total / (many + 1) if total else 1.0
+    single = single.select("run", ((F.col("n") - off) / F.lit(total or 1) + unknown).alias("p"))
+    pairs, after_one = _level(pairs, single)
+    pairs = written(pairs, "pair-weights")
+    triples, after_two = _level(three, pairs)
+    parts = [single.select("run", (F.log("p") - float(np.log(unknown))).alias("weight")), after_one, after_two]
+    for part in (pairs, triples):
+        parts.append(part.select("run", "weight"))
+    weights = parts[0]
+    for part in parts[1:]:
+        weights = weights.unionAll(part)
+    return written(weights.groupBy("run").agg(F.sum("weight").alias("weight")), "run-weights"), float(np.log(unknown))
+
+
+def _shared(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each text whose hashes are in this share."""
+    for batch in sliced(batches):
+        keys = batch.column(0).to_numpy()
+        for at, runs, owner in word_runs(batch.column(1).to_pylist()):
+            sizes = np.bincount(owner)
+            chosen = [np.flatnonzero((r % np.uint64(SHARES) == share) & (r != 0)) for r in runs]
+            run, text = np.concatenate([r[c] for r, c in zip(runs, chosen)]), np.concatenate([owner[c] for c in chosen])
+            order = np.lexsort((run, text))
+            run, text = run[order], text[order]
+            new = np.flatnonzero(np.concatenate(([True], (run[1:] != run[:-1]) | (text[1:] != text[:-1])))[: len(run)])
+            times = np.diff(np.append(new, len(run)))
+            text = text[new]
+            # The mark before a text is no word that is predicted.
+            columns = [keys[at + text], sizes[text] - 1, run[new].view(np.int64), times]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "run", "times"])
+
+
+def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(key, perplexity)`` of each distinct text in ``texts(key, text)``
+    under a model of the ``trusted`` column of texts. Equal keys mean equal
+    texts. Without trusted texts there are no rows."""
+    weights, unknown = run_weights(trusted)
+    start = int(mix(np.array([START * _FACTORS[0]])).view(np.int64)[0])
+    sums = []
+    for share in range(SHARES):
+        runs = texts.mapInArrow(lambda b, share=share: _shared(b, share), "key long, n long, run long, times long")
+        # Copies of a text add up; each has one start.
+        found = runs.join(weights, "run").groupBy("key").agg(
+            F.max("n").alias("n"),
+            F.sum(F.col("times") * F.col("weight")).alias("log"),
+            F.sum(F.when(F.col("run") == start, F.col("times")).otherwise(0)).alias("copies"),
+        )
+        sums.append(written(found, "text-weights"))
+    total = sums[0]
+    for part in sums[1:]:
+        total = total.unionAll(part)
+    total = total.groupBy("key").agg(F.max("n").alias("n"), F.sum("log").alias("log"), F.sum("copies").alias("copies"))
+    return total.select("key", F.exp(-(F.col("log") / F.col("copies") / F.col("n") + unknown)).alias("perplexity"))
 
 
 def quality(
@@ -114,16 +206,20 @@ def quality(
     lang_col: str = "lang",
 ) -> DataFrame:
     """One row per row of ``docs``: ``<id_col>``, ``<lang_col>``,
-    ``perplexity`` and ``kept``.
+    ``perplexity`` and ``kept``. A text without words has perplexity 1.
 
     ``trusted_ids`` names the documents to learn from. A language (NULL is one
     too) without trusted texts is judged by the quantiles of all of them, and
     with none at all everything is kept.
     """
     ids = broadcast_if_small(written(trusted_ids.select(id_col).distinct(), "trusted-ids"))
-    texts = docs.select(id_col, lang_col, text_col)
-    trusted = texts.join(ids, id_col, "left_semi")
-    found = written(perplexities(texts, trusted, text_col).drop(text_col), "perplexities")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.select(id_col, lang_col, F.xxhash64(text).alias("key"), text.alias("_text"))
+    scores = perplexities(
+        keyed.where(F.col("_text").rlike(r"\S")).select("key", "_text"), keyed.join(ids, id_col, "left_semi").select("_text")
+    )
+    found = keyed.drop("_text").join(scores, "key", "left")
+    found = written(found.select(id_col, lang_col, F.coalesce("perplexity", F.lit(1.0)).alias("perplexity")), "perplexities")
     ends = lambda rows: rows.agg(F.percentile_approx("perplexity", list(quantiles), 10_000).alias("ends"))
     known = found.join(ids, id_col, "left_semi")
     overall = ends(known).first()["ends"] or [0.0, float("inf")]

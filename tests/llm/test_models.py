@@ -43,8 +43,52 @@ def test_quality_on_labelled_documents(spark, data_dir, documents):
     assert area([r.perplexity for r in found if not r.quality], [r.perplexity for r in found if r.quality]) > 0.9
     ids = documents.select("doc_id")
     assert quality.quality(documents, ids.limit(0)).where("kept").count() == documents.count()
-    p = np.exp(quality.smoothed(np.random.default_rng(0).poisson(0.3, quality.CLASSES**4)))
-    assert np.allclose(p.reshape(-1, quality.CLASSES).sum(axis=1), 1)
+
+
+def test_run_weights_add_up_to_text_probabilities(spark):
+    trusted = ["a b c a b d", "b c", "a b c", "d a b", None]
+    lines = [["<", *(t or "").split(), ">"] for t in trusted]
+    three = Counter(run for s in lines for run in zip(s, s[1:], s[2:]))
+    two = Counter(run for s in lines for run in zip(s, s[1:]))
+    two = {run: sum(t[1:] == run for t in three) or n for run, n in two.items()}
+    levels = [{(w,): sum(t[1] == w for t in two) for w in "abcd>"}, two, three]
+
+    def discount(level, count):
+        n = [sum(c == k for c in level.values()) for k in range(1, 5)]
+        k, y = min(count, 3) - 1, n[0] / max(n[0] + 2 * n[1], 1)
+        return min(max(k + 1 - (k + 2) * y * n[k + 1] / max(n[k], 1), 0.1), k + 0.9)
+
+    def probability(run):
+        if not run:
+            return 1 / 6
+        level = levels[len(run) - 1]
+        peers = {r: n for r, n in level.items() if r[:-1] == run[:-1]}
+        off, total = {r: discount(level, n) for r, n in peers.items()}, sum(peers.values())
+        lower = probability(run[1:])
+        return (peers.get(run, 0) - off.get(run, 0) + sum(off.values()) * lower) / total if peers else lower
+
+    for context in [(), ("a",), ("a", "b"), ("<", "d"), ("c", "c")]:
+        assert np.isclose(sum(probability((*context, w)) for w in "abcd>?"), 1)
+    texts = [*trusted[:4], "a b a", "c c x a b", "x"]
+    found = quality.perplexities(
+        spark.createDataFrame([*enumerate(texts), (0, texts[0])], "key long, text string"),
+        spark.createDataFrame([(t,) for t in trusted], "text string"),
+    )
+    found = {r.key: r.perplexity for r in found.collect()}
+    for i, text in enumerate(texts):
+        s = ["<", *text.split(), ">"]
+        logs = [np.log(probability(tuple(s[max(0, k - 2) : k + 1]))) for k in range(1, len(s))]
+        assert np.isclose(found[i], np.exp(-np.mean(logs))), text
+
+
+def test_quality_tells_texts_of_any_script_apart(spark):
+    greek, russian, chinese = "η γάτα κάθεται στο χαλί", "кошка сидит на ковре", "猫坐在地毯上"
+    rows = [(i, t, "x") for i, t in enumerate([greek, russian, chinese] * 4)]
+    mixed = [" ".join(reversed(greek.split())), " ".join(reversed(russian.split())), chinese[::-1]]
+    rows += [(100 + i, t, "x") for i, t in enumerate(mixed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.perplexity for r in quality.quality(docs, docs.where("doc_id < 100").select("doc_id")).collect()}
+    assert all(found[100 + i] > 1.5 * found[i] for i in range(3)) and found[0] == found[3]
 
 
 def test_words_are_cut_as_the_tokenizer_does():
