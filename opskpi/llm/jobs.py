@@ -21,6 +21,10 @@ from opskpi.llm import (
 from opskpi.sources.tables import scan_table
 
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.3
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A quarter of the documents, by id, that no model learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -40,7 +44,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         held_out().alias("held_out"),
         F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
     )
 
 
@@ -73,7 +77,7 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without the toxic ones."""
     found = toxicity.scored(docs, _toxicity_model(spark, docs, tables_dir))
-    return found.where("toxicity < 0.5").select(docs.columns)
+    return found.where(F.col("toxicity") < TOXIC).select(docs.columns)
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

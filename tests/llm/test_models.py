@@ -36,6 +36,14 @@ def test_toxicity_on_held_out_documents(spark, data_dir, documents):
     assert scores.columns == [*documents.columns, "toxicity"] and scores.where("toxicity between 0 and 0.1").count() == documents.count()
 
 
+def test_all_documents_predicted_toxic_are_dropped(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    found = jobs.toxicity_job(spark, folder).collect()
+    kept = jobs.drop_toxic(spark, scan_table(spark, folder, "documents"), folder).select("doc_id").collect()
+    assert any(0.3 <= r.score < 0.5 for r in found)
+    assert sorted(r.doc_id for r in kept) == sorted(r.doc_id for r in found if not r.predicted)
+
+
 def test_quality_on_labelled_documents(spark, data_dir, documents):
     folder = os.path.join(data_dir, "sf0.01")
     labels = scan_table(spark, folder, "labels").where(jobs.held_out())
