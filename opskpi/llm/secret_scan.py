@@ -29,10 +29,10 @@ BASE = ["assign", "access", "hex"]
 KINDS = [*BASE, "random"]
 #: Code points of the characters above: "+" to "z".
 FIRST, SIZE = 43, 80
-#: Texts that the model of ordinary words is trained on, at most; picked by a hash of their id.
-SAMPLE = 20_000
 #: Share of ordinary strings that may score above the threshold.
 FALSE_ALARMS = 0.0005
+#: Steps per unit in which scores are counted to find the threshold.
+STEPS = 1000
 
 
 def known_formats(text: Column) -> Column:
@@ -48,10 +48,11 @@ def _pairs(word: Column) -> Column:
 
 
 def _pair_counts(words: DataFrame) -> np.ndarray:
-    """Counts of neighbouring characters in column ``word``: 6,400 numbers."""
+    """Counts of neighbouring characters in ``words(word, n)``: 6,400 numbers."""
     counts = np.zeros(SIZE * SIZE)
-    for row in words.select(F.explode(_pairs(F.col("word"))).alias("pair")).groupBy("pair").count().collect():
-        counts[row["pair"]] = row["count"]
+    pairs = words.select("n", F.explode(_pairs(F.col("word"))).alias("pair"))
+    for row in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["pair"]] = row["n"]
     return counts.reshape(SIZE, SIZE)
 
 
@@ -59,6 +60,18 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 0.1) / (counts + 0.1).sum(axis=1, keepdims=True))
 
 
+def _threshold(scores: DataFrame) -> float:
+    """Score that at most a share of :data:`FALSE_ALARMS` of ``scores(score,
+    n)`` is above, rounded up to the next step."""
+    steps = scores.groupBy(F.ceil(F.col("score") * STEPS).alias("step")).agg(F.sum("n").alias("n")).collect()
+    above, total = 0, sum(row["n"] for row in steps)
+    for row in sorted(steps, key=lambda row: -row["step"]):
+        above += row["n"]
+        if above > FALSE_ALARMS * total:
+            return row["step"] / STEPS
+    return 0.0
+
+
 def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``<id_col>``, ``base`` (spans of known
     formats) and ``added`` (random strings elsewhere). A NULL text is empty;
@@ -74,21 +87,21 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
     value = lambda s: F.when(s["kind"] == "assign", s["part"]).otherwise(s["text"])
     random = found.select(F.explode(F.transform("base", value)).alias("word")).where(f"word rlike '^{ORDINARY}$'")
-    chosen = docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
     ordinary = written(
-        docs.join(F.broadcast(chosen), id_col, "left_semi")
-        .select(text.alias("t"))
+        docs.select(text.alias("t"))
         .select(F.explode(F.regexp_extract_all("t", F.lit(ORDINARY), F.lit(0))).alias("word"))
-        .where("not word rlike '[0-9]'"),
+        .where("not word rlike '[0-9]'")
+        .groupBy("word")
+        .agg(F.count("*").alias("n")),
         "ordinary-words",
     )
-    random_pairs = _pair_counts(random)
+    random_pairs = _pair_counts(random.withColumn("n", F.lit(1)))
     if not random_pairs.any():
         return found.select(id_col, "base", F.filter("long", lambda s: F.lit(False)).alias("added"))
     ratio = (_transitions(random_pairs) - _transitions(_pair_counts(ordinary))).ravel()
     table = F.lit([float(x) for x in ratio])
     mean = lambda word: F.aggregate(_pairs(word), F.lit(0.0), lambda s, p: s + table[p]) / (F.length(word) - 1)
-    least = ordinary.select(F.percentile_approx(mean(F.col("word")), 1 - FALSE_ALARMS, 10_000)).first()[0] or 0.0
+    least = _threshold(ordinary.select(mean(F.col("word")).alias("score"), "n"))
     added = F.filter(apart(F.col("long"), F.col("base")), lambda s: mean(s["text"]) > max(least, 0.0))
     return found.select(id_col, "base", added.alias("added"))
 
