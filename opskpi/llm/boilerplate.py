@@ -47,8 +47,8 @@ def without_boilerplate(
     ``clean_text``, the text without the lines found on at least ``sites``
     different sites (compared without outer white space and letter case).
 
-    A text with copies on several sites counts at the first of them only. Blank
-    lines stay. A NULL text is empty. Rows without a site are cleaned but
+    A line counts on every site that has it, in copied texts too. Blank lines
+    stay. A NULL text is empty. Rows without a site are cleaned but
     don't count. Repeated rows and NULL ids stay; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -56,10 +56,7 @@ def without_boilerplate(
     keys = F.transform(F.split("text", "\n"), _line_key)
     blank = F.xxhash64(F.lit(""))
     same = [F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2")]
-    # A text that was copied to many sites is no boilerplate: it counts at one of them.
-    first = texts.groupBy(*same).agg(F.min("site").alias("site"))
-    lines = texts.select(*same, F.array_distinct(keys).alias("lines")).join(first, ["k1", "k2"])
-    lines = lines.select("site", F.explode("lines").alias("line")).where(F.col("line") != blank)
+    lines = texts.select("site", F.explode(F.array_distinct(keys)).alias("line")).where(F.col("line") != blank)
     common = written(common_lines(lines, sites), "common-lines")
 
     # Removal depends on the text alone, so it is worked out once per text.
