@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers in their regular formats
 are always reported. High-recall generators also propose anything that looks
-like an address or a long number, overlapping or not. Boosted trees learn from
-the format and the surroundings of all candidates in the corpus which of them
-resemble the validated ones; candidates above a calibrated threshold are added.
+like an address or a long number, overlapping or not. Boosted trees judge them
+by format and surroundings. They learn from labelled examples, among them national
+phone numbers and addresses without a full domain, which the regular formats miss;
+candidates above a threshold calibrated on held-out examples are added.
 
 All work on texts is done by built-in SQL functions.
 """
@@ -33,8 +34,18 @@ KINDS = [*BASE, *LOOSE]
 CONTEXT = 16
 HINT = r"(?i)(mail|contact|call|phone|tel|mobile|fax|card|visa|account|address|reach)"
 FEATURES = 8
-#: Share of candidates above the threshold that must be validated ones.
+#: Share of held-out examples above the threshold that must be personal data.
 PRECISION = 0.9
+#: Labelled examples, all made up: every span in every sentence. Phone numbers are
+#: personal data after words such as "call"; other numbers never are.
+PHONES = ["555 123 4567", "(555) 123-4567", "555-123-4567", "555.123.4567", "030 12345678", "0171/2345678", "01 23 45 67 89"]
+NUMBERS = ["1990-2005", "2024-01-31", "10.000.000", "3.1415926", "100 200 300", "1234567890123456"]
+ADDRESSES = ["jane.doe@localhost", "ann@müller.de", "info@company"]
+PRICES = ["5@3", "10@250", "2@1.50"]
+ASKING = ["call {} now", "phone: {}", "Tel. {}", "my mobile is {}", "fax {}", "reach us at {}"]
+OTHER = ["order {} now", "sum: {}", "No. {}", "the total is {}", "part {}", "look at {}"]
+#: Sentences of each kind that are held out, from the end.
+HELD_OUT = 2
 
 
 def _digits(text: Column) -> Column:
@@ -85,11 +96,22 @@ def _features(text: Column, span: Column) -> Column:
     return F.struct(*[v.alias(f"f{i}") for i, v in enumerate(values)])
 
 
+def examples() -> list[tuple[str, bool, bool]]:
+    """Texts with one candidate each, whether it is personal data, and whether
+    the text is held out."""
+    rows = []
+    for sentences, asking in ((ASKING, True), (OTHER, False)):
+        for i, sentence in enumerate(sentences):
+            for spans, personal in ((PHONES, asking), (NUMBERS, False), (ADDRESSES, True), (PRICES, False)):
+                rows += [(sentence.format(span), personal, i >= len(sentences) - HELD_OUT) for span in spans]
+    return rows
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", redact: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``<id_col>``, ``base`` (validated spans) and
     ``added`` (learned ones), with ``redact`` also ``redacted``, the text with
     all of them replaced. A NULL text is empty; repeated rows and NULL ids stay;
-    other columns are ignored. A corpus without both kinds of candidates adds none.
+    other columns are ignored. What is added to a text depends on that text alone.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     loose = F.concat(*[find(F.col("t"), pattern, kind) for kind, pattern in LOOSE.items()])
@@ -102,16 +124,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ),
         "personal-data",
     )
-    overlaps = lambda s: F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    cases = found.select(
-        F.explode(F.transform("loose", lambda c: F.struct(c["x"].alias("x"), overlaps(c["span"]).alias("yes")))).alias("c")
-    )
-    # At most 2 * 21 * 5 * 5 * 2 * 2 * 2 * 4 combinations.
-    rows = cases.groupBy("c.x").agg(F.count_if("c.yes").alias("yes"), F.count_if(~F.col("c.yes")).alias("no")).collect()
-    x = np.array([list(r["x"]) for r in rows], dtype=float).reshape(-1, FEATURES)
-    yes, no = (np.array([r[c] for r in rows], dtype=float) for c in ("yes", "no"))
-    model = boosting.fit(x, yes, no)
-    least = threshold(model.predict(x), yes, no)
+    labelled = docs.sparkSession.createDataFrame(examples(), "t string, yes boolean, held boolean")
+    cases = labelled.select("yes", "held", F.explode(described(F.col("t"))).alias("c")).select("yes", "held", "c.x").collect()
+    x = np.array([list(r["x"]) for r in cases], dtype=float).reshape(-1, FEATURES)
+    yes, held = (np.array([r[c] for r in cases], dtype=bool) for c in ("yes", "held"))
+    model = boosting.fit(x[~held], yes[~held].astype(float), (~yes[~held]).astype(float))
+    least = threshold(model.predict(x[held]), yes[held].astype(float), (~yes[held]).astype(float))
     chosen = F.filter("loose", lambda c: model.score(c["x"]) >= F.lit(least))
     added = apart(F.transform(chosen, lambda c: c["span"]), F.col("base"))
     out = found.withColumn("added", added)
