@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from opskpi.llm import (
     boilerplate,
+    clustering,
     decontamination,
     exact_duplicates,
+    languages,
     near_duplicates,
     packing,
     personal_data,
     quality,
     secret_scan,
     toxicity,
+    vector_codes,
 )
 from opskpi.sources.tables import scan_table
 
@@ -25,9 +28,10 @@ from opskpi.sources.tables import scan_table
 TOXIC = 0.3
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """A quarter of the documents, by id, that no model learns from."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(id_col: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
+    """One of ``parts`` shares of the documents, by id, that a model doesn't
+    learn from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def _toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
@@ -100,3 +104,21 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled as good that are not held out."""
     good = scan_table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~held_out())
     return quality.quality(scan_table(spark, tables_dir, "documents"), good)
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out."""
+    docs = scan_table(spark, tables_dir, "documents")
+    unseen = held_out(parts=5, part=0)
+    model = languages.fit_languages(docs.where(~unseen))
+    return languages.language_spans(docs, model).select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """16-byte code of every embedding vector."""
+    return vector_codes.vector_codes(scan_table(spark, tables_dir, "embeddings"))
+
+
+def clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding vector."""
+    return clustering.clusters(scan_table(spark, tables_dir, "embeddings"))
