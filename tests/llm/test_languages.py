@@ -69,7 +69,7 @@ def test_script_rules_out_languages(spark, model):
 
 def test_odd_and_very_long_texts(spark, model):
     long = text_of("bb", 300_000, random.Random(1))
-    rows = labelled(spark, model, [None, "", " 12 ...\n\U0001f600", long, "x" * 3_000_000, "ab퟿" if False else "日本"])
+    rows = labelled(spark, model, [None, "", " 12 ...\n\U0001f600", long, "x" * 3_000_000, "日本"])
     assert [(r.lang_pred, r.score, r.spans) for r in rows[:3]] == [("und", 0.0, [])] * 3
     assert rows[3].lang_pred == "bb" and [tuple(s) for s in rows[3].spans] == [(0, len(long), "bb")]
     assert rows[4].lang_pred in WORDS and rows[5].lang_pred in WORDS
