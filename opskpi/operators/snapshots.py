@@ -1,5 +1,5 @@
 """Task snapshots: the current row of each task and per-task histories
-(stage transitions and time in stage).
+(stage transitions, time in stage and dated stage periods).
 
 A task table holds one row per synced snapshot; replayed load batches repeat
 whole rows. The current row of a task is its row with the greatest
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.functions import hours_between, norm_key
-from opskpi.operators.ordering import next_rows, number_sorted
+from opskpi.operators.ordering import counted, filled, neighbour, next_rows, number_sorted, sorted_rows
 
 
 
@@ -109,3 +109,38 @@ def time_in_stage(tasks: DataFrame) -> DataFrame:
         F.avg("hours").alias("mean_hours"),
         F.max("hours").alias("max_hours"),
     )
+
+
+def same_task(other: str, keys: tuple[str, ...]) -> Column:
+    """Whether the struct ``other`` has the row's own ``keys``."""
+    same = F.col(other).isNotNull()
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"{other}.{key}"))
+    return same
+
+
+def stage_periods(tasks: DataFrame, keys: tuple[str, ...] = ("source_table", "gid")) -> DataFrame:
+    """Stage history of every task as dated periods: ``keys, period_no, stage,
+    valid_from, valid_to``.
+
+    Snapshots count in the order of their modification (then load, then stage
+    name), repeated ones once. Neighbours in the same normal stage (NULL is one)
+    form a period; it lasts until the next one begins, the last one has no end.
+    A task with very many snapshots is spread over many sort partitions."""
+    order = ["modified_at", "synced_at", "section_name"]
+    log = tasks.select(*keys, *order).distinct().withColumn("stage", norm_key("section_name"))
+    rows = neighbour(sorted_rows(log, [F.col(c).asc_nulls_last() for c in (*keys, *order)]), [*keys, "stage"], "_before")
+    goes_on = same_task("_before", keys)
+    starts = rows.where(~(goes_on & F.col("stage").eqNullSafe(F.col("_before.stage")))).select(
+        *keys, "stage", F.col("modified_at").alias("valid_from"), (~goes_on).alias("_first"), "_p", "_i"
+    )
+    starts = counted(starts.checkpoint(), "_no")
+    starts = filled(starts, F.when(F.col("_first"), F.col("_no")), "_from")
+    starts = neighbour(starts, [*keys, "valid_from"], "_after", after=True)
+    return starts.select(
+        *keys,
+        (F.col("_no") - F.col("_from") + 1).cast("int").alias("period_no"),
+        "stage",
+        "valid_from",
+        F.when(same_task("_after", keys), F.col("_after.valid_from")).alias("valid_to"),
+    )

@@ -394,3 +394,19 @@ FROM {t} GROUP BY 2, 3
 HAVING count(DISTINCT row({", ".join(c for c, _ in _columns(t) if c != "synced_at")})) >= 2"""
     for t in _TABLES.values()
 ])
+
+_SNAPSHOTS = _union([
+    f"SELECT DISTINCT '{t}' AS source_table, gid, modified_at, synced_at, section_name, {_STAGE} AS stage FROM {t}"
+    for t in _TABLES.values()
+])
+
+TASK_STAGE_HISTORY_SQL = f"""WITH marked AS (
+  SELECT *, row_number() OVER w = 1 OR stage IS DISTINCT FROM lag(stage) OVER w AS starts FROM ({_SNAPSHOTS})
+  WINDOW w AS (PARTITION BY source_table, gid ORDER BY modified_at, synced_at, section_name NULLS LAST)
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_table, gid ORDER BY modified_at, synced_at, section_name NULLS LAST) AS n
+  FROM marked WHERE starts
+)
+SELECT source_table, gid, CAST(n AS INTEGER) AS period_no, stage, modified_at AS valid_from,
+  lead(modified_at) OVER (PARTITION BY source_table, gid ORDER BY n) AS valid_to
+FROM numbered"""

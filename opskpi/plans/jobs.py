@@ -23,6 +23,7 @@ from opskpi.plans import forecast as FC
 from opskpi.plans import history as H
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
+from opskpi.plans import stage_history as SH
 from opskpi.sources import ingest as I
 from opskpi.sources import preview as P
 from opskpi.sources.storage import new_run_dir
@@ -379,6 +380,16 @@ def task_current_state_merge_job(spark: SparkSession, tables_dir: str, state_dir
     return A.union_all(frames)
 
 
+def all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``source_table`` and the common columns of every task row."""
+    return A.union_all([df.select(F.lit(t).alias("source_table"), *M.COMMON) for t, df in _all_tables(spark, tables_dir).items()])
+
+
+def task_stage_history_job(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Add the task rows that are new to the stage history at ``history_dir``."""
+    return SH.add_snapshots(spark, all_snapshots(spark, tables_dir), history_dir or new_run_dir(spark, "stage-history"))
+
+
 def scorecard_history_run_job(
     spark: SparkSession, tables_dir: str, history_dir: str | None = None, year: int = 2025, rerun: bool = False
 ) -> DataFrame:
