@@ -91,6 +91,20 @@ def _current(tables: dict[str, DataFrame], workflow: str, cols: list[str]) -> Da
     return current_of(tables[TABLE_OF_WORKFLOW[workflow]], *cols)
 
 
+def current_tasks(tables: dict[str, DataFrame], workflow: str, *cols: str) -> DataFrame:
+    """Current row of every task of a workflow, with ``cols``."""
+    return _current(tables, workflow, list(cols))
+
+
+def is_open(workflow: str) -> Column:
+    """True for a stage in which a task still waits for work; never NULL."""
+    return ~F.coalesce(stage().isin(CLOSED_STAGES[workflow]), F.lit(False))
+
+
+def open_rows(current: DataFrame, workflow: str) -> DataFrame:
+    return current.where(is_open(workflow))
+
+
 def assignee_monthly_output(tables: dict[str, DataFrame]) -> DataFrame:
     """Finished tasks per workflow, assignee and local completion month."""
     frames = []

@@ -410,3 +410,25 @@ TASK_STAGE_HISTORY_SQL = f"""WITH marked AS (
 SELECT source_table, gid, CAST(n AS INTEGER) AS period_no, stage, modified_at AS valid_from,
   lead(modified_at) OVER (PARTITION BY source_table, gid ORDER BY n) AS valid_to
 FROM numbered"""
+
+_FINISHED_DAYS = _union([
+    f"""SELECT trim(assigne_name, ' ') AS person, CAST(completed_at - INTERVAL 5 HOUR AS DATE) AS day FROM {_cur(_TABLES[w])}
+WHERE {_STAGE} = '{_FINISHED[w]}' AND completed_at IS NOT NULL"""
+    for w in _SCORECARD
+])
+
+OUTPUT_BY_TENURE_SQL = f"""WITH stints AS (
+  SELECT trim(name, ' ') AS person, team, start_date, max(end_date) AS last_end, bool_or(end_date IS NULL) AS running
+  FROM staff_roster WHERE start_date IS NOT NULL GROUP BY 1, 2, 3
+), periods AS (
+  SELECT person, team, CAST(k AS INTEGER) AS period, start_date + CAST(30 * k AS INTEGER) AS lo, start_date + CAST(30 * k + 29 AS INTEGER) AS hi
+  FROM stints, range(0, 2000) t(k)
+  WHERE start_date + CAST(30 * k AS INTEGER) >= DATE '2024-01-01' AND start_date + CAST(30 * k + 29 AS INTEGER) <= DATE '2026-07-31'
+    AND (running OR start_date + CAST(30 * k + 29 AS INTEGER) <= last_end)
+), done AS (SELECT person, day, count(*) AS n FROM ({_FINISHED_DAYS}) WHERE person <> '' GROUP BY 1, 2),
+per AS (
+  SELECT p.person, p.team, p.period, p.lo, coalesce(sum(n), 0) AS n FROM periods p
+  LEFT JOIN done d ON d.person = p.person AND d.day BETWEEN p.lo AND p.hi GROUP BY ALL
+)
+SELECT team, period, count(*) AS people, CAST(sum(n) AS BIGINT) AS finished_tasks, sum(n) / count(*) AS tasks_per_person
+FROM per GROUP BY team, period"""

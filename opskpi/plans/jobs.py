@@ -24,6 +24,7 @@ from opskpi.plans import history as H
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
 from opskpi.plans import stage_history as SH
+from opskpi.plans import staffing as ST
 from opskpi.sources import ingest as I
 from opskpi.sources import preview as P
 from opskpi.sources.storage import new_run_dir
@@ -431,3 +432,16 @@ def week_over_week_change_job(spark: SparkSession, tables_dir: str, year: int =
 
 def assignee_cycle_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.assignee_cycle_time(_all_tables(spark, tables_dir))
+
+
+# Staff and tasks ------------------------------------------------------------------
+
+
+def open_task_reassignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.open_task_reassignment(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def output_by_tenure_job(
+    spark: SparkSession, tables_dir: str, first: dt.date = SPAN_FIRST, last: dt.date = dt.date(2026, 7, 31)
+) -> DataFrame:
+    return ST.output_by_tenure(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir), first, last)

@@ -86,10 +86,8 @@ def _watch(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState],
         spells = [Spell(*s) for s in zip(*state.get)] if state.exists else []
         before = {} if state.hasTimedOut else alerts_of(spells)
         for rows in batches:
-            rows = rows.drop_duplicates()
-            for at, synced, section, is_open, stage in zip(
-                rows["at"].tolist(), rows["synced"].tolist(), rows["section"].tolist(), rows["open"].tolist(), rows["stage"].tolist()
-            ):
+            for row in set(zip(*[rows[c].tolist() for c in ("at", "synced", "section", "open", "stage")])):
+                at, synced, section, is_open, stage = row
                 text = lambda x: x if isinstance(x, str) else None
                 spells = with_touch(spells, Spell(at, at, synced, text(section), is_open, text(stage)), limit)
         state.update(tuple(list(x) for x in zip(*spells)))
@@ -108,7 +106,8 @@ def _watch(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState],
             # A timer runs out once the loads are past it, in whole milliseconds.
             state.setTimeoutTimestamp((last.last + limit) // 1000 + 1)
         if out:
-            yield pd.DataFrame(out, columns=["workflow", "gid", "since", "stage", "resumed", "status"]).astype({"resumed": "Int64"})
+            columns = dict(zip(["workflow", "gid", "since", "stage", "resumed", "status"], zip(*out)))
+            yield pd.DataFrame(columns | {"resumed": pd.array(columns["resumed"], dtype="Int64")})
 
     return watch
 
