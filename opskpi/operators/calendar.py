@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opskpi.functions import ascii_trim, in_year, local_date, month_start, since_year, week_start
+from opskpi.functions import LOCAL_OFFSET_HOURS, ascii_trim, in_year, local_date, month_start, since_year, week_start
 
 # Open stages that date a deal by its creation instead of its completion.
 DEAL_OPEN_STAGES = ["Unassigned", "Loading Page", "In Progress", "Paused"]
@@ -31,7 +31,7 @@ def menu_calendar(tasks: DataFrame, year: int = 2025) -> DataFrame:
     )
 
 
-def deal_event(year: int) -> tuple[Column, Column, Column]:
+def deal_event(year: int, offset: int = LOCAL_OFFSET_HOURS) -> tuple[Column, Column, Column]:
     """``(done_branch, open_branch, event)`` of the deal timeline.
 
     Finished deals (stage exactly ``Done``) are dated by completion, open
@@ -39,8 +39,8 @@ def deal_event(year: int) -> tuple[Column, Column, Column]:
     disjoint, so one scan serves both branches instead of a self-union.
     """
     section = F.col("section_name")
-    done = (section == "Done") & F.col("completed_at").isNotNull() & in_year("completed_at", year)
-    open_ = section.isin(DEAL_OPEN_STAGES) & F.col("created_at").isNotNull() & in_year("created_at", year)
+    done = (section == "Done") & F.col("completed_at").isNotNull() & in_year("completed_at", year, offset)
+    open_ = section.isin(DEAL_OPEN_STAGES) & F.col("created_at").isNotNull() & in_year("created_at", year, offset)
     event = F.when(done, F.col("completed_at")).when(open_, F.col("created_at"))
     return done, open_, event
 

@@ -6,7 +6,7 @@ aggregate, so a whole scorecard reads the roster once and reduces it to one
 row before it meets the task side.
 
 All comparisons are raw and case-sensitive, as stored, except the exit
-patterns, which match in any letter case.
+words, which match in any letter case.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 DEPARTMENT = "Operations"
 ACTIVE = "Activo"
-# Status patterns of the two exit kinds (matched case-insensitively).
-VOLUNTARY_PATTERN = "%voluntario%"
-DISMISSAL_PATTERN = "%despido%"
+# Words in the status of the two exit kinds (in any letter case).
+VOLUNTARY_WORD = "voluntario"
+DISMISSAL_WORD = "despido"
 
 # Role rules of the reports: everyone but plain managers, or system specialists only.
 NOT_MANAGER = "not_manager"
@@ -39,11 +39,16 @@ def is_manager() -> Column:
     return F.col("role").contains("Manager")
 
 
+def has_word(status: Column, word: str) -> Column:
+    """``status`` contains ``word``, in any letter case."""
+    return F.lower(status).contains(word.lower())
+
+
 EXIT_MEASURES = ("active", "non_active", "voluntary", "dismissal")
 
 
 def exit_measures(
-    scope: Column, voluntary: str = VOLUNTARY_PATTERN, dismissal: str = DISMISSAL_PATTERN
+    scope: Column, voluntary: str = VOLUNTARY_WORD, dismissal: str = DISMISSAL_WORD
 ) -> dict[str, Column]:
     """Unaliased ``active, non_active, voluntary, dismissal`` counts within
     ``scope``. NULL statuses count in none; a status naming both exit words
@@ -53,36 +58,40 @@ def exit_measures(
     return {
         "active": F.count_if(scope & (status == ACTIVE)),
         "non_active": F.count_if(exited),
-        "voluntary": F.count_if(exited & status.ilike(voluntary)),
-        "dismissal": F.count_if(exited & status.ilike(dismissal)),
+        "voluntary": F.count_if(exited & has_word(status, voluntary)),
+        "dismissal": F.count_if(exited & has_word(status, dismissal)),
     }
 
 
-def exit_counts(scope: Column) -> list[Column]:
-    return [c.alias(n) for n, c in exit_measures(scope).items()]
+def exit_counts(scope: Column, voluntary: str = VOLUNTARY_WORD, dismissal: str = DISMISSAL_WORD) -> list[Column]:
+    return [c.alias(n) for n, c in exit_measures(scope, voluntary, dismissal).items()]
 
 
 def team_scope(team: str, rule: str) -> Column:
     return (F.col("department") == DEPARTMENT) & (F.col("team") == team) & role_rule(rule)
 
 
-def roster_measures(roster: DataFrame, manager_team: str, staff_team: str, rule: str) -> DataFrame:
+def roster_measures(
+    roster: DataFrame, manager_team: str, staff_team: str, rule: str, voluntary: str = VOLUNTARY_WORD, dismissal: str = DISMISSAL_WORD
+) -> DataFrame:
     """One row: ``manager`` (smallest name of an Operations manager of
     ``manager_team``, departed ones included; NULL if none) and the exit
     counts of ``staff_team`` under ``rule``. Always exactly one row."""
     mgr = (F.col("department") == DEPARTMENT) & (F.col("team") == manager_team) & is_manager()
     return roster.agg(
         F.min(F.when(mgr, F.col("name"))).alias("manager"),
-        *exit_counts(team_scope(staff_team, rule)),
+        *exit_counts(team_scope(staff_team, rule), voluntary, dismissal),
     )
 
 
-def roster_rows(roster: DataFrame, manager_team: str, staff_team: str, rule: str) -> DataFrame:
+def roster_rows(
+    roster: DataFrame, manager_team: str, staff_team: str, rule: str, voluntary: str = VOLUNTARY_WORD, dismissal: str = DISMISSAL_WORD
+) -> DataFrame:
     """The measures of :func:`roster_measures` as tally rows
     (``kind, kd, ks, total``): ``manager`` carries the name in ``ks``, the
     counts are keyless kinds. Lets a scorecard combine its task tally and
     its roster side with a union and one aggregate instead of a join."""
-    one = roster_measures(roster, manager_team, staff_team, rule)
+    one = roster_measures(roster, manager_team, staff_team, rule, voluntary, dismissal)
     rows = [F.struct(F.lit("manager").alias("kind"), F.lit(None).cast("date").alias("kd"), F.col("manager").alias("ks"), F.lit(0).cast("long").alias("total"))]
     rows += [
         F.struct(F.lit(f"r_{m}").alias("kind"), F.lit(None).cast("date").alias("kd"), F.lit(None).cast("string").alias("ks"), F.col(m).cast("long").alias("total"))
@@ -203,8 +212,8 @@ def monthly_attrition(roster: DataFrame, span_first, span_last) -> DataFrame:
             person().alias("person"),
             "team",
             F.trunc("end_date", "month").alias("month"),
-            status.ilike(VOLUNTARY_PATTERN).alias("vol"),
-            status.ilike(DISMISSAL_PATTERN).alias("dis"),
+            has_word(status, VOLUNTARY_WORD).alias("vol"),
+            has_word(status, DISMISSAL_WORD).alias("dis"),
         )
         .where((F.col("month") >= lo) & (F.col("month") <= hi))
         .groupBy("month", "team")

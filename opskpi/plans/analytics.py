@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opskpi.functions import ascii_trim, local_date, month_start, norm_key, to_micros
 from opskpi.operators.quantiles import exact_quantiles
-from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, current_state
+from opskpi.operators.snapshots import ORDER_COLUMNS, TIE_BREAK, current_state, latest_first_key
 
 # Normalised stage that marks a task of each workflow as finished.
 FINISHED_STAGE = {
@@ -421,6 +421,47 @@ def team_monthly_output(tables: dict[str, DataFrame], roster: DataFrame) -> Data
     return joined.groupBy("workflow", "team", "month").agg(F.sum("n").cast("long").alias("finished_tasks"))
 
 
+def restated_monthly_output(tables: dict[str, DataFrame], hour: int = 5) -> DataFrame:
+    """How each month's finished tasks changed after they were reported:
+    ``workflow, month, reported, restated, added, removed``.
+
+    A month is reported at ``hour`` UTC on the second day of the next one, from
+    the rows loaded by then; ``restated`` judges by all rows. Both states of a
+    task come from one pass over its rows in load order: every month in which a
+    row says that it was finished adds a mark at that month's report, and the mark
+    sees the row that was current then. Repeated rows are removed before."""
+    frames = []
+    for wf in SCORECARD_WORKFLOWS:
+        rows = tables[TABLE_OF_WORKFLOW[wf]].select(*snapshot_columns()).distinct()
+        done = (stage() == FINISHED_STAGE[wf]) & F.col("completed_at").isNotNull()
+        month = F.when(done, month_start(local_date("completed_at")))
+        report = F.add_months(month, 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(hour))
+        none = F.lit(None)
+        key = F.struct(latest_first_key().alias("order"), month.alias("month"))
+        events = rows.select(
+            "gid",
+            F.explode(
+                F.array(
+                    F.struct(F.col("synced_at").alias("at"), F.lit(0).alias("mark"), none.cast("date").alias("month"), key.alias("row")),
+                    F.struct(report.alias("at"), F.lit(1).alias("mark"), month.alias("month"), F.when(F.lit(False), key).alias("row")),
+                )
+            ).alias("e"),
+        ).select("gid", "e.*").where((F.col("mark") == 0) | F.col("month").isNotNull())
+        task = Window.partitionBy("gid")
+        then = F.min("row").over(task.orderBy("at", "mark").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        marks = events.select("gid", "mark", "month", then.alias("then"), F.min("row").over(task).alias("now")).where("mark = 1")
+        same = lambda state: F.coalesce(F.col(f"{state}.month") == F.col("month"), F.lit(False))
+        per_task = marks.select("gid", "month", same("then").alias("reported"), same("now").alias("restated")).distinct()
+        counts = per_task.groupBy(F.lit(wf).alias("workflow"), "month").agg(
+            F.count_if("reported").alias("reported"),
+            F.count_if("restated").alias("restated"),
+            F.count_if(F.col("restated") & ~F.col("reported")).alias("added"),
+            F.count_if(F.col("reported") & ~F.col("restated")).alias("removed"),
+        )
+        frames.append(counts.where("reported > 0 OR restated > 0"))
+    return union_all(frames)
+
+
 def unrostered_assignees(tables: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
     """Assignees of each task table whose trimmed name is not a trimmed
     roster name (byte for byte), with their rows and distinct tasks."""

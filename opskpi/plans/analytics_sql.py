@@ -432,3 +432,67 @@ per AS (
 )
 SELECT team, period, count(*) AS people, CAST(sum(n) AS BIGINT) AS finished_tasks, sum(n) / count(*) AS tasks_per_person
 FROM per GROUP BY team, period"""
+
+def _restated(w: str) -> str:
+    """Reported months from the rows loaded by each month's report, restated
+    ones from all rows."""
+    month = "CAST(date_trunc('month', CAST(completed_at - INTERVAL 5 HOUR AS DATE)) AS DATE)"
+    done = f"{_STAGE} = '{_FINISHED[w]}' AND completed_at IS NOT NULL"
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in _TIE)
+    return f"""SELECT '{w}' AS workflow, coalesce(r.month, n.month) AS month, count(r.gid) AS reported, count(n.gid) AS restated,
+  count(*) FILTER (r.gid IS NULL) AS added, count(*) FILTER (n.gid IS NULL) AS removed
+FROM (SELECT gid, report AS month FROM (
+  SELECT t.*, m.month AS report FROM {_TABLES[w]} t JOIN (SELECT DISTINCT {month} AS month FROM {_TABLES[w]} WHERE {done}) m
+    ON t.synced_at <= CAST(m.month + INTERVAL 1 MONTH + INTERVAL 29 HOUR AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY gid, m.month ORDER BY modified_at DESC, synced_at DESC, section_name ASC NULLS LAST, {order}) = 1)
+  WHERE {done} AND {month} = report) r
+FULL JOIN (SELECT gid, {month} AS month FROM {_cur(_TABLES[w])} WHERE {done}) n ON r.gid = n.gid AND r.month = n.month
+GROUP BY 1, 2"""
+
+
+RESTATED_MONTHLY_OUTPUT_SQL = _union([_restated(w) for w in _SCORECARD])
+
+_NAMED_TASKS = _union([
+    f"SELECT '{t}' AS source_table, '{w}' AS workflow, *, {_STAGE} AS stage FROM "
+    f"(SELECT gid, task_name, assigne_name, section_name, created_at, completed_at FROM {_cur(t)})"
+    for w, t in _TABLES.items()
+])
+
+DUPLICATE_TASKS_SQL = f"""WITH t AS (
+  SELECT source_table, gid, lower(trim(task_name, ' ')) AS title, created_at FROM ({_NAMED_TASKS}) WHERE created_at IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(created_at - lag(created_at) OVER w > INTERVAL 7 DAY, true) AS starts FROM t
+  WINDOW w AS (PARTITION BY source_table, title ORDER BY created_at, gid)
+), grouped AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY source_table, title ORDER BY created_at, gid) AS g FROM marked
+)
+SELECT source_table, gid, first(gid) OVER w AS original_gid,
+  (epoch_us(created_at) - epoch_us(first(created_at) OVER w)) / 86400000000.0 AS days_after
+FROM grouped WINDOW w AS (PARTITION BY source_table, title, g ORDER BY created_at, gid) QUALIFY NOT starts"""
+
+_SPLIT = "instr(task_name, ' - ')"
+_CLIENT = f"NULLIF(trim(CASE WHEN {_SPLIT} > 0 THEN substr(task_name, {_SPLIT} + 3) ELSE task_name END, ' '), '')"
+
+
+def _first_done(w: str) -> str:
+    return f"min(completed_at) FILTER (workflow = '{w}' AND stage = '{_FINISHED[w]}')"
+
+
+CLIENT_JOURNEY_SQL = f"""SELECT *, (epoch_us(installed_at) - epoch_us(deal_done_at)) / 86400000000.0 AS deal_to_install_days FROM (
+  SELECT {_CLIENT} AS client, count(*) AS tasks, {_first_done('deals')} AS deal_done_at, {_first_done('menus')} AS menu_done_at,
+    {_first_done('qa')} AS qa_approved_at, {_first_done('installations')} AS installed_at, {_first_done('churn')} AS churned_at
+  FROM ({_NAMED_TASKS}) WHERE {_SPLIT} > 0 AND {_CLIENT} IS NOT NULL GROUP BY 1)"""
+
+_OPEN = " OR ".join(f"(workflow = '{w}' AND coalesce(stage NOT IN {_CLOSED[w]}, true))" for w in _SCORECARD)
+_DONE = " OR ".join(f"(workflow = '{w}' AND stage = '{_FINISHED[w]}')" for w in _SCORECARD)
+
+TASK_MART_SQL = f"""WITH teams AS (
+  SELECT trim(name, ' ') AS person, team FROM staff_roster
+  QUALIFY row_number() OVER (PARTITION BY trim(name, ' ') ORDER BY start_date DESC NULLS LAST, team NULLS LAST) = 1
+)
+SELECT workflow, gid, NULLIF(trim(CASE WHEN {_SPLIT} > 0 THEN substr(task_name, 1, {_SPLIT} - 1) END, ' '), '') AS kind, {_CLIENT} AS client,
+  NULLIF(trim(assigne_name, ' '), '') AS assignee, team, stage,
+  CASE WHEN {_DONE} THEN 'finished' WHEN {_OPEN} THEN 'open' ELSE 'closed' END AS state,
+  CAST(created_at - INTERVAL 5 HOUR AS DATE) AS created_on, CAST(completed_at - INTERVAL 5 HOUR AS DATE) AS completed_on,
+  CASE WHEN completed_at >= created_at THEN {_HOURS} END AS cycle_hours
+FROM ({_NAMED_TASKS}) LEFT JOIN teams ON person = NULLIF(trim(assigne_name, ' '), '') WHERE workflow <> 'churn'"""

@@ -19,22 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opskpi.functions import ts_literal
-from opskpi.plans.scorecards import SCORECARDS, WORKFLOWS
+from opskpi.plans.scorecards import HOME, SCORECARDS, WORKFLOWS, Office
 from opskpi.sources.preview import json_records
 from opskpi.sources.storage import child_dirs, complete_children, unique_name
 
 
-
-def scorecard_payloads(tables: dict[str, DataFrame], roster: DataFrame, year: int, as_of: dt.datetime) -> DataFrame:
+def scorecard_payloads(
+    tables: dict[str, DataFrame], roster: DataFrame, year: int, as_of: dt.datetime, office: Office = HOME
+) -> DataFrame:
     """``report, payload``: each scorecard row as a JSON object with every
     column (NULLs kept), for the reports that have a row."""
     frames = []
     for report, build in SCORECARDS.items():
-        card = build(tables[WORKFLOWS[report].table], roster, year, as_of)
+        card = build(tables[WORKFLOWS[report].table], roster, year, as_of, office)
         frames.append(json_records(card, "payload").select(F.lit(report).alias("report"), "payload"))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def run_settings(
+    tables: dict[str, DataFrame], roster: DataFrame, settings: dict[str, tuple[int, Office]], as_of: dt.datetime
+) -> DataFrame:
+    """``setting, report, payload``: the scorecards of each named line of a
+    short settings list (reporting year and office)."""
+    return reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            scorecard_payloads(tables, roster, year, as_of, office).select(F.lit(name).alias("setting"), "report", "payload")
+            for name, (year, office) in settings.items()
+        ],
+    )
+
+
 def monthly_run_dates(first: dt.date, last: dt.date, hour: int = 3) -> list[dt.datetime]:
     """Run instants at ``hour`` UTC on the first day of each month."""
     out, d = [], dt.date(first.year, first.month, 1)

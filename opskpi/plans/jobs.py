@@ -19,16 +19,19 @@ from opskpi.operators import roster as R
 from opskpi.operators import snapshots as SN
 from opskpi.plans import analytics as A
 from opskpi.plans import approx as AP
+from opskpi.plans import clients as CL
 from opskpi.plans import forecast as FC
 from opskpi.plans import history as H
+from opskpi.plans import mart as MT
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
 from opskpi.plans import stage_history as SH
 from opskpi.plans import staffing as ST
+from opskpi.plans import turnaround as TA
 from opskpi.sources import ingest as I
 from opskpi.sources import preview as P
 from opskpi.sources.storage import new_run_dir
-from opskpi.sources.tables import TASK_TABLES, WORKFLOW_TABLES, scan_table
+from opskpi.sources.tables import TASK_TABLES, WORKFLOW_TABLES, scan_declared, scan_table
 
 
 def _tasks(spark: SparkSession, tables_dir: str, workflow: str) -> DataFrame:
@@ -46,20 +49,56 @@ def _workflow_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 # Scorecards -------------------------------------------------------------
 
 
-def menu_scorecard_job(spark: SparkSession, tables_dir: str, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return S.menu_scorecard(_tasks(spark, tables_dir, "menus"), _roster(spark, tables_dir), year, as_of)
+def _scorecard(
+    spark: SparkSession, tables_dir: str, workflow: str, year: int, as_of: dt.datetime, office: S.Office, as_json: bool
+) -> DataFrame:
+    """A scorecard as typed columns, or as one JSON object with every column."""
+    card = S.SCORECARDS[workflow](_tasks(spark, tables_dir, workflow), _roster(spark, tables_dir), year, as_of, office)
+    return P.json_records(card) if as_json else card
+
+
+def menu_scorecard_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2025,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    office: S.Office = S.HOME,
+    as_json: bool = False,
+) -> DataFrame:
+    return _scorecard(spark, tables_dir, "menus", year, as_of, office, as_json)
 
 
-def installation_scorecard_job(spark: SparkSession, tables_dir: str, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return S.installation_scorecard(_tasks(spark, tables_dir, "installations"), _roster(spark, tables_dir), year, as_of)
+def installation_scorecard_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2025,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    office: S.Office = S.HOME,
+    as_json: bool = False,
+) -> DataFrame:
+    return _scorecard(spark, tables_dir, "installations", year, as_of, office, as_json)
 
 
-def qa_scorecard_job(spark: SparkSession, tables_dir: str, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return S.qa_scorecard(_tasks(spark, tables_dir, "qa"), _roster(spark, tables_dir), year, as_of)
+def qa_scorecard_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2025,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    office: S.Office = S.HOME,
+    as_json: bool = False,
+) -> DataFrame:
+    return _scorecard(spark, tables_dir, "qa", year, as_of, office, as_json)
 
 
-def deal_scorecard_job(spark: SparkSession, tables_dir: str, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return S.deal_scorecard(_tasks(spark, tables_dir, "deals"), _roster(spark, tables_dir), year, as_of)
+def deal_scorecard_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2025,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    office: S.Office = S.HOME,
+    as_json: bool = False,
+) -> DataFrame:
+    return _scorecard(spark, tables_dir, "deals", year, as_of, office, as_json)
 
 
 def scorecard_period_job(spark: SparkSession, tables_dir: str, year: int = 2025, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -358,6 +397,25 @@ def scorecard_json_export_job(
     return H.export_scorecards(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir), out, year, as_of)
 
 
+#: Reporting year and customs of each office that gets the scorecards.
+OFFICES = {"home": (2025, S.HOME), "north": (2026, S.Office(offset=-6, voluntary="retiro voluntario"))}
+
+
+def scorecard_settings_run_job(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: dict[str, tuple[int, S.Office]] = OFFICES,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    return H.run_settings(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir), settings, as_of)
+
+
+def churned_records_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every churned-client row as a line of JSON; returns ``gid, record``."""
+    rows = scan_declared(spark, tables_dir, "churned_tasks")
+    return P.export_records(rows, "gid", out_dir or new_run_dir(spark, "churned-records"))
+
+
 def task_snapshot_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return I.ingest_task_snapshots(spark, tables_dir, out_dir or new_run_dir(spark, "snapshot-ingest"))
 
@@ -445,3 +503,27 @@ def output_by_tenure_job(
     spark: SparkSession, tables_dir: str, first: dt.date = SPAN_FIRST, last: dt.date = dt.date(2026, 7, 31)
 ) -> DataFrame:
     return ST.output_by_tenure(_workflow_tables(spark, tables_dir), _roster(spark, tables_dir), first, last)
+
+
+def restated_monthly_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.restated_monthly_output(_workflow_tables(spark, tables_dir))
+
+
+def duplicate_tasks_job(spark: SparkSession, tables_dir: str, within: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    return CL.duplicate_tasks(_all_tables(spark, tables_dir), within)
+
+
+def client_journey_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_journey(_all_tables(spark, tables_dir))
+
+
+def task_mart_job(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Build, check and publish the mart at ``mart_dir``; returns it as readers
+    see it."""
+    tables = _workflow_tables(spark, tables_dir)
+    mart = MT.task_mart(tables, _roster(spark, tables_dir))
+    return MT.publish_mart(spark, mart, tables, mart_dir or new_run_dir(spark, "task-mart"))
+
+
+def task_turnaround_estimate_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    return TA.turnaround_estimates(spark, _workflow_tables(spark, tables_dir), model_dir or new_run_dir(spark, "turnaround"))

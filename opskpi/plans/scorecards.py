@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from opskpi.functions import (
     ascii_trim,
     dashed_label,
+    LOCAL_OFFSET_HOURS,
     in_year,
     local_date,
     local_today,
@@ -88,19 +89,21 @@ class Workflow:
     manager_team: str
     staff_team: str
     role_rule: str
-    facts: Callable[[int], Facts]
+    facts: Callable[[int, int], Facts]
 
 
-def _buckets(event: Column) -> tuple[Column, Column, Column]:
-    day = local_date(event)
+def _buckets(event: Column, offset: int) -> tuple[Column, Column, Column]:
+    day = local_date(event, offset)
     return day, week_start(day), month_start(day)
 
 
-def task_parts(wf: Workflow, year: int, peaks: bool = True, period: bool = True, extra: bool = True) -> tuple[Column, list[Part]]:
+def task_parts(
+    wf: Workflow, year: int, peaks: bool = True, period: bool = True, extra: bool = True, offset: int = LOCAL_OFFSET_HOURS
+) -> tuple[Column, list[Part]]:
     """Prefilter and KPI parts of a workflow: peaks (month, week, day and the
     keyless ``all``), the base's months for the period, and its own parts."""
-    f = wf.facts(year)
-    day, week, month = _buckets(f.event)
+    f = wf.facts(year, offset)
+    day, week, month = _buckets(f.event, offset)
     parts: list[Part] = []
     if peaks:
         parts += [
@@ -124,9 +127,9 @@ def tally_workflow(tasks: DataFrame, wf: Workflow, year: int, **which: bool) ->
 # ---------------------------------------------------------------- workflows
 
 
-def _menu_facts(year: int) -> Facts:
+def _menu_facts(year: int, offset: int) -> Facts:
     done_at = F.col("completed_at")
-    in_base = done_at.isNotNull() & since_year(done_at, year)
+    in_base = done_at.isNotNull() & since_year(done_at, year, offset)
     done = F.col("section_name") == "Done"
     kind = F.col("type_menu")
     return Facts(
@@ -145,12 +148,12 @@ def _menu_facts(year: int) -> Facts:
     )
 
 
-def _installation_facts(year: int) -> Facts:
+def _installation_facts(year: int, offset: int) -> Facts:
     done_at = F.col("completed_at")
-    in_base = done_at.isNotNull() & since_year(done_at, year)
+    in_base = done_at.isNotNull() & since_year(done_at, year, offset)
     installed = (ascii_trim("section_name") == "Installed") & (F.col("completed") == F.lit(True))
     raw = F.col("section_name")
-    denied = (raw == "Denied") & F.col("created_at").isNotNull() & since_year("created_at", year)
+    denied = (raw == "Denied") & F.col("created_at").isNotNull() & since_year("created_at", year, offset)
     backlog = raw.isin(INSTALLATION_BACKLOG_STAGES)
     return Facts(
         prefilter=in_base | denied | backlog,
@@ -167,17 +170,17 @@ def _installation_facts(year: int) -> Facts:
     )
 
 
-def _qa_event_in_year(year: int) -> Column:
+def _qa_event_in_year(year: int, offset: int) -> Column:
     """Local date of ``created_at``, else ``completed_at``, inside ``year``;
     written as two pushable range tests instead of one on a coalesce."""
     created = F.col("created_at")
-    return (created.isNotNull() & in_year(created, year)) | (
-        created.isNull() & in_year("completed_at", year)
+    return (created.isNotNull() & in_year(created, year, offset)) | (
+        created.isNull() & in_year("completed_at", year, offset)
     )
 
 
-def _qa_facts(year: int) -> Facts:
-    in_base = _qa_event_in_year(year)
+def _qa_facts(year: int, offset: int) -> Facts:
+    in_base = _qa_event_in_year(year, offset)
     stage = ascii_trim("section_name")
     return Facts(
         prefilter=in_base,
@@ -193,8 +196,8 @@ def _qa_facts(year: int) -> Facts:
     )
 
 
-def _deal_facts(year: int) -> Facts:
-    done, open_, event = deal_event(year)
+def _deal_facts(year: int, offset: int) -> Facts:
+    done, open_, event = deal_event(year, offset)
     in_base = done | open_
     stage = ascii_trim("section_name")
     return Facts(
@@ -325,11 +328,11 @@ def deal_stage_totals(tasks: DataFrame, year: int = 2025) -> DataFrame:
     return _totals(tasks, DEALS, year, [("done", "total_done"), ("in_progress", "total_in_progress"), ("paused", "total_paused")])
 
 
-def _period(as_of: dt.datetime | None) -> Column:
+def _period(as_of: dt.datetime | None, offset: int = LOCAL_OFFSET_HOURS) -> Column:
     """``Jan 2025 - 31 Jul 2026``: first month of the base to local today;
     NULL on an empty base."""
     first = F.col("m_period")
-    return F.concat(month_label(first), F.lit(" - "), spaced_label(local_today(as_of))).alias("period")
+    return F.concat(month_label(first), F.lit(" - "), spaced_label(local_today(as_of, offset))).alias("period")
 
 
 def scorecard_period(tables: dict[str, DataFrame], year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
@@ -364,16 +367,29 @@ def workflow_throughput(tables: dict[str, DataFrame], year: int = 2025) -> DataF
 # ------------------------------------------------------------- scorecards
 
 
-def _scorecard_summary(tasks: DataFrame, roster: DataFrame, wf: Workflow, year: int) -> DataFrame:
+@dataclass(frozen=True)
+class Office:
+    """What differs between the offices that read the scorecards: hours from
+    UTC, and the words that mark voluntary exits and dismissals."""
+
+    offset: int = LOCAL_OFFSET_HOURS
+    voluntary: str = R.VOLUNTARY_WORD
+    dismissal: str = R.DISMISSAL_WORD
+
+
+HOME = Office()
+
+
+def _scorecard_summary(tasks: DataFrame, roster: DataFrame, wf: Workflow, year: int, office: Office) -> DataFrame:
     """One row with every winner and total of the task side and the roster
     side. Both sides are reduced to ``(kind, kd, ks, total)`` rows, unioned
     and picked in one global aggregate, so no join is needed."""
-    prefilter, parts = task_parts(wf, year)
+    prefilter, parts = task_parts(wf, year, offset=office.offset)
     kinds = {p.kind for p in parts}
     keyed = [k for k in ("month", "week", "day", "person", "country", "reason", "pause", "lost") if k in kinds]
     keyless = [k for k in ("all", "updates", "denied", "backlog", "done", "in_progress", "paused", "approved", "rejected") if k in kinds]
     tallied = tally(tasks.where(prefilter), parts, None if wf.count_rows else "gid")
-    people = R.roster_rows(roster, wf.manager_team, wf.staff_team, wf.role_rule)
+    people = R.roster_rows(roster, wf.manager_team, wf.staff_team, wf.role_rule, office.voluntary, office.dismissal)
     summary = tallied.unionByName(people).agg(
         *[winner(k) for k in keyed],
         *[total_of(k) for k in keyless],
@@ -385,13 +401,15 @@ def _scorecard_summary(tasks: DataFrame, roster: DataFrame, wf: Workflow, year:
     return summary.select("*", *[F.col(f"t_r_{m}").alias(m) for m in R.EXIT_MEASURES])
 
 
-def menu_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
+def menu_scorecard(
+    tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None, office: Office = HOME
+) -> DataFrame:
     """One-row menu fulfillment scorecard; empty when no new menu was
     finished or nobody qualifies as top person."""
     wf = MENUS
-    summary = _scorecard_summary(tasks, roster, wf, year)
+    summary = _scorecard_summary(tasks, roster, wf, year, office)
     return summary.where(F.col("w_month").isNotNull() & F.col("w_person").isNotNull()).select(
-        _period(as_of),
+        _period(as_of, office.offset),
         F.col("t_all").alias("total_new_menus"),
         F.col("t_updates").alias("total_updated_menus"),
         _average(),
@@ -406,14 +424,16 @@ def menu_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of:
     )
 
 
-def installation_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
+def installation_scorecard(
+    tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None, office: Office = HOME
+) -> DataFrame:
     """One-row installation scorecard; empty when any of its top-1 parts
     (peaks, denial reason, person, country) has no row."""
     wf = INSTALLATIONS
-    summary = _scorecard_summary(tasks, roster, wf, year)
+    summary = _scorecard_summary(tasks, roster, wf, year, office)
     required = F.col("w_month").isNotNull() & F.col("w_reason").isNotNull() & F.col("w_person").isNotNull() & F.col("w_country").isNotNull()
     return summary.where(required).select(
-        _period(as_of),
+        _period(as_of, office.offset),
         F.col("t_all").alias("total_installed"),
         F.col("t_backlog").alias("total_in_progress"),
         _average(),
@@ -433,12 +453,14 @@ def installation_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025
     )
 
 
-def qa_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
+def qa_scorecard(
+    tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None, office: Office = HOME
+) -> DataFrame:
     """One-row QA scorecard, also on empty input (missing tops are NULL)."""
     wf = QA
-    summary = _scorecard_summary(tasks, roster, wf, year)
+    summary = _scorecard_summary(tasks, roster, wf, year, office)
     return summary.select(
-        _period(as_of),
+        _period(as_of, office.offset),
         F.col("t_approved").alias("total_approved"),
         F.col("t_in_progress").alias("total_in_progress"),
         F.col("t_paused").alias("total_paused"),
@@ -458,12 +480,14 @@ def qa_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: d
     )
 
 
-def deal_scorecard(tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None) -> DataFrame:
+def deal_scorecard(
+    tasks: DataFrame, roster: DataFrame, year: int = 2025, as_of: dt.datetime | None = None, office: Office = HOME
+) -> DataFrame:
     """One-row deal creation scorecard, also on empty input."""
     wf = DEALS
-    summary = _scorecard_summary(tasks, roster, wf, year)
+    summary = _scorecard_summary(tasks, roster, wf, year, office)
     return summary.select(
-        _period(as_of),
+        _period(as_of, office.offset),
         F.col("t_done").alias("total_done"),
         F.col("t_in_progress").alias("total_in_progress"),
         F.col("t_paused").alias("total_paused"),
@@ -556,8 +580,8 @@ def monthly_stage_totals(qa: DataFrame, deals: DataFrame, year: int = 2025) -> D
     frames = []
     for wf, df in ((QA, qa), (DEALS, deals)):
         wanted = {k for k, _ in _YEARLY_MEASURES[wf.name]}
-        f = wf.facts(year)
-        month = _buckets(f.event)[2]
+        f = wf.facts(year, LOCAL_OFFSET_HOURS)
+        month = _buckets(f.event, LOCAL_OFFSET_HOURS)[2]
         parts = [Part(p.kind, p.when, month) for p in f.parts if p.kind in wanted]
         counted = tally(df.where(f.prefilter), parts, "gid")
         frames.append(

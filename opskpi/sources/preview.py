@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,12 +22,20 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
-def json_records(df: DataFrame, column: str = "json") -> DataFrame:
-    """One JSON object per row, keyed by column name in column order, with
+def json_object(cols: Sequence[str]) -> Column:
+    """The row as one JSON object keyed by column name in column order, with
     NULL values written as JSON null instead of being dropped."""
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias(column))
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), options)
+
+
+def json_records(df: DataFrame, column: str = "json") -> DataFrame:
+    """One JSON object per row."""
+    return df.select(json_object(df.columns).alias(column))
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write rows as JSON lines, keeping NULL fields."""
-    df.write.option("ignoreNullFields", "false").json(path)
+def export_records(df: DataFrame, key: str, out_dir: str) -> DataFrame:
+    """Write one JSON object per line to ``out_dir``; returns ``key, record``."""
+    records = df.select(key, json_object(df.columns).alias("record"))
+    records.select("record").write.text(out_dir)
+    return records
