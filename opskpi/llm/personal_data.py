@@ -17,21 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.llm import boosting
-from opskpi.llm.spans import apart, bound, count, find, listed, replaced
+from opskpi.llm.spans import CONTEXT, apart, bound, count, find, in_pieces, listed, replaced
 from opskpi.llm.storage import written
 
 # Quantifiers are possessive where that changes no match: Java's matcher then
 # needs neither stack nor second attempts on very long runs.
 LOCAL = r"[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE = ["email", "ip", "card", "phone"]
 #: Candidates: any word with an "@", any number of seven or more digits and separators.
-LOOSE = {"address": r"[^\s@]{1,64}@[^\s@]{1,255}", "number": r"\+?[0-9(][0-9().\x20/-]{5,30}[0-9]"}
+LOOSE = {"address": r"[^\s@]{1,64}@[^\s@]{1,255}", "number": r"(?<![0-9])\+?[0-9(][0-9().\x20/-]{5,30}[0-9](?![0-9])"}
 KINDS = [*BASE, *LOOSE]
-CONTEXT = 16
 HINT = r"(?i)(mail|contact|call|phone|tel|mobile|fax|card|visa|account|address|reach)"
 FEATURES = 8
 #: Share of held-out examples above the threshold that must be personal data.
@@ -78,11 +77,9 @@ def validated(text: Column) -> Column:
     return F.concat(find(text, EMAIL, "email"), ips, cards, phones)
 
 
-def _features(text: Column, span: Column) -> Column:
+def _features(span: Column) -> Column:
     """Format and context of a candidate, as small numbers."""
     found, digits = span["text"], F.length(_digits(span["text"]))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
     values = [
         (span["kind"] == "address").cast("int"),
         F.least(digits, F.lit(20)),
@@ -90,8 +87,8 @@ def _features(text: Column, span: Column) -> Column:
         F.least(F.size(F.split(found, r"[\x20-]")) - 1, F.lit(4)),
         F.contains(found, F.lit("(")).cast("int"),
         F.startswith(found, F.lit("+")).cast("int"),
-        before.rlike(HINT).cast("int"),
-        before.rlike(r"\w$").cast("int") + 2 * after.rlike(r"^\w").cast("int"),
+        span["part"].rlike(HINT).cast("int"),
+        span["part"].rlike(r"\w\n").cast("int") + 2 * span["part"].rlike(r"\n\w$").cast("int"),
     ]
     return F.struct(*[v.alias(f"f{i}") for i, v in enumerate(values)])
 
@@ -107,6 +104,24 @@ def examples() -> list[tuple[str, bool, bool]]:
     return rows
 
 
+def _described(text: Column) -> Column:
+    """Validated spans, whose ``x`` is NULL, and other candidates that touch
+    none of them, with their features ``x``."""
+    numbers = "struct<" + ",".join(f"f{i}:int" for i in range(FEATURES)) + ">"
+
+    def search(piece: Column, earlier: Column, later: Column) -> Column:
+        around = F.right(earlier, F.lit(CONTEXT)), F.left(later, F.lit(1))
+        loose = F.concat(*[find(piece, pattern, kind, around=around) for kind, pattern in LOOSE.items()])
+
+        def judged(base: Column) -> Column:
+            known = F.transform(base, lambda s: s.withField("x", F.lit(None).cast(numbers)))
+            return F.concat(known, F.transform(apart(loose, base), lambda s: s.withField("x", _features(s).cast(numbers))))
+
+        return bound(validated(piece), judged)
+
+    return in_pieces(text, search)
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", redact: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``<id_col>``, ``base`` (validated spans) and
     ``added`` (learned ones), with ``redact`` also ``redacted``, the text with
@@ -114,28 +129,23 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     other columns are ignored. What is added to a text depends on that text alone.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    loose = F.concat(*[find(F.col("t"), pattern, kind) for kind, pattern in LOOSE.items()])
-    described = lambda t: F.transform(
-        loose, lambda s: F.struct(s.alias("span"), _features(t, s).alias("x"))
-    )
     found = written(
-        docs.select(F.col(id_col), text.alias("t")).select(
-            id_col, validated(F.col("t")).alias("base"), described(F.col("t")).alias("loose"), *(["t"] if redact else [])
-        ),
+        docs.select(F.col(id_col), text.alias("t")).select(id_col, _described(F.col("t")).alias("all"), *(["t"] if redact else [])),
         "personal-data",
     )
     labelled = docs.sparkSession.createDataFrame(examples(), "t string, yes boolean, held boolean")
-    cases = labelled.select("yes", "held", F.explode(described(F.col("t"))).alias("c")).select("yes", "held", "c.x").collect()
+    cases = labelled.select("yes", "held", F.explode(_described(F.col("t"))).alias("c")).select("yes", "held", "c.x").where("x IS NOT NULL").collect()
     x = np.array([list(r["x"]) for r in cases], dtype=float).reshape(-1, FEATURES)
     yes, held = (np.array([r[c] for r in cases], dtype=bool) for c in ("yes", "held"))
     model = boosting.fit(x[~held], yes[~held].astype(float), (~yes[~held]).astype(float))
     least = threshold(model.predict(x[held]), yes[held].astype(float), (~yes[held]).astype(float))
-    chosen = F.filter("loose", lambda c: model.score(c["x"]) >= F.lit(least))
-    added = apart(F.transform(chosen, lambda c: c["span"]), F.col("base"))
-    out = found.withColumn("added", added)
+    plain = lambda s: s.dropFields("x")
+    base = F.transform(F.filter("all", lambda s: s["x"].isNull()), plain)
+    added = F.transform(F.filter("all", lambda s: s["x"].isNotNull() & (model.score(s["x"]) >= F.lit(least))), plain)
+    out = found.withColumn("base", base).withColumn("added", added).drop("all")
     if redact:
         out = out.withColumn("redacted", replaced(F.col("t"), F.concat("base", "added"))).drop("t")
-    return out.drop("loose")
+    return out
 
 
 def threshold(scores: np.ndarray, yes: np.ndarray, no: np.ndarray, precision: float = PRECISION) -> float:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opskpi.llm.spans import apart, count, find, listed
+from opskpi.llm.spans import apart, bound, count, find, in_pieces, listed
 from opskpi.llm.storage import written
 
 NAME = "(?i:password|passwd|secret|token|api_?key)"
@@ -43,8 +43,24 @@ def known_formats(text: Column) -> Column:
 
 def _pairs(word: Column) -> Column:
     """Each two neighbouring characters as one number."""
-    code = lambda i: F.ascii(F.substring(word, i, F.lit(1))) - FIRST
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: code(i) * SIZE + code(i + 1))
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - FIRST)
+    pair = lambda all_of: F.transform(F.slice(all_of, 1, F.length(word) - 1), lambda c, i: c * SIZE + all_of[i + 1])
+    return bound(codes, pair)
+
+
+def _described(text: Column) -> Column:
+    """Secrets in known formats, and long strings that touch none of them."""
+
+    def search(piece: Column, earlier: Column, later: Column) -> Column:
+        return bound(known_formats(piece), lambda base: F.concat(base, apart(find(piece, LONG, "random"), base)))
+
+    return in_pieces(text, search)
+
+
+def _ordinary_words(text: Column) -> Column:
+    """Strings that aren't part of a secret in a known format."""
+    rest = F.regexp_replace(text, "|".join([ASSIGN, ACCESS, HEX]), " ")
+    return F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))
 
 
 def _pair_counts(words: DataFrame) -> np.ndarray:
@@ -79,21 +95,16 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     secrets in known formats has nothing to learn from and adds none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = written(
-        docs.select(F.col(id_col), text.alias("t")).select(
-            id_col, known_formats(F.col("t")).alias("base"), find(F.col("t"), LONG, "random").alias("long")
-        ),
-        "secrets",
+    found = written(docs.select(F.col(id_col), _described(text).alias("all")), "secrets")
+    found = found.select(
+        id_col,
+        F.filter("all", lambda s: s["kind"] != "random").alias("base"),
+        F.filter("all", lambda s: s["kind"] == "random").alias("long"),
     )
     value = lambda s: F.when(s["kind"] == "assign", s["part"]).otherwise(s["text"])
     random = found.select(F.explode(F.transform("base", value)).alias("word")).where(f"word rlike '^{ORDINARY}$'")
     ordinary = written(
-        docs.select(text.alias("t"))
-        .select(F.explode(F.regexp_extract_all("t", F.lit(ORDINARY), F.lit(0))).alias("word"))
-        .where("not word rlike '[0-9]'")
-        .groupBy("word")
-        .agg(F.count("*").alias("n")),
-        "ordinary-words",
+        docs.select(F.explode(_ordinary_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "ordinary-words"
     )
     random_pairs = _pair_counts(random.withColumn("n", F.lit(1)))
     if not random_pairs.any():
@@ -102,7 +113,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     table = F.lit([float(x) for x in ratio])
     mean = lambda word: F.aggregate(_pairs(word), F.lit(0.0), lambda s, p: s + table[p]) / (F.length(word) - 1)
     least = _threshold(ordinary.select(mean(F.col("word")).alias("score"), "n"))
-    added = F.filter(apart(F.col("long"), F.col("base")), lambda s: mean(s["text"]) > max(least, 0.0))
+    added = F.filter("long", lambda s: mean(s["text"]) > max(least, 0.0))
     return found.select(id_col, "base", added.alias("added"))
 
 
