@@ -9,8 +9,11 @@ whatever the size of the corpus. Sequences are filled by *patterns*, such as
   solved by multiplicative weights: each round prices the lengths, finds the most
   valuable pattern by a knapsack over the capacity, uses it, and lowers the
   prices of what it covered;
+* rounds go on until the patterns cover all lengths; each round covers at least
+  one, so there are at most as many rounds as lengths;
 * the fractional solution is rounded down, and the pieces left over are placed
-  best-fit, longest first, again by length and count.
+  best-fit, longest first, again by length and count. Should best-fit alone need
+  fewer sequences, its plan is taken.
 
 The plan says which pattern the k-th piece of a length belongs to, so pieces
 find their places in parallel.
@@ -37,7 +40,6 @@ from opskpi.llm.wordhash import GROUP_BYTES, run_hashes
 
 #: Words whose ids a Python worker remembers (about 50 bytes each).
 REMEMBERED = 1_500_000
-ROUNDS = 300
 #: Below this code point the tokenizer's letter, digit and space classes are stable across Unicode versions.
 PLAIN = 0x180
 LETTER, DIGIT, SPACE, OTHER = range(4)
@@ -205,35 +207,44 @@ def _best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dic
     return dict(found)
 
 
+def sequences(plan: list[tuple[int, dict[int, int]]]) -> int:
+    return sum(times for times, _ in plan)
+
+
 def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """Patterns ``(times, {length: count})`` that hold exactly ``counts``
     pieces of each length, each within ``capacity``."""
     left = {n: c for n, c in counts.items() if c > 0}
+    full = [(left.pop(capacity), {capacity: 1})] if capacity in left else []
+    plain = _best_fit(dict(left), capacity)
+    solved = _covering_patterns(left, capacity)
+    return full + (solved if sequences(solved) <= sequences(plain) else plain)
+
+
+def _covering_patterns(left: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """The rounded solution of the linear program, and best-fit for the rest."""
     plan: list[tuple[int, dict[int, int]]] = []
-    for n in [n for n in left if n == capacity]:
-        plan.append((left.pop(n), {n: 1}))
-    if left:
-        lengths = np.array(sorted(left))
-        demand = np.array([left[n] for n in lengths], dtype=float)
-        prices, covered = lengths / capacity, np.zeros(len(lengths))
-        uses: dict[tuple, float] = defaultdict(float)
-        for _ in range(ROUNDS):
-            pattern = _best_pattern(lengths, prices, capacity)
-            index, many = np.array(list(pattern)), np.array(list(pattern.values()))
-            step = (np.maximum(demand[index] - covered[index], 0) / many).min()
-            if step > 0:
-                covered[index] += step * many
-                uses[tuple(sorted(pattern.items()))] += step
-            prices[index] *= np.exp(-np.maximum(step * many / demand[index], 0.05))
-            prices[covered >= demand - 1e-9] = 0
-            if not prices.any():
-                break
-        for pattern, use in sorted(uses.items(), key=lambda x: -x[1]):
-            times = min([int(use + 1e-9), *(left[int(lengths[i])] // k for i, k in pattern)])
-            if times:
-                plan.append((times, {int(lengths[i]): k for i, k in pattern}))
-                for i, k in pattern:
-                    left[int(lengths[i])] -= times * k
+    left = dict(left)
+    lengths = np.array(sorted(left), dtype=np.int64)
+    demand = np.array([left[n] for n in lengths], dtype=float)
+    # Long pieces are harder to place; at first they are worth a little more for their length.
+    prices, open_demand = (lengths / capacity) ** 1.2, demand.copy()
+    uses: dict[tuple, float] = defaultdict(float)
+    while (open_demand > 0).any():
+        pattern = _best_pattern(lengths, prices, capacity)
+        index, many = np.array(list(pattern)), np.array(list(pattern.values()))
+        step = (open_demand[index] / many).min()
+        open_demand[index] -= step * many
+        open_demand[open_demand < 1e-9 * demand] = 0
+        uses[tuple(sorted(pattern.items()))] += step
+        prices[index] *= np.exp(-step * many / demand[index])
+        prices[open_demand == 0] = 0
+    for pattern, use in sorted(uses.items(), key=lambda x: -x[1]):
+        times = min([int(use + 1e-9), *(left[int(lengths[i])] // k for i, k in pattern)])
+        if times:
+            plan.append((times, {int(lengths[i]): k for i, k in pattern}))
+            for i, k in pattern:
+                left[int(lengths[i])] -= times * k
     return plan + _best_fit({n: c for n, c in left.items() if c}, capacity)
 
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from opskpi.llm import jobs, packing, quality, toxicity
@@ -139,3 +140,17 @@ def test_plan_holds_exactly_the_pieces():
             for n, k in pattern.items():
                 held[n] += times * k
         assert held == Counter(counts)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_plan_is_never_worse_than_best_fit(seed):
+    r = np.random.default_rng(seed)
+    lengths = r.integers(1, 97, 3000) if seed % 2 else np.clip(np.exp(r.normal(3, 0.7, 3000)).astype(int), 1, 96)
+    counts = Counter(lengths.tolist())
+    plan = packing.plan_patterns(counts, 96)
+    held = Counter()
+    for times, pattern in plan:
+        assert sum(n * k for n, k in pattern.items()) <= 96
+        held.update({n: times * k for n, k in pattern.items()})
+    assert held == counts
+    assert packing.sequences(plan) <= packing.sequences(packing._best_fit(dict(counts), 96))
