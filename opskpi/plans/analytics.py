@@ -128,7 +128,7 @@ def assignee_monthly_leaderboard(output: DataFrame, k: int = 3) -> DataFrame:
 
 
 def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
-    """``workflow, month, assignee, hours`` of every finished task with a
+    """``workflow, gid, month, assignee, hours`` of every finished task with a
     valid creation time (creation to completion, fractional hours)."""
     frames = []
     for wf in SCORECARD_WORKFLOWS:
@@ -137,6 +137,7 @@ def cycle_hours(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(
             valid.select(
                 F.lit(wf).alias("workflow"),
+                "gid",
                 "month",
                 clean_name("assigne_name").alias("assignee"),
                 ((to_micros("completed_at") - to_micros("created_at")) / F.lit(3_600_000_000.0)).alias("hours"),
