@@ -11,6 +11,7 @@ from opskpi.functions.time import (
     in_year,
     local_date,
     local_today,
+    local_ts,
     month_label,
     month_start,
     since_year,
@@ -32,6 +33,7 @@ __all__ = [
     "is_blank",
     "local_date",
     "local_today",
+    "local_ts",
     "month_label",
     "month_start",
     "non_blank",

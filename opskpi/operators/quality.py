@@ -155,8 +155,8 @@ def stage_vocabulary(df: DataFrame, table: str, recognized: Column) -> DataFrame
     ).select(F.lit(table).alias("source_table"), "*")
 
 
-def normalized_name() -> Column:
-    return F.lower(collapse_spaces("assigne_name"))
+def normalized_name(name: str = "assigne_name") -> Column:
+    return F.lower(collapse_spaces(name))
 
 
 def assignee_name_variants(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Task snapshots: the current row of each task and per-task histories
-(stage transitions, time in stage and dated stage periods).
+(stage transitions, time in stage, dated stage periods and daily boards).
 
 A task table holds one row per synced snapshot; replayed load batches repeat
 whole rows. The current row of a task is its row with the greatest
@@ -13,10 +13,12 @@ one row of a task, however many snapshots it has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opskpi.functions import hours_between, norm_key
+from opskpi.functions import hours_between, local_date, norm_key
 from opskpi.operators.ordering import counted, filled, neighbour, next_rows, number_sorted, sorted_rows
 
 
@@ -144,3 +146,42 @@ def stage_periods(tasks: DataFrame, keys: tuple[str, ...] = ("source_table", "gi
         "valid_from",
         F.when(same_task("_after", keys), F.col("_after.valid_from")).alias("valid_to"),
     )
+
+
+def daily_board_flow(tasks: DataFrame, first: dt.date, last: dt.date, keys: tuple[str, str] = ("source_table", "gid")) -> DataFrame:
+    """Every local day's board from ``first`` to ``last``: tasks per stage at the
+    end of the day, and how many came and went since the evening before.
+
+    Only the last row of a task and day counts, which is picked before the
+    shuffle; repeated rows and the order of loads make no difference. A task
+    then has at most one row a day, and a stage one count a day, so the windows
+    stay small however much the tables grow."""
+    table = keys[0]
+    latest = F.max(F.struct("modified_at", *[x for c in ("synced_at", "section_name") for x in (F.col(c).isNull(), F.col(c))]))
+    evenings = (
+        tasks.where(F.col("modified_at").isNotNull())
+        .groupBy(*keys, local_date("modified_at").alias("day"))
+        .agg(latest.alias("_row"))
+        .where(F.col("day") <= F.lit(last))
+        .select(*keys, "day", F.struct(norm_key("_row.section_name").alias("stage")).alias("now"))
+        .withColumn("before", F.lag("now").over(Window.partitionBy(*keys).orderBy("day")))
+    )
+    moved = evenings.where(F.col("before").isNull() | ~F.col("now.stage").eqNullSafe(F.col("before.stage")))
+    sides = F.array(
+        F.struct(F.col("now.stage").alias("stage"), F.lit(1).alias("came"), F.lit(0).alias("went")),
+        F.when(F.col("before").isNotNull(), F.struct(F.col("before.stage").alias("stage"), F.lit(0).alias("came"), F.lit(1).alias("went"))),
+    )
+    # All that happened earlier is the board of the evening before the first day.
+    day = F.greatest(F.col("day"), F.lit(first - dt.timedelta(days=1)))
+    moves = moved.select(table, day.alias("day"), F.explode(F.filter(sides, lambda s: s.isNotNull())).alias("m"))
+    moves = moves.groupBy(table, "m.stage", "day").agg(F.sum("m.came").alias("came"), F.sum("m.went").alias("went"))
+    days = Window.partitionBy(table, "stage").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last))
+    boards = moves.select("*", F.sum(F.col("came") - F.col("went")).over(days).alias("tasks"), until.alias("until")).select(
+        table, "stage", "came", "went", "tasks", F.col("day").alias("_moved"), F.explode(F.sequence("day", "until")).alias("day")
+    )
+    that_day = lambda c: F.when(F.col("day") == F.col("_moved"), F.col(c)).otherwise(0)
+    flow = boards.where(F.col("day") >= F.lit(first)).select(
+        table, "day", "stage", "tasks", that_day("came").alias("moved_in"), that_day("went").alias("moved_out")
+    )
+    return flow.where("tasks > 0 OR moved_in > 0 OR moved_out > 0")

@@ -35,23 +35,13 @@ class Part:
     key: Column | None = None
 
 
-def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid", approx_rsd: float | None = None) -> DataFrame:
-    """Count rows (``id_col=None``) or distinct ids per ``(kind, key)``.
-
-    Returns ``kind string, kd date, ks string, total bigint``: date keys
-    (calendar buckets) land in ``kd`` and every other key, as a string, in
-    ``ks``; keyless kinds have both NULL. One row per group with at least one
-    qualifying row. NULL conditions drop the row (SQL three-valued logic);
-    NULL ids are not counted but still create the group.
+def expand(df: DataFrame, parts: list[Part], id_col: str | None = "gid") -> DataFrame:
+    """One row ``kind, kd, ks`` (and ``_id``) for each part that a row of ``df``
+    qualifies for.
 
     Every condition and key is projected once per input row before the
     expansion, so expressions shared by several KPIs (the local date, the
-    trimmed stage) are computed once.
-
-    With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with
-    that relative standard deviation: fixed-size sketches are merged instead
-    of shuffling ids, for dashboards over very large tables.
-    """
+    trimmed stage) are computed once."""
     cols = [F.col(id_col).alias("_id")] if id_col is not None else []
     for i, p in enumerate(parts):
         cols.append(p.when.alias(f"_c{i}"))
@@ -71,9 +61,24 @@ def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid", approx_r
             kd, ks = null_date, F.col(k).cast("string")
         entries.append(F.struct(F.lit(p.kind).alias("kind"), kd.alias("kd"), ks.alias("ks"), F.col(f"_c{i}").alias("ok")))
     ids = ["_id"] if id_col is not None else []
-    expanded = projected.select(*ids, F.explode(F.array(*entries)).alias("p")).where(F.col("p.ok")).select(
+    return projected.select(*ids, F.explode(F.array(*entries)).alias("p")).where(F.col("p.ok")).select(
         "p.kind", "p.kd", "p.ks", *ids
     )
+
+def tally(df: DataFrame, parts: list[Part], id_col: str | None = "gid", approx_rsd: float | None = None) -> DataFrame:
+    """Count rows (``id_col=None``) or distinct ids per ``(kind, key)``.
+
+    Returns ``kind string, kd date, ks string, total bigint``: date keys
+    (calendar buckets) land in ``kd`` and every other key, as a string, in
+    ``ks``; keyless kinds have both NULL. One row per group with at least one
+    qualifying row. NULL conditions drop the row (SQL three-valued logic);
+    NULL ids are not counted but still create the group.
+
+    With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with
+    that relative standard deviation: fixed-size sketches are merged instead
+    of shuffling ids, for dashboards over very large tables.
+    """
+    expanded = expand(df, parts, id_col)
     if id_col is None:
         measure = F.count(F.lit(1))
     elif approx_rsd is not None:

@@ -496,3 +496,31 @@ SELECT workflow, gid, NULLIF(trim(CASE WHEN {_SPLIT} > 0 THEN substr(task_name,
   CAST(created_at - INTERVAL 5 HOUR AS DATE) AS created_on, CAST(completed_at - INTERVAL 5 HOUR AS DATE) AS completed_on,
   CASE WHEN completed_at >= created_at THEN {_HOURS} END AS cycle_hours
 FROM ({_NAMED_TASKS}) LEFT JOIN teams ON person = NULLIF(trim(assigne_name, ' '), '') WHERE workflow <> 'churn'"""
+
+CLIENT_RETENTION_COHORTS_SQL = f"""WITH starts AS (
+  SELECT client, installed_at AS start, {_month('installed_at')} AS cohort FROM ({CLIENT_JOURNEY_SQL}) WHERE installed_at IS NOT NULL
+), churn AS (
+  SELECT client, min(completed_at) AS lost FROM starts JOIN (
+    SELECT {_CLIENT} AS client, completed_at FROM ({_NAMED_TASKS}) WHERE workflow = 'churn' AND stage = 'churned' AND {_SPLIT} > 0) USING (client)
+  WHERE completed_at >= start GROUP BY client
+)
+SELECT cohort, CAST(age AS INTEGER) AS age, count(*) AS clients, count(*) FILTER (lost IS NULL OR lost > start + INTERVAL 30 DAY * age) AS retained,
+  count(*) FILTER (lost IS NULL OR lost > start + INTERVAL 30 DAY * age) / count(*) AS retention
+FROM starts LEFT JOIN churn USING (client), range(1, 1000) t(age)
+WHERE cohort + INTERVAL 1 MONTH + INTERVAL 5 HOUR + INTERVAL 30 DAY * age <= TIMESTAMP '2026-08-01 03:00:00' GROUP BY 1, 2"""
+
+_EVENING = "CAST(day + INTERVAL 29 HOUR AS TIMESTAMP)"
+
+DAILY_BOARD_FLOW_SQL = f"""WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2023-12-31', DATE '2026-08-01', INTERVAL 1 DAY) t(d)
+), board AS (
+  SELECT source_table, gid, stage, day FROM ({TASK_STAGE_HISTORY_SQL}) JOIN days
+    ON valid_from < {_EVENING} AND (valid_to IS NULL OR valid_to >= {_EVENING})
+), steps AS (
+  SELECT b.source_table, b.day, b.stage, a.stage AS old, a.gid IS NOT NULL AS known, a.gid IS NULL OR a.stage IS DISTINCT FROM b.stage AS moved
+  FROM board b LEFT JOIN board a ON a.source_table = b.source_table AND a.gid = b.gid AND a.day + 1 = b.day WHERE b.day >= DATE '2024-01-01'
+)
+SELECT source_table, day, stage, CAST(sum(here) AS BIGINT) AS tasks, CAST(sum(came) AS BIGINT) AS moved_in, CAST(sum(went) AS BIGINT) AS moved_out
+FROM (SELECT source_table, day, stage, 1 AS here, CAST(moved AS INTEGER) AS came, 0 AS went FROM steps
+  UNION ALL SELECT source_table, day, old, 0, 0, 1 FROM steps WHERE known AND moved)
+GROUP BY 1, 2, 3"""

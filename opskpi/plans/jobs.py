@@ -7,6 +7,7 @@ the caller passes in."""
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,14 @@ from opskpi.operators import snapshots as SN
 from opskpi.plans import analytics as A
 from opskpi.plans import approx as AP
 from opskpi.plans import clients as CL
+from opskpi.plans import evidence as EV
 from opskpi.plans import forecast as FC
 from opskpi.plans import history as H
+from opskpi.plans import loss_risk as LR
 from opskpi.plans import mart as MT
 from opskpi.plans import merge as M
 from opskpi.plans import scorecards as S
+from opskpi.plans import sharing as SR
 from opskpi.plans import stage_history as SH
 from opskpi.plans import staffing as ST
 from opskpi.plans import turnaround as TA
@@ -527,3 +531,31 @@ def task_mart_job(spark: SparkSession, tables_dir: str, mart_dir: str | None = N
 
 def task_turnaround_estimate_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     return TA.turnaround_estimates(spark, _workflow_tables(spark, tables_dir), model_dir or new_run_dir(spark, "turnaround"))
+
+
+def client_retention_cohorts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return CL.client_retention_cohorts(_all_tables(spark, tables_dir), as_of)
+
+
+def daily_board_flow_job(
+    spark: SparkSession, tables_dir: str, first: dt.date = SPAN_FIRST, last: dt.date = dt.date(2026, 7, 31)
+) -> DataFrame:
+    return SN.daily_board_flow(all_snapshots(spark, tables_dir), first, last)
+
+
+def scorecard_evidence_job(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    return EV.scorecard_evidence(_workflow_tables(spark, tables_dir), year)
+
+
+def pseudonymous_export_job(
+    spark: SparkSession, tables_dir: str, secret: bytes | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Export tasks and staff without names. Without a ``secret`` one is drawn
+    for this run and forgotten, so the codes match no other export."""
+    tables, out = _all_tables(spark, tables_dir), out_dir or new_run_dir(spark, "pseudonymous-export")
+    return SR.export(spark, tables, _roster(spark, tables_dir), secret or secrets.token_bytes(32), out)
+
+
+def installation_loss_risk_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    rows = _tasks(spark, tables_dir, "installations")
+    return LR.installation_loss_risk(spark, rows, model_dir or new_run_dir(spark, "loss-risk"))
