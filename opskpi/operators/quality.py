@@ -30,6 +30,12 @@ def _unpivot(wide: DataFrame, rows: list[tuple[str, list[Column]]], names: list[
     return wide.select(F.inline(F.array(*structs)))
 
 
+def _one_zero(field: T.StructField) -> Column:
+    """The column, with -0.0 as 0.0."""
+    col = F.col(f"`{field.name}`")
+    return F.when(col == 0, F.lit(0.0)).otherwise(col) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else col
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per-column nulls, distinct values and, for text, empty, blank and
     padded values and lengths in code points.
@@ -38,20 +44,24 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     once per distinct pair; all measures derive from those counts. This is a
     single aggregate with map-side combining, instead of one distinct
     aggregate per column (which Spark would plan as an ``Expand`` copying
-    every row once per column with all columns attached)."""
+    every row once per column with all columns attached).
+
+    A column of an empty table has a row of zeros; 0.0 and -0.0 are one value."""
     fields = df.schema.fields
     pairs = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(i).alias("i"),
-                    F.col(f"`{f.name}`").cast("string").alias("v"),
+                    _one_zero(f).cast("string").alias("v"),
                 )
                 for i, f in enumerate(fields)
             ]
         )
     ).alias("p")
     counted = df.select(pairs).select("p.i", "p.v").groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    every = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("i"), F.lit(None).cast("string").alias("v"), F.lit(0).alias("n"))
+    counted = counted.unionByName(every)
     v, n = F.col("v"), F.col("n")
     t = F.trim(v)
     per_col = counted.groupBy("i").agg(
