@@ -17,11 +17,13 @@ from opskpi.llm.storage import written
 
 #: Sketches have 2**10 registers; their error is rarely over a tenth.
 REGISTERS, ERROR = 10, 0.1
+#: Stripped from both ends of a line: ASCII white space and the no-break space.
+WHITE_SPACE = " \t\r\n\f\v\u00a0"
 
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without outer white space and letter case."""
-    return F.xxhash64(F.lower(F.trim(line)))
+    return F.xxhash64(F.lower(F.trim(line, F.lit(WHITE_SPACE))))
 
 
 def common_lines(lines: DataFrame, sites: int) -> DataFrame:
@@ -31,12 +33,13 @@ def common_lines(lines: DataFrame, sites: int) -> DataFrame:
     # Most lines are on one site and need no sketch.
     spread = lines.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"))
     several = written(spread.where("low < high" if sites > 1 else "true").select("line"), "spread-lines")
-    pairs = written(lines.join(several, "line").distinct(), "line-sites")
-    merged = pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about"))
+    merged = lines.join(several, "line").groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("about")
+    )
     merged = written(merged, "line-spread")
     sure = merged.where(F.col("about") > sites * (1 + ERROR)).select("line")
-    near = merged.where(F.col("about").between(sites * (1 - ERROR) - 1, sites * (1 + ERROR)))
-    exact = pairs.join(near, "line").groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites)
+    near = merged.where(F.col("about").between(sites * (1 - ERROR) - 1, sites * (1 + ERROR))).select("line")
+    exact = lines.join(near, "line").groupBy("line").agg(F.count_distinct("site").alias("n")).where(F.col("n") >= sites)
     return sure.unionAll(exact.select("line"))
 
 
