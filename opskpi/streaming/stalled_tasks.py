@@ -6,7 +6,8 @@ among the rows of that time, as for the current state of a task. The state of a
 task in the stream is a list of spells: stretches of touches that follow each other
 within the limit. A late row can extend, join or add spells, never split one, so
 the state stays small however many rows a task has: two spells are more than the
-limit apart.
+limit apart. Tasks are dealt into groups, and the stream keeps one state for each
+group: a call into Python costs far more than the few rows of one task.
 
 An alert belongs to the last touch of a spell whose stage is open. It is raised by
 a timer as soon as the loads have moved past the limit, without waiting for the
@@ -17,7 +18,9 @@ or withdraw it. The alert table holds the newest word on each alert.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -35,7 +38,11 @@ LIMIT = dt.timedelta(days=14)
 #: Loads may come so much later than ones with a later time; rows beyond are lost.
 DISORDER = "1 hour"
 KEYS = ["workflow", "gid"]
-STATE = "first array<long>, last array<long>, synced array<long>, section array<string>, open array<boolean>, stage array<string>"
+#: Groups of tasks with a state of their own; fixed once a checkpoint is in use.
+GROUPS = 2048
+#: The stream's clock when the group was last looked at, and as JSON the spells of
+#: each of its tasks.
+STATE = "clock long, tasks string"
 #: ``raised``: open alerts that the stream's own clock has confirmed; ``waiting``
 #: ones become alerts when the limit has passed.
 ALERTS = "workflow string, gid string, since long, stage string, resumed long, status string"
@@ -82,39 +89,56 @@ def alerts_of(spells: list[Spell]) -> dict[int, tuple[str | None, int | None]]:
 
 
 def _watch(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spells = [Spell(*s) for s in zip(*state.get)] if state.exists else []
-        before = {} if state.hasTimedOut else alerts_of(spells)
+    def watch(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen, kept = state.get if state.exists else (0, "[]")
+        tasks = {(w, g): [Spell(*s) for s in spells] for w, g, spells in json.loads(kept)}
+        clock = state.getCurrentWatermarkMs() * 1000
+        touches = defaultdict(set)
         for rows in batches:
-            for row in set(zip(*[rows[c].tolist() for c in ("at", "synced", "section", "open", "stage")])):
-                at, synced, section, is_open, stage = row
+            for workflow, gid, *touch in zip(*[rows[c].tolist() for c in (*KEYS, "at", "synced", "section", "open", "stage")]):
+                touches[workflow, gid].add(tuple(touch))
+        out = []
+        for key, rows in touches.items():
+            spells = tasks.get(key, [])
+            before = alerts_of(spells)
+            for at, synced, section, is_open, stage in rows:
                 text = lambda x: x if isinstance(x, str) else None
                 spells = with_touch(spells, Spell(at, at, synced, text(section), is_open, text(stage)), limit)
-        state.update(tuple(list(x) for x in zip(*spells)))
-        now = alerts_of(spells)
-        clock = state.getCurrentWatermarkMs() * 1000
-        out = []
-        for since in before.keys() | now.keys():
-            if since not in now:
-                out.append((*key, since, None, None, "withdrawn"))
-            elif before.get(since) != now[since]:
-                stage, resumed = now[since]
-                due = resumed is not None or since + limit < clock
-                out.append((*key, since, stage, resumed, "raised" if due else "waiting"))
-        last = spells[-1]
-        if last.open and last.last + limit >= clock:
+            tasks[key] = spells
+            now = alerts_of(spells)
+            for since in before.keys() | now.keys():
+                if since not in now:
+                    out.append((*key, since, None, None, "withdrawn"))
+                elif before.get(since) != now[since]:
+                    stage, resumed = now[since]
+                    due = resumed is not None or since + limit < clock
+                    out.append((*key, since, stage, resumed, "raised" if due else "waiting"))
+        timer = None
+        for key, spells in tasks.items():
+            last = spells[-1]
+            if last.open:
+                due = last.last + limit
+                if due >= clock:
+                    timer = due if timer is None else min(timer, due)
+                elif due >= seen:
+                    # It was waiting when the group was last looked at.
+                    out.append((*key, last.last, last.stage, None, "raised"))
+        state.update((clock, json.dumps([(*key, spells) for key, spells in tasks.items()])))
+        if timer is not None:
             # A timer runs out once the loads are past it, in whole milliseconds.
-            state.setTimeoutTimestamp((last.last + limit) // 1000 + 1)
+            state.setTimeoutTimestamp(timer // 1000 + 1)
         if out:
-            columns = dict(zip(["workflow", "gid", "since", "stage", "resumed", "status"], zip(*out)))
+            columns = dict(zip([*KEYS, "since", "stage", "resumed", "status"], zip(*out)))
             yield pd.DataFrame(columns | {"resumed": pd.array(columns["resumed"], dtype="Int64")})
 
     return watch
 
 
-def stalled_tasks(streams: dict[str, DataFrame], limit: dt.timedelta = LIMIT) -> DataFrame:
+def stalled_tasks(streams: dict[str, DataFrame], limit: dt.timedelta = LIMIT, groups: int = GROUPS) -> DataFrame:
     """Changes of alerts (see ``ALERTS``) from the task stream of each workflow.
-    Each stream must bring its loads in order, but for ``DISORDER``."""
+    Each stream must bring its loads in order, but for ``DISORDER``. The state of
+    a group is read and written as a whole: take more ``groups`` when there are
+    hundreds of millions of tasks."""
     rows = []
     # The clock is the load time that all streams have reached.
     clock = F.timestamp_micros(to_micros("synced_at"))
@@ -136,7 +160,8 @@ def stalled_tasks(streams: dict[str, DataFrame], limit: dt.timedelta = LIMIT) ->
     for other in rows[1:]:
         union = union.unionByName(other)
     micros = limit // dt.timedelta(microseconds=1)
-    return union.groupBy(*KEYS).applyInPandasWithState(
+    grouped = union.withColumn("group", F.pmod(F.xxhash64(*KEYS), F.lit(groups)))
+    return grouped.groupBy("group").applyInPandasWithState(
         _watch(micros), ALERTS, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -161,7 +186,13 @@ def read_alerts(spark: SparkSession, table_dir: str, as_of: dt.datetime, limit:
 
 
 def keep_stalled_tasks(
-    spark: SparkSession, streams: dict[str, DataFrame], table_dir: str, checkpoint: str, as_of: dt.datetime, limit: dt.timedelta = LIMIT
+    spark: SparkSession,
+    streams: dict[str, DataFrame],
+    table_dir: str,
+    checkpoint: str,
+    as_of: dt.datetime,
+    limit: dt.timedelta = LIMIT,
+    groups: int = GROUPS,
 ) -> DataFrame:
     """Take in all waiting loads and return the alerts that hold at ``as_of``.
     The streams' state is in ``checkpoint``: a later call goes on from there. A
@@ -171,6 +202,6 @@ def keep_stalled_tasks(
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(os.path.join(table_dir, unique_name(f"v{batch_id:09d}")))
 
     run_until_caught_up(
-        stalled_tasks(streams, limit).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        stalled_tasks(streams, limit, groups).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     )
     return read_alerts(spark, table_dir, as_of, limit)

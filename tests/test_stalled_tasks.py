@@ -88,6 +88,15 @@ def test_stream_resumes_and_withdraws(spark, tmp_path):
     assert first - plain_alerts(rows)  # late rows disproved or ended some
 
 
+def test_tasks_share_a_state(spark, tmp_path):
+    rows = made_up_rows(5, 60)
+    write_loads(spark, rows, tmp_path / "in", [30])
+    streams = {w: read_stream(spark, f"{tmp_path}/in/{w}", SCHEMAS[t]) for w, t in WORKFLOW_TABLES.items()}
+    found = ST.keep_stalled_tasks(spark, streams, f"{tmp_path}/table", f"{tmp_path}/checkpoint", AS_OF, groups=2)
+    assert {tuple(r) for r in found.collect()} == plain_alerts(rows)
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() <= 2
+
+
 def test_alert_is_raised_without_another_snapshot(spark, tmp_path):
     quiet = ("qa", "quiet", T0, T0, "Paused")
     others = [(w, "busy", T0 + 20 * DAY, T0 + 20 * DAY, "Backlog") for w in DONE]
