@@ -55,6 +55,17 @@ def test_stream_current_state_equals_batch_and_resumes(spark, tmp_path):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
 
 
+def test_state_is_kept_on_disk_and_holds_each_value_once(spark, tmp_path):
+    write_batches(deal_rows(spark), str(tmp_path / "in"))
+    stream = TS.read_stream(spark, str(tmp_path / "in"), SCHEMAS["deal_tasks"]).selectExpr("'deal_tasks' AS source_table", "*")
+    settings = spark.conf.getAll
+    TS.keep_current_task_state(spark, stream, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert spark.conf.getAll == settings
+    assert "RocksDBStateStoreProvider" in (tmp_path / "c" / "offsets" / "0").read_text()
+    state = spark.read.format("statestore").load(str(tmp_path / "c")).select("value.*")
+    assert state.schema.simpleString().count("string") == 3  # stage, assignee and name
+
+
 def test_stream_menu_counts_equal_batch(spark, tmp_path):
     rows = [{"section_name": "Done", "type_menu": "New Menu", "completed_at": T(2025, m, 3, 12)} for m in (1, 1, 2, 5)]
     rows.append({"section_name": "Done", "type_menu": "New Menu", "completed_at": T(2024, 12, 31, 12)})
