@@ -28,11 +28,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     The result has no lineage: a lost executor costs only the tasks that
     were reading it. The folder stays until the caller's storage is cleaned.
     Spark deletes the shuffle files of finished steps when its driver collects
-    garbage, which is asked for here; they would pile up otherwise.
+    garbage, which is asked for here; they would pile up otherwise. A step that
+    has only just ended is still in use, so this is done before the next one.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

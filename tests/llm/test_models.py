@@ -90,6 +90,16 @@ def test_run_weights_add_up_to_text_probabilities(spark):
         assert np.isclose(found[i], np.exp(-np.mean(logs))), text
 
 
+def test_scoring_stores_no_table_of_word_runs(spark, monkeypatch):
+    stored, written = [], quality.written
+    monkeypatch.setattr(quality, "written", lambda df, name: stored.append(written(df, name)) or stored[-1])
+    rng = random.Random(5)
+    texts = [(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300))) for i in range(100)]
+    docs = spark.createDataFrame(texts, "key long, text string")
+    assert quality.perplexities(docs, docs.select("text")).count() == 100
+    assert sum(df.count() for df in stored) < 3000
+
+
 def test_quality_tells_texts_of_any_script_apart(spark):
     greek, russian, chinese = "η γάτα κάθεται στο χαλί", "кошка сидит на ковре", "猫坐在地毯上"
     rows = [(i, t, "x") for i, t in enumerate([greek, russian, chinese] * 4)]
